@@ -11,12 +11,13 @@ from marquee.schemas import CATALOG_TOPIC_FIELDS
 
 
 def valid_catalog_messages(messages: DataFrame) -> DataFrame:
-    """Catalog messages whose value is a JSON object with a string ``item_id``.
+    """Catalog messages whose value is a UTF-8 JSON object with a string ``item_id``.
 
     Columns: ``offset``, ``timestamp``, ``item_id`` and the catalog fields as
     text.  The message key is not used: the payload names the item.
     """
-    parsed = parse_catalog_message(messages.select("offset", "timestamp", "value"), "value")
+    utf8 = messages.select("offset", "timestamp", "value").where(F.expr("is_valid_utf8(value)"))
+    parsed = parse_catalog_message(utf8, "value")
     return parsed.where(F.col("item_id").isNotNull()).drop("value", "_variant")
 
 
