@@ -38,20 +38,45 @@ def frame_schema_id(value: Column | str) -> Column:
     return F.when(F.length(v) >= HEADER_BYTES, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long"))
 
 
-def _varint_value(varint_hex: Column) -> Column:
-    """Zigzag-decoded value of a varint given as hex text."""
-    n_bytes = (F.length(varint_hex) / 2).cast("int")
-    raw = F.aggregate(
-        F.sequence(F.lit(0), n_bytes - 1),
-        F.lit(0).cast("long"),
-        lambda acc, i: acc.bitwiseOR(
-            F.shiftleft(
-                F.conv(F.substring(varint_hex, i * 2 + 1, 2), 16, 10).cast("long").bitwiseAND(F.lit(127)),
-                i * 7,
-            )
-        ),
+_KIND = {"string": "s", "long": "l", "int": "i"}
+
+
+def _decode_sql(value: str, kinds: Sequence[str]) -> str:
+    """SQL folding a flat layout over the body of ``value`` into ``struct(pos, ok, vals)``.
+
+    One ``aggregate`` walks the fields; ``transform(array(x), name -> ...)[0]``
+    binds an intermediate value to a name, so every sub-expression appears
+    once and the expression grows linearly with the layout (chained columns
+    would let the optimizer inline them into each other).  Decoded values are
+    kept as text in ``vals`` and cast by the caller.
+    """
+    raw = (
+        "aggregate(sequence(0, int(length(vh) div 2) - 1), 0L, "
+        "(r, i) -> r | shiftleft(bigint(conv(substring(vh, i * 2 + 1, 2), 16, 10)) & 127L, i * 7))"
     )
-    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
+    num = "shiftrightunsigned(raw, 1) ^ -(raw & 1L)"
+    fail = "named_struct('pos', acc.pos, 'ok', false, 'vals', acc.vals)"
+    after = "(acc.pos + length(vh) div 2)"
+    string_ok = (
+        f"named_struct('pos', {after} + num, 'ok', true, 'vals', "
+        f"concat(acc.vals, array(cast(unhex(substring(e.h, {after} * 2 + 1, num * 2)) AS STRING))))"
+    )
+    number_ok = f"named_struct('pos', {after}, 'ok', true, 'vals', concat(acc.vals, array(cast(num AS STRING))))"
+    step = (
+        f"CASE WHEN NOT acc.ok OR length(vh) = 0 THEN {fail} "
+        f"WHEN k = 's' THEN (CASE WHEN num >= 0 AND {after} + num <= e.nb THEN {string_ok} ELSE {fail} END) "
+        f"WHEN k = 'i' AND (num < -2147483648L OR num > 2147483647L) THEN {fail} "
+        f"ELSE {number_ok} END"
+    )
+    with_num = f"transform(array({raw}), raw -> transform(array({num}), num -> {step})[0])[0]"
+    with_vh = f"transform(array(regexp_extract(substring(e.h, acc.pos * 2 + 1), '{_VARINT_HEX}', 1)), vh -> {with_num})[0]"
+    kinds_sql = "array(" + ", ".join(f"'{k}'" for k in kinds) + ")"
+    init = (
+        f"named_struct('pos', 0L, 'ok', coalesce(length({value}) >= {HEADER_BYTES}, false), "
+        "'vals', cast(array() AS ARRAY<STRING>))"
+    )
+    frame = f"named_struct('h', hex(substring({value}, {HEADER_BYTES + 1})), 'nb', bigint(length({value}) - {HEADER_BYTES}))"
+    return f"transform(array({frame}), e -> aggregate({kinds_sql}, {init}, (acc, k) -> {with_vh}))[0]"
 
 
 def decode_frame(df: DataFrame, value: str, layout: Sequence[tuple[str, str]], prefix: str = "_avro") -> DataFrame:
@@ -62,63 +87,30 @@ def decode_frame(df: DataFrame, value: str, layout: Sequence[tuple[str, str]], p
     Trailing bytes are ignored; the magic byte and schema id are not checked.
     Field values of a message that is not ok are NULL.
     """
-    hexcol, pos, ok = f"{prefix}_hex", f"{prefix}_pos", f"{prefix}_ok"
-    nbytes = f"{prefix}_n"
-    out = (
-        df.withColumn(hexcol, F.hex(F.expr(f"substring({value}, {HEADER_BYTES + 1})")))
-        .withColumn(nbytes, (F.length(F.col(hexcol)) / 2).cast("int"))
-        .withColumn(pos, F.lit(0))
-        .withColumn(ok, F.col(value).isNotNull() & (F.length(F.col(value)) >= HEADER_BYTES))
-    )
-    for name, avro_type in layout:
-        vh, num = f"{prefix}_{name}_vh", f"{prefix}_{name}_num"
-        rest = F.expr(f"substring({hexcol}, {pos} * 2 + 1)")
-        out = out.withColumn(vh, F.when(F.col(ok), F.regexp_extract(rest, _VARINT_HEX, 1)))
-        out = out.withColumn(ok, F.col(ok) & (F.length(F.col(vh)) > 0))
-        out = out.withColumn(num, F.when(F.col(ok), _varint_value(F.col(vh))))
-        after_varint = F.col(pos) + (F.length(F.col(vh)) / 2).cast("int")
-        if avro_type == "string":
-            fits = (F.col(num) >= 0) & (after_varint + F.col(num) <= F.col(nbytes))
-            out = out.withColumn(ok, F.col(ok) & fits)
-            text = F.unhex(F.expr(f"substring({hexcol}, ({pos} + length({vh}) / 2) * 2 + 1, {num} * 2)"))
-            out = out.withColumn(name, F.when(F.col(ok), text.cast("string")))
-            out = out.withColumn(pos, F.when(F.col(ok), after_varint + F.col(num).cast("int")))
-        elif avro_type in ("long", "int"):
-            if avro_type == "int":
-                in_range = F.col(num).between(-(2**31), 2**31 - 1)
-                out = out.withColumn(ok, F.col(ok) & in_range)
-                out = out.withColumn(name, F.when(F.col(ok), F.col(num).cast("int")))
-            else:
-                out = out.withColumn(name, F.when(F.col(ok), F.col(num)))
-            out = out.withColumn(pos, F.when(F.col(ok), after_varint))
-        else:
+    for _, avro_type in layout:
+        if avro_type not in _KIND:
             raise ValueError(f"unsupported Avro type {avro_type!r}; only flat string/int/long records are decoded")
-        out = out.drop(vh, num)
-    out = out.withColumn(ok, F.coalesce(F.col(ok), F.lit(False)))
+    state = f"{prefix}_state"
+    decoded = df.withColumn(state, F.expr(_decode_sql(f"`{value}`", [_KIND[t] for _, t in layout])))
+    ok = F.col(f"{state}.ok")
+    spark_type = {"string": "string", "long": "bigint", "int": "int"}
     fields = [name for name, _ in layout]
-    out = out.select(
+    return decoded.select(
         *[c for c in df.columns if c not in fields],
-        *[F.when(F.col(ok), F.col(n)).alias(n) for n in fields],
-        F.col(ok),
+        *[
+            F.when(ok, F.col(f"{state}.vals")[i].cast(spark_type[t])).alias(name)
+            for i, (name, t) in enumerate(layout)
+        ],
+        ok.alias(f"{prefix}_ok"),
     )
-    return out
-
-
-def _varint_bytes(n: Column) -> Column:
-    """Zigzag varint encoding of a long as binary."""
-    z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    count = F.ceil(F.length(F.bin(z)) / 7).cast("int")
-    hex_bytes = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda i: F.lpad(
-            F.hex(
-                F.shiftrightunsigned(z, i * 7).bitwiseAND(F.lit(127)).bitwiseOR(F.when(i < count - 1, 128).otherwise(0))
-            ),
-            2,
-            "0",
-        ),
-    )
-    return F.unhex(F.array_join(hex_bytes, ""))
+
+
+def _varint_sql(number: str) -> str:
+    """SQL for the zigzag varint encoding (binary) of the long SQL expression ``number``."""
+    z = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
+    count = f"int(ceil(length(bin({z})) / 7))"
+    byte = f"lpad(hex((shiftrightunsigned({z}, i * 7) & 127L) | if(i < {count} - 1, 128L, 0L)), 2, '0')"
+    return f"unhex(array_join(transform(sequence(0, {count} - 1), i -> {byte}), ''))"
 
 
 def encode_record(layout: Sequence[tuple[str, str]]) -> Column:
@@ -126,13 +118,13 @@ def encode_record(layout: Sequence[tuple[str, str]]) -> Column:
     parts = []
     for name, avro_type in layout:
         if avro_type == "string":
-            utf8 = F.encode(F.col(name), "UTF-8")
-            parts += [_varint_bytes(F.octet_length(utf8).cast("long")), utf8]
+            utf8 = f"encode(`{name}`, 'UTF-8')"
+            parts += [_varint_sql(f"octet_length({utf8})"), utf8]
         elif avro_type in ("long", "int"):
-            parts.append(_varint_bytes(F.col(name).cast("long")))
+            parts.append(_varint_sql(f"`{name}`"))
         else:
             raise ValueError(f"unsupported Avro type {avro_type!r}")
-    return F.concat(*parts)
+    return F.expr(f"concat({', '.join(parts)})")
 
 
 def encode_frame(schema_id: int, body: Column) -> Column:
