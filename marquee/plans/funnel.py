@@ -256,3 +256,15 @@ SELECT date_trunc('hour', a.t) AS window_start, date_trunc('hour', a.t) + INTERV
                                         AND v.t <= a.t AND v.t >= a.t - INTERVAL 30 MINUTE)) AS attributed
 FROM {_timed('cart_adds')} a WHERE a.t IS NOT NULL AND a.item_id IS NOT NULL GROUP BY ALL
 """
+
+
+def heavy_hitter_items(carts: DataFrame) -> DataFrame:
+    """Items that dominate cart additions, found in one pass with a bounded summary per task."""
+    from marquee.operators.sketches import heavy_hitters
+
+    return heavy_hitters(carts, "item_id").select(F.col("item").alias("item_id"), "estimated_rows")
+
+
+def heavy_hitter_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return heavy_hitter_items(read_table(spark, data_dir, "cart_adds"))

@@ -323,6 +323,57 @@ def cart_value_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_value_quantiles(*_inputs(spark, data_dir))
 
 
+# ---------------------------------------------------------------- late-data correction
+
+
+def late_rows(df: DataFrame, delay_seconds: int = 3600) -> DataFrame:
+    """Rows a one-hour event-time watermark can drop: no event time, or arrived over ``delay`` after it."""
+    t = event_time("timestamp")
+    return df.where(t.isNull() | (F.unix_micros("arrived") > F.unix_micros(t) + delay_seconds * 1_000_000))
+
+
+def on_time_rows(df: DataFrame, delay_seconds: int = 3600) -> DataFrame:
+    t = event_time("timestamp")
+    return df.where(t.isNotNull() & (F.unix_micros("arrived") <= F.unix_micros(t) + delay_seconds * 1_000_000))
+
+
+def windows_touched_by_late_rows(carts: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """``(item_id, window_start)`` of every hourly sale window a late cart or checkout row contributes to."""
+    hour = [F.window("checkout_time", "1 hour").alias("window")]
+    via_late_carts = sold_pairs(late_rows(carts), checkouts, hour)
+    via_late_checkouts = sold_pairs(carts, late_rows(checkouts), hour)
+    return (
+        via_late_carts.unionByName(via_late_checkouts)
+        .select("item_id", F.col("window.start").alias("window_start"))
+        .distinct()
+    )
+
+
+def merge_late_windows(table: DataFrame, carts: DataFrame, checkouts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Correct a streamed hourly sales table with the windows its watermark got wrong.
+
+    Only windows touched by late rows are recomputed from the full inputs;
+    they replace their rows in ``table`` or are inserted, keyed on
+    ``(item_id, window_start)``, and untouched windows stay as streamed.
+    """
+    from marquee.sources.sinks import merge_into
+
+    touched = windows_touched_by_late_rows(carts, checkouts)
+    corrected = item_sales(carts, checkouts, messages).join(touched, ["item_id", "window_start"], "left_semi")
+    return merge_into(table, corrected, ["item_id", "window_start"])
+
+
+def item_sales_late_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly sales table after merging late-data corrections into what the stream appended.
+
+    The streamed table is rebuilt from the rows the one-hour watermark keeps
+    (those arriving within an hour of their event time).
+    """
+    carts, checkouts, messages = _inputs(spark, data_dir)
+    streamed = item_sales(on_time_rows(carts), on_time_rows(checkouts), messages)
+    return merge_late_windows(streamed, carts, checkouts, messages)
+
+
 # ---------------------------------------------------------------- DuckDB restatements
 
 ITEM_SALES_HOURLY_SQL = f"""

@@ -71,3 +71,33 @@ def test_hand_built_sales(spark):
     totals = sales.revenue_hourly_total(carts, checkouts, messages).collect()
     by_hour = {r.window_start.hour: (r.revenue, r.purchases, r.unpriced) for r in totals}
     assert by_hour == {10: (Decimal("1299.00"), 2, 1), 11: (Decimal("39.98"), 2, 0)}
+
+
+def test_late_merge_equals_full_history(spark, sf001, duck):
+    assert_same(sales.item_sales_late_merge_query(spark, sf001), duck, sales.ITEM_SALES_HOURLY_SQL)
+
+
+def test_late_merge_changes_only_touched_windows(spark, sf001):
+    carts, checkouts, messages = sales._inputs(spark, sf001)
+    streamed = sales.item_sales(sales.on_time_rows(carts), sales.on_time_rows(checkouts), messages)
+    touched = sales.windows_touched_by_late_rows(carts, checkouts)
+    merged = sales.merge_late_windows(streamed, carts, checkouts, messages)
+    untouched_before = streamed.join(touched, ["item_id", "window_start"], "left_anti")
+    untouched_after = merged.join(touched, ["item_id", "window_start"], "left_anti")
+    assert untouched_before.exceptAll(untouched_after).count() == 0
+    assert merged.groupBy("item_id", "window_start").count().where("count > 1").count() == 0
+
+
+def test_point_in_time_uses_price_then(spark):
+    t = dt.datetime
+    carts = spark.createDataFrame([("c1", "1", "x"), ("c2", "1", "x")], "cart_id string, item_id string, timestamp string")
+    checkouts = spark.createDataFrame(
+        [("c1", "2024-01-01T10:30:00", 1, "Card"), ("c2", "2024-01-01T12:30:00", 1, "Card")],
+        "cart_id string, timestamp string, user_id long, payment_method string",
+    )
+    messages = _msg(spark, [
+        (0, t(2024, 1, 1, 9), '{"item_id":"1","ListPrice":"$10.00"}'),
+        (1, t(2024, 1, 1, 11), '{"item_id":"1","ListPrice":"$12.00"}'),
+    ])
+    got = {r.window_start.hour: r.total_sales for r in sales.item_sales_point_in_time(carts, checkouts, messages).collect()}
+    assert got == {10: Decimal("10.00"), 12: Decimal("12.00")}
