@@ -32,20 +32,16 @@ def is_zoned(text: Column | str) -> Column:
 def event_time(text: Column | str) -> Column:
     """ISO-8601 text to a UTC instant, NULL when the text is not a valid date and time.
 
-    The text is rewritten to ``yyyy-MM-ddTHH:MM:SS[.f]`` plus its zone, ``Z``
-    when it has none, so zoneless text is read as UTC whatever
+    Valid text is completed to ``...HH:MM:SS[.f]`` plus a zone, ``Z`` when it
+    has none, so zoneless text is read as UTC whatever
     ``spark.sql.session.timeZone`` is.  Calendar checks (30 February, hour 25)
-    come from the cast itself.
+    come from the cast itself.  Three regular expressions per value: the
+    validity test and two rewrites.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, EVENT_TIME_PATTERN, i)
-
-    seconds = F.when(part(3) == "", F.lit(":00")).otherwise(part(3))
-    zone = F.when(part(5) == "", F.lit("Z")).otherwise(part(5))
-    canonical = F.concat(part(1), F.lit("T"), part(2), seconds, zone)
-    return F.when(t.rlike(EVENT_TIME_PATTERN), canonical.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(t, r"([T ]\d{2}:\d{2})(?=[Z+-]|$)", "$1:00")
+    with_zone = F.regexp_replace(with_seconds, r"([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)$", "$1Z")
+    return F.when(t.rlike(EVENT_TIME_PATTERN), with_zone.try_cast("timestamp"))
 
 
 def hour_window(ts: Column | str, size: str = HOUR, slide: str | None = None) -> Column:

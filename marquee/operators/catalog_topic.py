@@ -39,7 +39,12 @@ def item_prices(messages: DataFrame) -> DataFrame:
     """Current list price of each item described by the catalog topic.
 
     ``amount`` is NULL for a price that is not readable as dollars; the item
-    still counts as known.  Columns: ``item_id``, ``list_price``, ``amount``.
+    still counts as known.  Only the ListPrice field is carried through the
+    aggregation.  Columns: ``item_id``, ``list_price``, ``amount``.
     """
-    latest = latest_catalog(valid_catalog_messages(messages))
-    return latest.select("item_id", F.col("ListPrice").alias("list_price"), price_amount("ListPrice").alias("amount"))
+    latest = (
+        valid_catalog_messages(messages)
+        .groupBy("item_id")
+        .agg(F.max_by("ListPrice", "offset").alias("list_price"))
+    )
+    return latest.select("item_id", "list_price", price_amount("list_price").alias("amount"))

@@ -80,9 +80,14 @@ def item_purchase_amounts_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def item_sales_deduplicated_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly item revenue after dropping producer retries (rows sharing a ``msg_key``)."""
+    """Hourly item revenue after dropping producer retries (rows sharing a ``msg_key``).
+
+    Of a key's rows the first to arrive is kept (then the smallest partition
+    and offset), so the result is deterministic even if retries differ.
+    """
     carts, checkouts, messages = _inputs(spark, data_dir)
-    return item_sales(first_per_key(carts, ["msg_key"]), first_per_key(checkouts, ["msg_key"]), messages)
+    order = [F.col("arrived"), F.col("msg_partition"), F.col("msg_offset")]
+    return item_sales(first_per_key(carts, ["msg_key"], order), first_per_key(checkouts, ["msg_key"], order), messages)
 
 
 def item_sales_bounded_gap(
@@ -398,9 +403,13 @@ GROUP BY ALL
 """
 
 ITEM_SALES_DEDUPLICATED_SQL = ITEM_SALES_HOURLY_SQL.replace(
-    "FROM cart_adds a", "FROM (SELECT * FROM cart_adds QUALIFY row_number() OVER (PARTITION BY msg_key) = 1) a"
+    "FROM cart_adds a",
+    "FROM (SELECT * FROM cart_adds QUALIFY row_number() OVER "
+    "(PARTITION BY msg_key ORDER BY arrived, msg_partition, msg_offset) = 1) a",
 ).replace(
-    "JOIN checkouts c", "JOIN (SELECT * FROM checkouts QUALIFY row_number() OVER (PARTITION BY msg_key) = 1) c"
+    "JOIN checkouts c",
+    "JOIN (SELECT * FROM checkouts QUALIFY row_number() OVER "
+    "(PARTITION BY msg_key ORDER BY arrived, msg_partition, msg_offset) = 1) c",
 )
 
 ITEM_SALES_BOUNDED_GAP_SQL = f"""

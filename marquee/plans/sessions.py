@@ -93,7 +93,8 @@ def session_durations(sign_ins: DataFrame, sign_outs: DataFrame) -> DataFrame:
     and for the last row of a day from the first row of the user's next active
     day, so the largest sort is one user's day, never their whole history.
     """
-    rows = _transitions(first_per_key(sign_ins, ["msg_key"]), first_per_key(sign_outs, ["msg_key"])).withColumn(
+    order = [F.col("arrived"), F.col("msg_partition"), F.col("msg_offset")]
+    rows = _transitions(first_per_key(sign_ins, ["msg_key"], order), first_per_key(sign_outs, ["msg_key"], order)).withColumn(
         "day", F.floor(F.unix_micros("event_time") / DAY_US)
     )
     in_day = Window.partitionBy("user_id", "day").orderBy("event_time", "is_out")
@@ -125,8 +126,9 @@ def session_durations_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB restatements
 
-_ROWS = f"""(SELECT user_id, {event_time_sql('"timestamp"')} AS t, 0 AS is_out, msg_key FROM sign_ins
- UNION ALL SELECT user_id, {event_time_sql('"timestamp"')} AS t, 1 AS is_out, msg_key FROM sign_outs)"""
+_ROWS = f"""(SELECT user_id, {event_time_sql('"timestamp"')} AS t, 0 AS is_out, msg_key, arrived, msg_partition, msg_offset
+ FROM sign_ins UNION ALL
+ SELECT user_id, {event_time_sql('"timestamp"')} AS t, 1 AS is_out, msg_key, arrived, msg_partition, msg_offset FROM sign_outs)"""
 
 NET_SESSIONS_BACKFILL_SQL = f"""
 SELECT date_trunc('hour', t) AS window_start, date_trunc('hour', t) + INTERVAL 1 HOUR AS window_end,
@@ -144,7 +146,7 @@ FROM w
 """
 
 SESSION_DURATIONS_SQL = f"""
-WITH d AS (SELECT DISTINCT ON (is_out, msg_key) * FROM {_ROWS} x),
+WITH d AS (SELECT DISTINCT ON (is_out, msg_key) * FROM {_ROWS} x ORDER BY is_out, msg_key, arrived, msg_partition, msg_offset),
 o AS (SELECT user_id, t, is_out,
              lead(t) OVER (PARTITION BY user_id ORDER BY t, is_out) AS nt,
              lead(is_out) OVER (PARTITION BY user_id ORDER BY t, is_out) AS nout
