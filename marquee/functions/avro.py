@@ -41,7 +41,11 @@ def frame_schema_id(value: Column | str) -> Column:
 _KIND = {"string": "s", "long": "l", "int": "i"}
 
 
-def _decode_sql(value: str, kinds: Sequence[str]) -> str:
+def _kinds_sql(kinds: Sequence[str]) -> str:
+    return "array(" + ", ".join(f"'{k}'" for k in kinds) + ")"
+
+
+def _decode_sql(value: str, kinds_sql: str) -> str:
     """SQL folding a flat layout over the body of ``value`` into ``struct(pos, ok, vals)``.
 
     One ``aggregate`` walks the fields; ``transform(array(x), name -> ...)[0]``
@@ -70,7 +74,6 @@ def _decode_sql(value: str, kinds: Sequence[str]) -> str:
     )
     with_num = f"transform(array({raw}), raw -> transform(array({num}), num -> {step})[0])[0]"
     with_vh = f"transform(array(regexp_extract(substring(e.h, acc.pos * 2 + 1), '{_VARINT_HEX}', 1)), vh -> {with_num})[0]"
-    kinds_sql = "array(" + ", ".join(f"'{k}'" for k in kinds) + ")"
     init = (
         f"named_struct('pos', 0L, 'ok', coalesce(length({value}) >= {HEADER_BYTES}, false), "
         "'vals', cast(array() AS ARRAY<STRING>))"
@@ -91,7 +94,9 @@ def decode_frame(df: DataFrame, value: str, layout: Sequence[tuple[str, str]], p
         if avro_type not in _KIND:
             raise ValueError(f"unsupported Avro type {avro_type!r}; only flat string/int/long records are decoded")
     state = f"{prefix}_state"
-    decoded = df.withColumn(state, F.expr(_decode_sql(f"`{value}`", [_KIND[t] for _, t in layout])))
+    # Materialise the decoded state through a one-element generator: a filter on ``ok`` placed later
+    # then reads the generated column instead of having the optimizer inline and re-run the decode.
+    decoded = df.select("*", F.explode(F.array(F.expr(_decode_sql(f"`{value}`", _kinds_sql([_KIND[t] for _, t in layout]))))).alias(state))
     ok = F.col(f"{state}.ok")
     spark_type = {"string": "string", "long": "bigint", "int": "int"}
     fields = [name for name, _ in layout]
@@ -105,6 +110,45 @@ def decode_frame(df: DataFrame, value: str, layout: Sequence[tuple[str, str]], p
     )
 
 
+def decode_frames_by_topic(
+    df: DataFrame, value: str, topic: str, layouts: dict[str, Sequence[tuple[str, str]]], prefix: str = "_avro"
+) -> DataFrame:
+    """Decode messages of several topics in one pass, each with its own flat layout.
+
+    The layout is chosen per row from ``topic``; the result has one column per
+    field of any layout (NULL where the row's topic lacks it) and
+    ``{prefix}_ok``.  Rows of topics without a layout are not ok.  One scan and
+    one decode per message serve all topics.
+    """
+    for layout in layouts.values():
+        for _, avro_type in layout:
+            if avro_type not in _KIND:
+                raise ValueError(f"unsupported Avro type {avro_type!r}")
+    cases = " ".join(
+        f"WHEN '{t}' THEN {_kinds_sql([_KIND[k] for _, k in layout])}" for t, layout in layouts.items()
+    )
+    kinds = f"CASE `{topic}` {cases} ELSE cast(NULL AS ARRAY<STRING>) END"
+    state = f"{prefix}_state"
+    decoded = df.select("*", F.explode(F.array(F.expr(_decode_sql(f"`{value}`", kinds)))).alias(state))
+    ok = F.coalesce(F.col(f"{state}.ok") & F.col(topic).isin(*layouts), F.lit(False))
+    spark_type = {"string": "string", "long": "bigint", "int": "int"}
+    fields: dict[str, str] = {}
+    for layout in layouts.values():
+        for name, t in layout:
+            fields.setdefault(name, t)
+    columns = []
+    for name, t in fields.items():
+        expr = None
+        for topic_name, layout in layouts.items():
+            names = [n for n, _ in layout]
+            if name in names:
+                cond = F.col(topic) == topic_name
+                val = F.col(f"{state}.vals")[names.index(name)]
+                expr = F.when(cond, val) if expr is None else expr.when(cond, val)
+        columns.append(F.when(ok, expr.cast(spark_type[t])).alias(name))
+    return decoded.select(*[c for c in df.columns if c not in fields], *columns, ok.alias(f"{prefix}_ok"))
+
+
 def _varint_sql(number: str) -> str:
     """SQL for the zigzag varint encoding (binary) of the long SQL expression ``number``."""
     z = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"

@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.avro import HEADER_BYTES, decode_frame, encode_frame, encode_record, frame_magic, frame_schema_id
+from marquee.functions.avro import (
+    HEADER_BYTES, decode_frame, decode_frames_by_topic, encode_frame, encode_record, frame_magic, frame_schema_id,
+)
 from marquee.functions.time import event_time
 from marquee.schemas import EVENT_LAYOUTS, EVENT_SCHEMA_IDS, EVENT_TABLES, all_event_fields
 from marquee.session import use_utc
@@ -55,26 +57,23 @@ def land_events(wire: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def decoded_all_topics(wire: DataFrame) -> DataFrame:
+    """Every message with the union of the six layouts' fields decoded by its own topic, in one pass."""
+    messages = wire if wire.isStreaming else unique_messages(wire)
+    return decode_frames_by_topic(messages, "value", "topic", EVENT_LAYOUTS)
+
+
 def land_all_topics(wire: DataFrame) -> DataFrame:
-    """Decodable messages of all six topics in one table: ``topic`` then the union of their fields."""
-    messages = unique_messages(wire)
-    fields = all_event_fields()
-    parts = []
-    for topic in EVENT_LAYOUTS:
-        rows = land_events(messages.where(F.col("topic") == topic), topic)
-        present = set(rows.columns)
-        parts.append(
-            rows.select(
-                F.lit(topic).alias("topic"),
-                *[
-                    (F.col(n) if n in present else F.lit(None)).cast(
-                        "timestamp" if n == "timestamp" else {"string": "string", "long": "bigint", "int": "int"}[t]
-                    ).alias(n)
-                    for n, t in fields
-                ],
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """Decodable messages of all six topics in one table: ``topic`` then the union of their fields.
+
+    One scan, one deduplicating shuffle and one decode per message serve all
+    topics; the per-topic layout is picked per row.
+    """
+    decoded = decoded_all_topics(wire.where(F.col("topic").isin(*EVENT_LAYOUTS))).where(F.col("_avro_ok"))
+    return decoded.select(
+        "topic",
+        *[(event_time(F.col(n)) if n == "timestamp" else F.col(n)).alias(n) for n, _ in all_event_fields()],
+    )
 
 
 def bad_messages(wire: DataFrame) -> DataFrame:
@@ -83,35 +82,25 @@ def bad_messages(wire: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, reason, schema_id (NULL under 5 bytes),
     value_length (NULL for a NULL value).  Works on batch and streaming input.
     """
-    messages = wire if wire.isStreaming else unique_messages(wire)
-    parts = []
-    for topic in EVENT_LAYOUTS:
-        decoded = decoded_topic(messages, topic)
-        reason = (
-            F.when(F.col("value").isNull(), "null_value")
-            .when(F.length("value") < HEADER_BYTES, "short_frame")
-            .when(~F.col("_avro_ok"), "undecodable")
-        )
-        parts.append(
-            decoded.select(
-                "topic", "partition", "offset", reason.alias("reason"),
-                frame_schema_id("value").alias("schema_id"), F.length("value").cast("int").alias("value_length"),
-            ).where(F.col("reason").isNotNull())
-        )
-    return reduce(DataFrame.unionByName, parts)
+    decoded = decoded_all_topics(wire.where(F.col("topic").isin(*EVENT_LAYOUTS)))
+    reason = (
+        F.when(F.col("value").isNull(), "null_value")
+        .when(F.length("value") < HEADER_BYTES, "short_frame")
+        .when(~F.col("_avro_ok"), "undecodable")
+    )
+    return decoded.select(
+        "topic", "partition", "offset", reason.alias("reason"),
+        frame_schema_id("value").alias("schema_id"), F.length("value").cast("int").alias("value_length"),
+    ).where(F.col("reason").isNotNull())
 
 
 def frame_header_audit(wire: DataFrame) -> DataFrame:
     """Messages per topic, magic byte and schema id, with how many cannot be decoded with the topic's layout."""
-    messages = unique_messages(wire)
-    parts = [
-        decoded_topic(messages, topic).select(
+    decoded = decoded_all_topics(wire.where(F.col("topic").isin(*EVENT_LAYOUTS)))
+    return (
+        decoded.select(
             "topic", frame_magic("value").alias("magic_byte"), frame_schema_id("value").alias("schema_id"), "_avro_ok"
         )
-        for topic in EVENT_LAYOUTS
-    ]
-    return (
-        reduce(DataFrame.unionByName, parts)
         .groupBy("topic", "magic_byte", "schema_id")
         .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(~F.col("_avro_ok"), 1)).alias("undecodable"))
     )
