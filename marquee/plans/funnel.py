@@ -105,12 +105,14 @@ def cart_conversion_hourly_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def abandoned_carts(carts: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """Carts never checked out, with their rows, distinct items and first and last addition times."""
-    return (
-        carts.where(F.col("cart_id").isNotNull())
-        .join(_checked_out_carts(checkouts), "cart_id", "left_anti")
-        .transform(_cart_spans)
-        .select("cart_id", "rows", "items", "first_added", "last_added")
+    """Carts never checked out, with their rows, distinct items and first and last addition times.
+
+    Cart rows are reduced to one row per cart before the anti-join, so a cart
+    with very many rows is collapsed map-side instead of skewing the join.
+    """
+    spans = _cart_spans(carts.where(F.col("cart_id").isNotNull()))
+    return spans.join(_checked_out_carts(checkouts), "cart_id", "left_anti").select(
+        "cart_id", "rows", "items", "first_added", "last_added"
     )
 
 
