@@ -130,6 +130,22 @@ def build_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_catalog(_dump(spark, data_dir))
 
 
+def build_catalog_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """The wide catalog straight from the raw text export at ``path`` (lines numbered in parallel)."""
+    from marquee.sources.text import read_lines
+
+    return build_catalog(read_lines(spark, path))
+
+
+def refresh_catalog(spark: SparkSession, source: str, snapshot: str, topic: str, checkpoint: str) -> None:
+    """Daily refresh: build the catalog from the text export, replace the snapshot, publish it once."""
+    from marquee.sources.sinks import write_snapshot
+    from marquee.streaming.jobs import publish_catalog_once
+
+    write_snapshot(build_catalog_from_text(spark, source), snapshot)
+    publish_catalog_once(spark, snapshot, topic, checkpoint).awaitTermination()
+
+
 def catalog_prices(catalog: DataFrame) -> DataFrame:
     """List and trade-in prices of each catalog row as text and as exact dollar amounts."""
     return catalog.select(

@@ -1,9 +1,10 @@
 """Readers of the shop's stored tables and topics, and the sinks jobs write to."""
 
 from marquee.sources.tables import read_table, read_event_table, table_path, EVENT_TABLE_NAMES
+from marquee.sources.text import read_lines
 from marquee.sources.sinks import write_snapshot, append_batches, merge_into, BatchWriter
 
 __all__ = [
     "read_table", "read_event_table", "table_path", "EVENT_TABLE_NAMES",
-    "write_snapshot", "append_batches", "merge_into", "BatchWriter",
+    "read_lines", "write_snapshot", "append_batches", "merge_into", "BatchWriter",
 ]
