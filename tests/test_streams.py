@@ -158,3 +158,24 @@ def test_publish_catalog_once(spark, sf0001, scratch_dir):
         q.awaitTermination()
     published = spark.read.parquet(f"{base}/topic")
     assert published.count() == catalog.build_catalog_query(spark, sf0001).count()
+
+
+def test_two_input_stream_equals_replay(spark, scratch_dir):
+    rng = random.Random(5)
+    ins_rows = _random_rows(seed=3, n=40, slots=20)
+    # Sign-outs go quiet after slot 8, so their watermark holds back both inputs.
+    outs_rows = [(s, t) for s, t in _random_rows(seed=4, n=40, slots=20) if s <= 8]
+    last = max(s for s, _ in ins_rows + outs_rows)
+    base = os.path.join(scratch_dir, "net")
+    for name, rows in (("ins", ins_rows), ("outs", outs_rows)):
+        frames = _slot_frames(rows + [(last, "2024-01-01T00:00:00")])[: last + 1]
+        frames = [f if i < last else f.iloc[:-1] for i, f in enumerate(frames)]
+        stage_batches(f"{base}/{name}", frames + [_sentinel(5000 + rng.randrange(10))], REG_SCHEMA)
+    src = [jobs.stream_parquet(spark, f"{base}/{n}", max_files_per_trigger=1) for n in ("ins", "outs")]
+    q = jobs.start_append(jobs.net_sessions_stream(*src), f"{base}/out", f"{base}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(f"{base}/out")
+    want = streams.streamed_net_sessions(_frame(spark, ins_rows), _frame(spark, outs_rows))
+    cols = ["window_start", "net_sessions"]
+    assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
