@@ -225,6 +225,19 @@ def _joined_sql(attr: str) -> str:
     return f"string_agg(attr_value, ',' ORDER BY line_no) FILTER (WHERE key = '{attr}')"
 
 
+def _attribute_sql(attr: str) -> str:
+    joined = _joined_sql(attr)
+    return _display_price_sql(joined) if attr in PRICE_ATTRIBUTES else joined
+
+
+CATALOG_BUILD_SQL = f"""
+SELECT CAST(item_id AS VARCHAR) AS item_id,
+       {", ".join(f'{_attribute_sql(a)} AS "{a}"' for a in CATALOG_ATTRIBUTES)}
+FROM ({_NUMBERED_SQL}) n WHERE NOT is_header AND key IS NOT NULL
+GROUP BY item_id
+"""
+
+
 CATALOG_PRICES_SQL = f"""
 SELECT item_id, list_price, {amount_sql('list_price')} AS amount,
        trade_in_value, {amount_sql('trade_in_value')} AS trade_in_amount

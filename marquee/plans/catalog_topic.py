@@ -34,6 +34,19 @@ def catalog_current_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_current(_messages(spark, data_dir))
 
 
+def catalog_topic_rows(messages: DataFrame) -> DataFrame:
+    """Every valid catalog message as a row, as the catalog loader appends them: offset, publish time, item and fields.
+
+    Repeated publishes stay as separate rows; ``catalog_current`` reduces them.
+    """
+    valid = valid_catalog_messages(messages)
+    return valid.select("offset", F.col("timestamp").alias("published_at"), "item_id", *CATALOG_TOPIC_FIELDS)
+
+
+def catalog_topic_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_topic_rows(_messages(spark, data_dir))
+
+
 def upsert_catalog(current: DataFrame, publish: DataFrame) -> DataFrame:
     """Merge one publish (a batch of topic messages) into the current catalog table on ``item_id``.
 
@@ -143,6 +156,13 @@ SELECT item_id, {", ".join('"' + f + '"' for f in CATALOG_TOPIC_FIELDS)}, update
 ) x WHERE rn = 1
 """
 
+CATALOG_TOPIC_ROWS_SQL = f"""
+SELECT "offset", ("timestamp" AT TIME ZONE 'UTC') AS published_at, json_extract_string(j, '$.item_id') AS item_id,
+       {_FIELDS_SQL}
+FROM (SELECT "offset", "timestamp", try(decode(value)) AS j FROM catalog_messages) m
+WHERE j IS NOT NULL AND json_valid(j) AND json_type(j) = 'OBJECT' AND json_type(j, '$.item_id') = 'VARCHAR'
+"""
+
 CATALOG_PRICE_HISTORY_SQL = f"""
 WITH v AS ({VALID_CATALOG_MESSAGES_SQL}),
 f AS (SELECT *, CASE WHEN lag(list_price) OVER w IS NOT DISTINCT FROM list_price

@@ -17,6 +17,7 @@ CASES = [
     ("catalog_attribute_fill_query", "CATALOG_ATTRIBUTE_FILL_SQL"),
     ("catalog_dump_rejects_query", "CATALOG_DUMP_REJECTS_SQL"),
     ("catalog_prices_query", "CATALOG_PRICES_SQL"),
+    ("build_catalog_query", "CATALOG_BUILD_SQL"),
 ]
 
 

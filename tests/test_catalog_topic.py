@@ -14,6 +14,7 @@ CASES = [
     ("catalog_price_history_query", "CATALOG_PRICE_HISTORY_SQL"),
     ("catalog_message_rejects_query", "CATALOG_MESSAGE_REJECTS_SQL"),
     ("unknown_item_references_query", "UNKNOWN_ITEM_REFERENCES_SQL"),
+    ("catalog_topic_rows_query", "CATALOG_TOPIC_ROWS_SQL"),
 ]
 
 

@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import sales
+from marquee.plans.duckdb_sql import event_time_sql
 from tests.compare import assert_same
 
 CASES = [
@@ -101,3 +103,32 @@ def test_point_in_time_uses_price_then(spark):
     ])
     got = {r.window_start.hour: r.total_sales for r in sales.item_sales_point_in_time(carts, checkouts, messages).collect()}
     assert got == {10: Decimal("10.00"), 12: Decimal("12.00")}
+
+
+def test_purchase_amounts_are_hourly_sums_without_window(spark, sf001):
+    hourly = sales.item_sales_hourly_query(spark, sf001).select("item_id", F.col("total_sales").alias("purchase_amount"))
+    amounts = sales.item_purchase_amounts_query(spark, sf001)
+    assert amounts.columns == ["item_id", "purchase_amount", "generated_at"]
+    assert amounts.drop("generated_at").exceptAll(hourly).count() == 0 and hourly.exceptAll(amounts.drop("generated_at")).count() == 0
+    fixed = sales.item_purchase_amounts(sales.item_sales_hourly_query(spark, sf001), as_of="2025-03-20 00:00:00")
+    assert {r.generated_at for r in fixed.select("generated_at").distinct().collect()} == {dt.datetime(2025, 3, 20)}
+
+
+def test_cart_value_quantiles_rank_error(spark, sf001, duck):
+    got = sales.cart_value_quantiles_query(spark, sf001).collect()
+    values = {}
+    sql = f"""
+      SELECT CAST(min(t) AS DATE) AS day, any_value(v) FROM (
+        SELECT s.cart_id, s.cart_value AS v, c.t FROM ({sales.CART_SIZES_SQL}) s
+        JOIN (SELECT cart_id, {event_time_sql('"timestamp"')} AS t FROM checkouts) c ON c.cart_id = s.cart_id
+        WHERE s.cart_value IS NOT NULL AND c.t IS NOT NULL) x GROUP BY cart_id"""
+    for day, v in duck.execute(sql).fetchall():
+        values.setdefault(day, []).append(float(v))
+    assert {r.day for r in got} == set(values)
+    for r in got:
+        vs = values[r.day]
+        assert r.carts == len(vs)
+        for q, est in ((0.5, r.p50), (0.9, r.p90)):
+            at_or_below = sum(x <= est for x in vs) / len(vs)
+            below = sum(x < est for x in vs) / len(vs)
+            assert below <= q + 0.01 and at_or_below >= q - 0.01
