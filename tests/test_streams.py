@@ -179,3 +179,53 @@ def test_two_input_stream_equals_replay(spark, scratch_dir):
     want = streams.streamed_net_sessions(_frame(spark, ins_rows), _frame(spark, outs_rows))
     cols = ["window_start", "net_sessions"]
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+
+
+CART_SCHEMA = pa.schema([("arrived", pa.timestamp("us", tz="UTC")), ("timestamp", pa.string()), ("item_id", pa.string()),
+                         ("cart_id", pa.string())])
+CHECKOUT_SCHEMA = pa.schema([("arrived", pa.timestamp("us", tz="UTC")), ("timestamp", pa.string()), ("cart_id", pa.string()),
+                             ("user_id", pa.int64()), ("payment_method", pa.string())])
+
+
+def _batches(rows, columns, n_slots):
+    frames = []
+    for slot in range(n_slots):
+        part = [r[1:] for r in rows if r[0] == slot]
+        frame = pd.DataFrame(part, columns=columns[1:])
+        frame.insert(0, "arrived", pd.Series([T0 + dt.timedelta(minutes=10 * slot)] * len(part), dtype="datetime64[us, UTC]"))
+        frames.append(frame)
+    return frames
+
+
+def test_sales_stream_equals_batch(spark, scratch_dir):
+    from marquee.plans import sales
+
+    # Cart and checkout rows made up for the test: (slot, event time, ...), on time, one cart checked out twice.
+    carts = [(0, "2024-01-01T10:01:00", "1", "c1"), (0, "2024-01-01T10:40:00", "2", "c2"), (1, "2024-01-01T10:50:00", "2", "c2"),
+             (2, "2024-01-01T11:05:00", "3", "c3"), (3, "2024-01-01T09:00:00", "1", "c4"), (3, "2024-01-01T11:20:00", "9", "c5")]
+    checkouts = [(1, "2024-01-01T10:02:00", "c1", 1, "Card"), (2, "2024-01-01T11:00:00", "c2", 2, "Cash"),
+                 (3, "2024-01-01T11:30:00", "c3", 3, "Card"), (3, "2024-01-01T11:31:00", "c3", 3, "Card"),
+                 (3, "2024-01-01T11:25:00", "c4", 4, "Card"), (3, "2024-01-01T11:25:00", "c5", 5, "Card")]
+    sentinel_cart = (4, "2100-01-01T00:00:00", "none", "sentinel-cart")
+    sentinel_checkout = (4, "2100-01-01T00:00:00", "sentinel-checkout", 0, "Card")
+    messages = spark.createDataFrame(
+        [(0, bytearray(b'{"item_id":"1","ListPrice":"$1,299.00"}')), (1, bytearray(b'{"item_id":"2","ListPrice":"$19.99"}')),
+         (2, bytearray(b'{"item_id":"3"}'))],
+        "offset long, value binary",
+    ).withColumn("timestamp", F.lit(dt.datetime(2024, 1, 1)))
+    base = os.path.join(scratch_dir, "sales-stream")
+    stage_batches(f"{base}/carts", _batches(carts + [sentinel_cart], ["slot", "timestamp", "item_id", "cart_id"], 5), CART_SCHEMA)
+    stage_batches(f"{base}/checkouts", _batches(checkouts + [sentinel_checkout],
+                                                ["slot", "timestamp", "cart_id", "user_id", "payment_method"], 5), CHECKOUT_SCHEMA)
+    cart_batch = spark.createDataFrame(pd.DataFrame([r[1:] for r in carts], columns=["timestamp", "item_id", "cart_id"]))
+    checkout_batch = spark.createDataFrame(pd.DataFrame([r[1:] for r in checkouts], columns=["timestamp", "cart_id", "user_id", "payment_method"]))
+    cols = ["item_id", "window_start", "total_sales"]
+    for gap, batch in ((None, sales.item_sales(cart_batch, checkout_batch, messages)),
+                       ("1 hour", sales.item_sales_bounded_gap(cart_batch, checkout_batch, messages))):
+        name = "gap" if gap else "nogap"
+        src = [jobs.stream_parquet(spark, f"{base}/{n}", max_files_per_trigger=1) for n in ("carts", "checkouts")]
+        q = jobs.start_append(jobs.item_sales_stream(*src, messages, max_gap=gap), f"{base}/out-{name}", f"{base}/ckpt-{name}")
+        q.processAllAvailable()
+        q.stop()
+        got = spark.read.parquet(f"{base}/out-{name}")
+        assert rows_of_spark(got, cols) == rows_of_spark(batch, cols)
