@@ -100,30 +100,28 @@ def catalog_dump_rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_dump_rejects(_dump(spark, data_dir))
 
 
-def _key_is(name: str):
-    return lambda x: x["key"] == F.lit(name)
-
-
 def build_catalog(dump: DataFrame) -> DataFrame:
     """The wide catalog: ``item_id`` (text) and the 74 attributes, one row per record with an ``=`` line.
 
-    One aggregate gathers each record's known ``(line_no, key, value)``
-    triples, sorted by line; each attribute is then a filter over that array.
-    A record's array is as large as its own output row, no larger.
+    Values are first joined per (record, key) in line order, then each
+    record's keys are gathered into one map and the 74 attributes are looked
+    up in it.  A record's map is as large as its own output row, no larger.
     """
     lines = numbered_lines(dump).where(~F.col("is_header") & F.col("key").isNotNull())
-    known = F.col("key").isin(*CATALOG_ATTRIBUTES)
-    gathered = lines.groupBy("item_id").agg(
-        F.array_sort(
-            F.collect_list(F.when(known, F.struct(F.col("line_no"), F.col("key"), F.col("attr_value").alias("v"))))
-        ).alias("attrs")
+    per_key = lines.groupBy("item_id", "key").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("line_no", F.col("attr_value").alias("v")))), lambda x: x["v"]),
+            ",",
+        ).alias("joined")
+    )
+    per_record = per_key.groupBy("item_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "joined"))).alias("attrs")
     )
     cols = []
     for name in CATALOG_ATTRIBUTES:
-        values = F.transform(F.filter("attrs", _key_is(name)), lambda x: x["v"])
-        joined = F.when(F.size(values) > 0, F.array_join(values, ","))
+        joined = F.col("attrs").getItem(name)
         cols.append((display_price(joined) if name in PRICE_ATTRIBUTES else joined).alias(name))
-    return gathered.select(F.col("item_id").cast("string").alias("item_id"), *cols)
+    return per_record.select(F.col("item_id").cast("string").alias("item_id"), *cols)
 
 
 def build_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
