@@ -5,13 +5,13 @@ from marquee.functions.time import (
 )
 from marquee.functions.money import price_amount, display_price
 from marquee.functions.avro import (
-    frame_magic, frame_schema_id, decode_frame, encode_frame, encode_record,
+    frame_magic, frame_schema_id, strip_frame, decode_frame, decode_frames_by_topic, encode_frame, encode_record,
 )
-from marquee.functions.catalog_json import parse_catalog_message
+from marquee.functions.catalog_json import decode_json, parse_catalog_message
 
 __all__ = [
     "event_time", "is_zoned", "hour_window", "utc_date", "window_bounds", "arrival_slot", "seconds_between",
     "price_amount", "display_price",
-    "frame_magic", "frame_schema_id", "decode_frame", "encode_frame", "encode_record",
-    "parse_catalog_message",
+    "frame_magic", "frame_schema_id", "strip_frame", "decode_frame", "decode_frames_by_topic", "encode_frame", "encode_record",
+    "parse_catalog_message", "decode_json",
 ]

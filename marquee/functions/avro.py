@@ -26,6 +26,12 @@ HEADER_BYTES = 5
 _VARINT_HEX = r"^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
 
 
+def strip_frame(value: Column | str) -> Column:
+    """The Avro body of a framed value: everything after the 5-byte header, unchecked."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.substring(v, HEADER_BYTES + 1, 2**31 - 1)
+
+
 def frame_magic(value: Column | str) -> Column:
     """First byte of a framed value (0-255), NULL for a NULL or empty value."""
     v = F.col(value) if isinstance(value, str) else value

@@ -39,3 +39,9 @@ def parse_catalog_message(
         F.when(id_type == "STRING", F.try_variant_get(F.col("_variant"), "$.item_id", "string")).alias("item_id"),
         *[F.try_variant_get(F.col("_variant"), f"$.{name}", "string").alias(name) for name in fields],
     )
+
+
+def decode_json(value, schema):
+    """UTF-8 JSON bytes or text to a struct of ``schema``; absent fields and unparsable values give NULLs."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.from_json(v.cast("string"), schema)

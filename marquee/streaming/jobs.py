@@ -120,7 +120,9 @@ def item_sales_stream(
         priced = cart_rows.join(prices, cart_rows.item_id == prices.price_item_id)
     else:
         prices = item_prices(catalog_messages).select(F.col("item_id").alias("price_item_id"), "amount")
-        priced = cart_rows.join(F.broadcast(prices), cart_rows.item_id == prices.price_item_id)
+        # A static price table joins each micro-batch; Spark broadcasts it only when its estimated size is
+        # under the broadcast threshold and shuffles otherwise.
+        priced = cart_rows.join(prices, cart_rows.item_id == prices.price_item_id)
     cond = priced.cart_id == checkout_rows.checkout_cart_id
     if max_gap:
         cond = cond & (checkout_rows.checkout_time >= priced.cart_time) & (
@@ -168,6 +170,28 @@ def start_landing(
     return query.start()
 
 
+def write_topic(
+    messages: DataFrame,
+    topic: str,
+    checkpoint: str,
+    kafka_options: dict[str, str] | None = None,
+    path: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish a stream of ``key``/``value`` messages to a topic: Kafka when options are given, else a Parquet folder."""
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    if kafka_options is not None:
+        writer = writer.format("kafka").option("topic", topic)
+        for k, v in kafka_options.items():
+            writer = writer.option(k, v)
+        return writer.start()
+    if path is None:
+        raise ValueError("a Parquet topic folder is needed when no Kafka options are given")
+    return writer.format("parquet").option("path", path).start()
+
+
 def publish_catalog_once(
     spark: SparkSession, snapshot_path: str, topic_path: str, checkpoint: str, kafka_options: dict[str, str] | None = None
 ) -> StreamingQuery:
@@ -179,10 +203,6 @@ def publish_catalog_once(
     to Kafka; otherwise to a Parquet folder standing for the topic.
     """
     messages = catalog_messages_of(stream_parquet(spark, snapshot_path))
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if kafka_options is not None:
-        writer = writer.format("kafka").option("topic", "movies_catalog_enriched")
-        for k, v in kafka_options.items():
-            writer = writer.option(k, v)
-        return writer.start()
-    return writer.format("parquet").option("path", topic_path).start()
+    return write_topic(
+        messages, "movies_catalog_enriched", checkpoint, kafka_options, path=topic_path, trigger={"availableNow": True}
+    )
