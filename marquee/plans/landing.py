@@ -32,8 +32,14 @@ def _wire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_messages(wire: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
-    return wire.dropDuplicates(MESSAGE_ID)
+    """One row per (topic, partition, offset).
+
+    Rows sharing those three are captured copies of one message, equal in every
+    column, so a plain ``distinct`` removes them: it hashes whole rows with a
+    map-side partial aggregation, where keeping "any row per key" would need a
+    sort-based aggregate over the binary payloads.
+    """
+    return wire.select("key", "value", "topic", "partition", "offset", "timestamp").distinct()
 
 
 def decoded_topic(wire: DataFrame, topic: str) -> DataFrame:
