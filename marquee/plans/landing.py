@@ -39,7 +39,7 @@ def unique_messages(wire: DataFrame) -> DataFrame:
     map-side partial aggregation, where keeping "any row per key" would need a
     sort-based aggregate over the binary payloads.
     """
-    return wire.select("key", "value", "topic", "partition", "offset", "timestamp").distinct()
+    return wire.distinct()
 
 
 def decoded_topic(wire: DataFrame, topic: str) -> DataFrame:
