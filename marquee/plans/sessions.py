@@ -20,7 +20,6 @@ from marquee.session import use_utc
 from marquee.sources.tables import read_table
 
 HOUR_US = 3_600 * 1_000_000
-DAY_US = 24 * HOUR_US
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -89,27 +88,28 @@ def session_durations(sign_ins: DataFrame, sign_outs: DataFrame) -> DataFrame:
     """Sessions: a sign-in whose next row (by event time, sign-outs after sign-ins at ties) is a sign-out.
 
     Retries (rows sharing a ``msg_key`` within a table) count once.  The
-    "next row" is found in two levels: within each (user, day) by ``lead``,
-    and for the last row of a day from the first row of the user's next active
-    day, so the largest sort is one user's day, never their whole history.
+    "next row" is found in two levels: within each (user, hour) by ``lead``,
+    and for the last row of an hour from the first row of the user's next
+    active hour, so the largest sort is one user's hour, never their whole
+    history.
     """
     order = [F.col("arrived"), F.col("msg_partition"), F.col("msg_offset")]
     rows = _transitions(first_per_key(sign_ins, ["msg_key"], order), first_per_key(sign_outs, ["msg_key"], order)).withColumn(
-        "day", F.floor(F.unix_micros("event_time") / DAY_US)
+        "bucket", F.floor(F.unix_micros("event_time") / HOUR_US)
     )
-    in_day = Window.partitionBy("user_id", "day").orderBy("event_time", "is_out")
-    with_next = rows.withColumn("next_time", F.lead("event_time").over(in_day)).withColumn(
-        "next_out", F.lead("is_out").over(in_day)
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("event_time", "is_out")
+    with_next = rows.withColumn("next_time", F.lead("event_time").over(in_bucket)).withColumn(
+        "next_out", F.lead("is_out").over(in_bucket)
     )
-    firsts = rows.groupBy("user_id", "day").agg(F.min_by(F.struct("event_time", "is_out"), F.struct("event_time", "is_out")).alias("f"))
+    firsts = rows.groupBy("user_id", "bucket").agg(F.min_by(F.struct("event_time", "is_out"), F.struct("event_time", "is_out")).alias("f"))
     following = firsts.select(
         "user_id",
-        F.lag("day").over(Window.partitionBy("user_id").orderBy("day")).alias("day"),
+        F.lag("bucket").over(Window.partitionBy("user_id").orderBy("bucket")).alias("bucket"),
         F.col("f.event_time").alias("carry_time"),
         F.col("f.is_out").alias("carry_out"),
-    ).where(F.col("day").isNotNull())
+    ).where(F.col("bucket").isNotNull())
     sign_in_rows = with_next.where(F.col("is_out") == 0)
-    resolved = sign_in_rows.join(following, ["user_id", "day"], "left").select(
+    resolved = sign_in_rows.join(following, ["user_id", "bucket"], "left").select(
         "user_id",
         F.col("event_time").alias("signed_in"),
         F.coalesce("next_time", "carry_time").alias("signed_out"),
