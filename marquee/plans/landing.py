@@ -1,7 +1,10 @@
 """Landing jobs: framed Avro event messages to typed warehouse rows, quarantines and audits.
 
 Every wire message is identified by (topic, partition, offset); the same
-message captured twice is landed once.  The value's first 5 bytes are the frame
+message captured twice is landed once.  Bodies are decoded on Arrow batches
+(``marquee.operators.avro_batches``), all topics in one pass; the column
+expression decoder in ``marquee.functions.avro`` gives the same rows and
+serves where Python workers are not wanted.  The value's first 5 bytes are the frame
 header and are not checked; the body is decoded with the topic's flat Avro
 layout, trailing bytes ignored.  A NULL value, a value under 5 bytes or a body
 that runs out of bytes is quarantined instead of landed.  The event time text
@@ -15,9 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.avro import (
-    HEADER_BYTES, decode_frame, decode_frames_by_topic, encode_frame, encode_record, frame_magic, frame_schema_id,
-)
+from marquee.functions.avro import HEADER_BYTES, encode_frame, encode_record, frame_magic, frame_schema_id
+from marquee.operators.avro_batches import decode_frames_arrow
 from marquee.functions.time import event_time
 from marquee.schemas import EVENT_LAYOUTS, EVENT_SCHEMA_IDS, EVENT_TABLES, all_event_fields
 from marquee.session import use_utc
@@ -44,7 +46,7 @@ def unique_messages(wire: DataFrame) -> DataFrame:
 
 def decoded_topic(wire: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic with their decoded fields and ``_avro_ok`` (decodable or not)."""
-    return decode_frame(wire.where(F.col("topic") == topic), "value", EVENT_LAYOUTS[topic])
+    return decode_frames_arrow(wire.where(F.col("topic") == topic), "value", {topic: EVENT_LAYOUTS[topic]})
 
 
 def land_events(wire: DataFrame, topic: str) -> DataFrame:
@@ -66,7 +68,7 @@ def land_events(wire: DataFrame, topic: str) -> DataFrame:
 def decoded_all_topics(wire: DataFrame) -> DataFrame:
     """Every message with the union of the six layouts' fields decoded by its own topic, in one pass."""
     messages = wire if wire.isStreaming else unique_messages(wire)
-    return decode_frames_by_topic(messages, "value", "topic", EVENT_LAYOUTS)
+    return decode_frames_arrow(messages, "value", EVENT_LAYOUTS, topic="topic")
 
 
 def land_all_topics(wire: DataFrame) -> DataFrame:

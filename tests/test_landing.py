@@ -147,3 +147,22 @@ def test_short_and_null_values(spark):
     assert reasons == {1: ("null_value", None, None), 2: ("short_frame", None, 3), 3: ("undecodable", 1, len(SIGN_IN_FRAME) - 1)}
     landed = landing.land_events(wire, "sign_in").collect()
     assert len(landed) == 1 and landed[0].user_id == 300 and landed[0].timestamp == dt.datetime(2024, 1, 1, 10)
+
+
+def test_arrow_and_expression_decoders_agree(spark, sf001):
+    from marquee.functions.avro import decode_frames_by_topic
+    from marquee.operators.avro_batches import decode_frames_arrow
+
+    wire = spark.read.parquet(f"{sf001}/wire_messages.parquet")
+    by_expr = decode_frames_by_topic(wire, "value", "topic", EVENT_LAYOUTS)
+    by_arrow = decode_frames_arrow(wire, "value", EVENT_LAYOUTS, topic="topic").select(*by_expr.columns)
+    assert by_expr.exceptAll(by_arrow).count() == 0 and by_arrow.exceptAll(by_expr).count() == 0
+    odd = spark.createDataFrame(
+        # Message values made up for the test: NULL, short, truncated, and one with trailing bytes.
+        [("sign_in", None), ("sign_in", bytearray(b"\x00\x01")), ("sign_in", bytearray(SIGN_IN_FRAME[:-1])),
+         ("sign_in", bytearray(SIGN_IN_FRAME + b"\xff")), ("other", bytearray(SIGN_IN_FRAME))],
+        "topic string, value binary",
+    )
+    a = decode_frames_by_topic(odd, "value", "topic", EVENT_LAYOUTS)
+    b = decode_frames_arrow(odd, "value", EVENT_LAYOUTS, topic="topic").select(*a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
