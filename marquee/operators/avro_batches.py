@@ -163,3 +163,65 @@ def decode_frames_arrow(
         *[(F.col(f).cast("string") if k == "string" else F.col(f)).alias(f) for f, k in fields.items()],
         "_avro_ok",
     )
+
+
+def _varint_bytes(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Zigzag varint encodings of int64 ``numbers``: (byte counts, the bytes of all rows in row order)."""
+    n64 = numbers.astype(np.int64)
+    z = (n64.astype(np.uint64) << np.uint64(1)) ^ (n64 >> np.int64(63)).astype(np.uint64)
+    counts = np.ones(len(z), dtype=np.int64)
+    for k in range(1, 10):
+        counts += z >= np.uint64(1 << (7 * k))
+    k = np.arange(10, dtype=np.uint64)
+    groups = (z[:, None] >> (np.uint64(7) * k[None, :])) & np.uint64(0x7F)
+    more = k[None, :].astype(np.int64) < (counts[:, None] - 1)
+    matrix = (groups | np.where(more, np.uint64(0x80), np.uint64(0))).astype(np.uint8)
+    keep = k[None, :].astype(np.int64) < counts[:, None]
+    return counts, matrix[keep]
+
+
+def encode_values(columns: dict[str, pa.Array], layout: Sequence[tuple[str, str]], schema_id: int) -> pa.Array:
+    """Framed Avro messages for rows whose layout fields are all non-NULL (callers filter NULLs first)."""
+    n = len(next(iter(columns.values()))) if columns else 0
+    pieces: list[tuple[np.ndarray, np.ndarray]] = [
+        (np.full(n, HEADER_BYTES, dtype=np.int64), np.tile(np.frombuffer(bytes([0]) + schema_id.to_bytes(4, "big"), np.uint8), n))
+    ]
+    for name, kind in layout:
+        col = columns[name]
+        if kind == "string":
+            col = col.cast(pa.binary())
+            buffers = col.buffers()
+            offs = np.frombuffer(buffers[1], dtype=np.int32, count=n + 1, offset=col.offset * 4).astype(np.int64)
+            data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
+            lengths = np.diff(offs)
+            pieces.append(_varint_bytes(lengths))
+            pieces.append((lengths, _gather(data, offs[:-1], lengths)[1]))
+        else:
+            pieces.append(_varint_bytes(col.to_numpy(zero_copy_only=False)))
+    row_lengths = sum(p[0] for p in pieces)
+    out_offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(row_lengths, out=out_offsets[1:])
+    out = np.zeros(int(out_offsets[-1]), dtype=np.uint8)
+    cursor = out_offsets[:-1].copy()
+    for lengths, payload in pieces:
+        total = int(lengths.sum())
+        if total:
+            starts = np.repeat(cursor - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
+            out[starts + np.arange(total)] = payload
+        cursor += lengths
+    return pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(out_offsets), pa.py_buffer(out)]).cast(pa.binary())
+
+
+def encode_frames_arrow(df: DataFrame, layout: Sequence[tuple[str, str]], schema_id: int, out: str = "value") -> DataFrame:
+    """Add the framed Avro message of each row (all layout fields must be non-NULL) as column ``out``."""
+    names = [f.name for f in df.schema.fields]
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.BinaryType(), True)])
+    wanted = [name for name, _ in layout]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: batch.column(name) for name in wanted}
+            value = encode_values(columns, layout, schema_id)
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in names] + [value], names=names + [out])
+
+    return df.mapInArrow(encode, schema)

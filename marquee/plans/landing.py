@@ -18,8 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.avro import HEADER_BYTES, encode_frame, encode_record, frame_magic, frame_schema_id
-from marquee.operators.avro_batches import decode_frames_arrow
+from marquee.functions.avro import HEADER_BYTES, frame_magic, frame_schema_id
+from marquee.operators.avro_batches import decode_frames_arrow, encode_frames_arrow
 from marquee.functions.time import event_time
 from marquee.schemas import EVENT_LAYOUTS, EVENT_SCHEMA_IDS, EVENT_TABLES, all_event_fields
 from marquee.session import use_utc
@@ -118,17 +118,19 @@ def encode_events(tables: dict[str, DataFrame]) -> DataFrame:
     """Typed event rows back to framed Avro messages, keyed by their ``msg_key``.
 
     ``tables`` maps topic names to event tables.  Rows with a NULL record field
-    cannot be encoded and are left out (see ``unencodable_events``).
+    cannot be encoded and are left out (see ``unencodable_events``).  Bodies
+    are written on Arrow batches (``marquee.operators.avro_batches``); the
+    column-expression encoder gives the same bytes.
     """
     parts = []
     for topic, df in tables.items():
         layout = EVENT_LAYOUTS[topic]
         complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n, _ in layout])
+        rows = df.where(complete).select("msg_partition", "msg_offset", "msg_key", *[n for n, _ in layout])
         parts.append(
-            df.where(complete).select(
+            encode_frames_arrow(rows, layout, EVENT_SCHEMA_IDS[topic]).select(
                 F.lit(topic).alias("topic"), "msg_partition", "msg_offset",
-                F.encode(F.col("msg_key"), "UTF-8").alias("key"),
-                encode_frame(EVENT_SCHEMA_IDS[topic], encode_record(layout)).alias("value"),
+                F.encode(F.col("msg_key"), "UTF-8").alias("key"), "value",
             )
         )
     return reduce(DataFrame.unionByName, parts)

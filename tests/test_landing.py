@@ -166,3 +166,26 @@ def test_arrow_and_expression_decoders_agree(spark, sf001):
     a = decode_frames_by_topic(odd, "value", "topic", EVENT_LAYOUTS)
     b = decode_frames_arrow(odd, "value", EVENT_LAYOUTS, topic="topic").select(*a.columns)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_arrow_and_expression_encoders_agree(spark, sf001):
+    from marquee.operators.avro_batches import encode_frames_arrow
+
+    for topic, df in landing.event_tables(spark, sf001).items():
+        layout = EVENT_LAYOUTS[topic]
+        rows = df.dropna(subset=[n for n, _ in layout])
+        by_expr = rows.select("msg_offset", "msg_partition", encode_frame(7, encode_record(layout)).alias("value"))
+        by_arrow = encode_frames_arrow(rows, layout, 7).select("msg_offset", "msg_partition", "value")
+        assert by_expr.exceptAll(by_arrow).count() == 0 and by_arrow.exceptAll(by_expr).count() == 0
+
+
+def test_arrow_encoder_extremes(spark):
+    from marquee.operators.avro_batches import encode_frames_arrow
+
+    layout = (("s", "string"), ("n", "long"))
+    # Values made up for the test: empty, multi-byte and long text, extreme longs.
+    rows = [("", 0), ("é" * 70, -1), ("x" * 300, 2**63 - 1), ("y", -(2**63)), ("z", 63), ("w", -64), ("v", 64)]
+    df = spark.createDataFrame(rows, "s string, n long")
+    a = df.select("s", "n", encode_frame(1, encode_record(layout)).alias("value"))
+    b = encode_frames_arrow(df, layout, 1).select("s", "n", "value")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
