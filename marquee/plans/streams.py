@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.time import event_time, window_bounds
 from marquee.session import use_utc
 from marquee.sources.tables import read_table
-from marquee.streaming.replay import judge_rows, slot_thresholds
+from marquee.streaming.replay import mark_late_rows, slot_thresholds
 
 
 def _timed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,9 +43,9 @@ def streamed_registration_counts(
     may still count in the windows that are open.
     """
     thresholds = slot_thresholds([registrations])
-    judged = judge_rows(_windows(registrations, size, slide), thresholds).where("counted")
+    marked = mark_late_rows(_windows(registrations, size, slide), thresholds).where("counted")
     return (
-        judged.groupBy("window_start", "window_end")
+        marked.groupBy("window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("registrations"))
         .select(
             "window_start", "window_end", F.lit("sliding" if slide else "tumbling").alias("window_type"),
@@ -65,8 +65,8 @@ def registrations_sliding_query(spark: SparkSession, data_dir: str) -> DataFrame
 def late_registrations(registrations: DataFrame) -> DataFrame:
     """Rows the hourly registration stream drops, with the watermark that dropped them."""
     thresholds = slot_thresholds([registrations])
-    judged = judge_rows(_windows(registrations, "1 hour", None), thresholds).where(~F.col("counted"))
-    return judged.select("msg_partition", "msg_offset", "event_time", "arrived", "window_start", "watermark")
+    marked = mark_late_rows(_windows(registrations, "1 hour", None), thresholds).where(~F.col("counted"))
+    return marked.select("msg_partition", "msg_offset", "event_time", "arrived", "window_start", "watermark")
 
 
 def late_registrations_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,8 @@ def streamed_net_sessions(sign_ins: DataFrame, sign_outs: DataFrame) -> DataFram
     rows = sign_ins.select("event_time", "arrived", F.lit(1).alias("delta")).unionByName(
         sign_outs.select("event_time", "arrived", F.lit(-1).alias("delta"))
     )
-    judged = judge_rows(_windows(rows, "1 hour", None), thresholds).where("counted")
-    return judged.groupBy("window_start", "window_end").agg(F.sum("delta").cast("long").alias("net_sessions"))
+    marked = mark_late_rows(_windows(rows, "1 hour", None), thresholds).where("counted")
+    return marked.groupBy("window_start", "window_end").agg(F.sum("delta").cast("long").alias("net_sessions"))
 
 
 def net_sessions_hourly_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def slot_thresholds(
     slot_minutes: int = DEFAULT_SLOT_MINUTES,
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
 ) -> DataFrame:
-    """``(slot, threshold)``: the late-data watermark a row arriving in ``slot`` is judged by.
+    """``(slot, threshold)``: the late-data watermark a row arriving in ``slot`` is marked by.
 
     ``threshold`` is NULL while no input has rows two slots back.
     """
@@ -59,7 +59,7 @@ def slot_thresholds(
     ).select("slot", F.timestamp_micros("threshold_us").alias("threshold"))
 
 
-def judge_rows(
+def mark_late_rows(
     df: DataFrame,
     thresholds: DataFrame,
     window_end: str = "window_end",
