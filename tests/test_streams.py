@@ -220,12 +220,18 @@ def test_sales_stream_equals_batch(spark, scratch_dir):
     cart_batch = spark.createDataFrame(pd.DataFrame([r[1:] for r in carts], columns=["timestamp", "item_id", "cart_id"]))
     checkout_batch = spark.createDataFrame(pd.DataFrame([r[1:] for r in checkouts], columns=["timestamp", "cart_id", "user_id", "payment_method"]))
     cols = ["item_id", "window_start", "total_sales"]
+    join_state = {}
     for gap, batch in ((None, sales.item_sales(cart_batch, checkout_batch, messages)),
                        ("1 hour", sales.item_sales_bounded_gap(cart_batch, checkout_batch, messages))):
         name = "gap" if gap else "nogap"
         src = [jobs.stream_parquet(spark, f"{base}/{n}", max_files_per_trigger=1) for n in ("carts", "checkouts")]
         q = jobs.start_append(jobs.item_sales_stream(*src, messages, max_gap=gap), f"{base}/out-{name}", f"{base}/ckpt-{name}")
         q.processAllAvailable()
+        join_state[name] = sum(
+            op["numRowsTotal"] for op in q.lastProgress["stateOperators"] if "Join" in op["operatorName"]
+        )
         q.stop()
         got = spark.read.parquet(f"{base}/out-{name}")
         assert rows_of_spark(got, cols) == rows_of_spark(batch, cols)
+    # With a bounded gap the watermark evicts matched cart and checkout rows; a key-only join keeps them all.
+    assert join_state["gap"] < join_state["nogap"]
