@@ -11,7 +11,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.7g}")
+        return None if math.isnan(v) else float(v)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
@@ -26,7 +26,21 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple(
+        (x is None, str(type(x)), (float(f"{x:.4g}") if isinstance(x, float) else x) if x is not None else 0) for x in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def _same(got, want) -> bool:
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_close(x, y) for x, y in zip(g, w)) for g, w in zip(got, want)
+    )
 
 
 def rows_of_spark(df, columns=None):
@@ -43,7 +57,7 @@ def assert_same(spark_df, con, sql, columns=None, ignore=()):
     cols = [c for c in (columns or spark_df.columns) if c not in ignore]
     got = rows_of_spark(spark_df, cols)
     want = rows_of_duck(con, sql, cols)
-    if got != want:
+    if not _same(got, want):
         gs, ws = set(got), set(want)
         only_got = [r for r in got if r not in ws][:5]
         only_want = [r for r in want if r not in gs][:5]
