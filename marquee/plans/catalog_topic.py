@@ -57,14 +57,8 @@ def upsert_catalog(current: DataFrame, publish: DataFrame) -> DataFrame:
     return merge_into(current, catalog_current(publish), ["item_id"])
 
 
-def catalog_price_history(messages: DataFrame) -> DataFrame:
-    """List-price validity intervals per item, type-2 style.
-
-    Each item's valid messages, in offset order, are cut into maximal runs of
-    the same ListPrice text (NULL equal to NULL).  A run is valid from its
-    first message's time until the next run's first message.
-    """
-    valid = valid_catalog_messages(messages).select("item_id", "offset", "timestamp", F.col("ListPrice").alias("list_price"))
+def _price_runs(valid: DataFrame) -> DataFrame:
+    """Cut each item's (offset-ordered) price rows into runs of equal price; rows carry a ``weight``."""
     by_offset = Window.partitionBy("item_id").orderBy("offset")
     changed = ~F.lag("list_price").over(by_offset).eqNullSafe(F.col("list_price"))
     first = F.row_number().over(by_offset) == 1
@@ -74,15 +68,50 @@ def catalog_price_history(messages: DataFrame) -> DataFrame:
     grouped = runs.groupBy("item_id", "_run").agg(
         F.min_by("list_price", "offset").alias("list_price"),
         F.min_by("timestamp", "offset").alias("valid_from"),
-        F.count(F.lit(1)).alias("messages"),
+        F.sum("weight").alias("messages"),
     )
     return grouped.select(
         "item_id",
         "list_price",
         "valid_from",
         F.lead("valid_from").over(Window.partitionBy("item_id").orderBy("_run")).alias("valid_to"),
-        "messages",
+        F.col("messages").cast("long").alias("messages"),
+    )
+
+
+def update_price_history(history: DataFrame, publish: DataFrame) -> DataFrame:
+    """Extend a type-2 price history with one more publish (a batch of topic messages).
+
+    Closed intervals never change.  For items of the publish, the open
+    interval is replayed as one weighted row ahead of the new messages, so it
+    either continues (same price) or is closed by the first new price.
+    """
+    new = valid_catalog_messages(publish).select(
+        "item_id", "offset", "timestamp", F.col("ListPrice").alias("list_price"), F.lit(1).alias("weight")
+    )
+    touched = new.select("item_id").distinct()
+    open_rows = history.where(F.col("valid_to").isNull()).join(touched, "item_id", "left_semi").select(
+        "item_id", F.lit(-1).cast("long").alias("offset"), F.col("valid_from").alias("timestamp"), "list_price",
+        F.col("messages").alias("weight"),
+    )
+    replayed = _price_runs(open_rows.unionByName(new))
+    kept = history.join(
+        open_rows.select("item_id", F.col("timestamp").alias("valid_from")), ["item_id", "valid_from"], "left_anti"
+    )
+    return kept.select(*history.columns).unionByName(replayed.select(*history.columns))
+
+
+def catalog_price_history(messages: DataFrame) -> DataFrame:
+    """List-price validity intervals per item, type-2 style.
+
+    Each item's valid messages, in offset order, are cut into maximal runs of
+    the same ListPrice text (NULL equal to NULL).  A run is valid from its
+    first message's time until the next run's first message.
+    """
+    valid = valid_catalog_messages(messages).select(
+        "item_id", "offset", "timestamp", F.col("ListPrice").alias("list_price"), F.lit(1).alias("weight")
     )
+    return _price_runs(valid)
 
 
 def catalog_price_history_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,16 @@ def test_upsert_keeps_missing_items(spark):
     second = _messages(spark, [(2, "1", '{"item_id":"1","Title":"A2"}'), (3, "4", "{broken")])
     current = catalog_topic.upsert_catalog(catalog_topic.catalog_current(first), second)
     assert sorted((r.item_id, r.Title) for r in current.collect()) == [("1", "A2"), ("2", "B")]
+
+
+def test_history_updated_per_publish_equals_full_history(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tests.compare import rows_of_spark
+
+    messages = spark.read.parquet(f"{sf001}/catalog_messages.parquet")
+    cuts = messages.select(F.percentile_approx("offset", [0.3, 0.6], 1000)).first()[0]
+    history = catalog_topic.catalog_price_history(messages.where(F.col("offset") <= cuts[0]))
+    history = catalog_topic.update_price_history(history, messages.where((F.col("offset") > cuts[0]) & (F.col("offset") <= cuts[1])))
+    history = catalog_topic.update_price_history(history, messages.where(F.col("offset") > cuts[1]))
+    assert rows_of_spark(history) == rows_of_spark(catalog_topic.catalog_price_history(messages))
