@@ -25,13 +25,15 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 class BatchWriter:
     """``foreachBatch`` callback appending each micro-batch to a Parquet table exactly once.
 
-    ``transform`` may split or reshape the batch first (for example route
-    undecodable messages to a quarantine table through ``side_outputs``).
+    ``transform`` may reshape the batch first; ``side_outputs`` maps further
+    table paths to functions of the batch (for example undecodable messages
+    to a quarantine table).  With ``path=None`` only the side outputs are
+    written.
     """
 
     def __init__(
         self,
-        path: str,
+        path: str | None,
         transform: Callable[[DataFrame], DataFrame] | None = None,
         side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     ) -> None:
@@ -52,8 +54,9 @@ class BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            out = self.transform(batch) if self.transform else batch
-            self._write(out, self.path, batch_id)
+            if self.path is not None:
+                out = self.transform(batch) if self.transform else batch
+                self._write(out, self.path, batch_id)
             for side_path, side in self.side_outputs.items():
                 self._write(side(batch), side_path, batch_id)
         finally:

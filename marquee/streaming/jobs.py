@@ -191,6 +191,32 @@ def write_topic(
     return writer.format("parquet").option("path", path).start()
 
 
+def start_landing_all(
+    messages: DataFrame, table_root: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Land all six topics from one subscription: each topic to its own table below ``table_root``.
+
+    Every micro-batch is decoded once for all topics; each topic's rows and
+    the undecodable messages are written keyed by the batch id, so a replayed
+    batch replaces its own output in every table.
+    """
+    from marquee.schemas import EVENT_LAYOUTS, LANDING_TABLES
+
+    def topic_rows(topic: str):
+        def rows(batch: DataFrame) -> DataFrame:
+            return land_events(batch.where(F.col("topic") == topic), topic)
+
+        return rows
+
+    outputs = {f"{table_root}/{LANDING_TABLES[t]}": topic_rows(t) for t in EVENT_LAYOUTS}
+    outputs[quarantine_path] = bad_messages
+    writer = BatchWriter(None, side_outputs=outputs)
+    query = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer)
+    if trigger:
+        query = query.trigger(**trigger)
+    return query.start()
+
+
 def publish_catalog_once(
     spark: SparkSession, snapshot_path: str, topic_path: str, checkpoint: str, kafka_options: dict[str, str] | None = None
 ) -> StreamingQuery:

@@ -235,3 +235,24 @@ def test_sales_stream_equals_batch(spark, scratch_dir):
         assert rows_of_spark(got, cols) == rows_of_spark(batch, cols)
     # With a bounded gap the watermark evicts matched cart and checkout rows; a key-only join keeps them all.
     assert join_state["gap"] < join_state["nogap"]
+
+
+def test_land_all_topics_stream(spark, sf0001, scratch_dir):
+    base = os.path.join(scratch_dir, "land-all")
+    wire = spark.read.parquet(f"{sf0001}/wire_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
+    wire.withColumn("day", F.to_date("timestamp")).repartition("day").write.partitionBy("day").parquet(f"{base}/staged")
+    source = spark.readStream.schema(wire.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 3).parquet(
+        f"{base}/staged"
+    )
+    q = jobs.start_landing_all(source, f"{base}/tables", f"{base}/quarantine", f"{base}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    for topic, table in (("add_to_cart", "ADD_TO_CART"), ("user_registration", "USER_REGISTRATION")):
+        got = spark.read.parquet(f"{base}/tables/{table}").drop("batch_id")
+        want = landing.land_events(wire, topic)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    expected_bad = landing.bad_messages(wire).count()
+    if expected_bad:
+        assert spark.read.parquet(f"{base}/quarantine").count() == expected_bad
+    else:
+        assert not [f for f in os.listdir(f"{base}/quarantine") if f.startswith("batch_id=")]
