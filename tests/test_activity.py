@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import audits, funnel, registrations, sessions, users
 from tests.compare import assert_same, rows_of_spark
@@ -66,3 +67,12 @@ def test_lag_quantiles_rank_error(spark, sf001, duck):
             share = sum(x <= v for x in values) / len(values)
             assert q - 0.01 <= share or share >= q, (r, q, share)
             assert sum(x < v for x in values) / len(values) <= q + 0.01
+
+
+def test_approx_distinct_sketch_path_on_a_large_hour(spark):
+    # Activity rows made up for the test: 60,000 users in one hour, each seen twice, plus a small hour.
+    big = spark.range(120_000).select((F.col("id") % 60_000).alias("user_id"), F.lit("2024-01-01T10:30:00").alias("timestamp"))
+    small = spark.createDataFrame([(1, "2024-01-01T12:00:00"), (2, "2024-01-01T12:10:00")], "user_id long, timestamp string")
+    rows = big.unionByName(small.select(F.col("user_id").cast("long"), "timestamp"))
+    got = {r.window_start.hour: r.active_users for r in users.distinct_users_hourly_approx({"sign_ins": rows}).collect()}
+    assert abs(got[10] - 60_000) <= 0.05 * 60_000 and got[12] == 2.0
