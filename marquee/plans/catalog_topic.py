@@ -170,6 +170,70 @@ def unknown_item_references_query(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def catalog_publishes(messages: DataFrame, slot_minutes: int = 10, gap_slots: int = 6) -> DataFrame:
+    """Publishes of the catalog topic: runs of message activity separated by quiet spells.
+
+    Messages are counted per ``slot_minutes`` slot of their time (a table of
+    one row per active slot, bounded by the time span); a publish starts at an
+    active slot whose previous active slot lies more than ``gap_slots`` slots
+    earlier.  Columns: ``publish``, ``first_slot``, ``last_slot``, ``published_at``.
+    """
+    slot = F.floor(F.unix_micros("timestamp") / (slot_minutes * 60 * 1_000_000)).cast("long")
+    active = messages.select(slot.alias("slot"), "timestamp").groupBy("slot").agg(F.min("timestamp").alias("first_time"))
+    order = Window.orderBy("slot")
+    starts = active.withColumn(
+        "_start", (F.lag("slot").over(order).isNull() | (F.col("slot") - F.lag("slot").over(order) > gap_slots)).cast("int")
+    ).withColumn("publish", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return starts.groupBy("publish").agg(
+        F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.min("first_time").alias("published_at")
+    )
+
+
+def catalog_snapshot_diff(messages: DataFrame, slot_minutes: int = 10, gap_slots: int = 6) -> DataFrame:
+    """Items added, removed and repriced from one catalog publish to the next.
+
+    An item's state in a publish is the ListPrice of its highest-offset valid
+    message there.  ``added``: present now, absent from the previous publish;
+    ``removed``: present in the previous publish, absent now; ``repriced``:
+    present in both with different ListPrice text (NULL equals NULL).  The
+    first publish has no predecessor and reports nothing.
+    """
+    publishes = catalog_publishes(messages, slot_minutes, gap_slots)
+    slot = F.floor(F.unix_micros("timestamp") / (slot_minutes * 60 * 1_000_000)).cast("long")
+    valid = valid_catalog_messages(messages).withColumn("slot", slot)
+    labelled = valid.join(
+        F.broadcast(publishes), (valid.slot >= publishes.first_slot) & (valid.slot <= publishes.last_slot)
+    )
+    state = labelled.groupBy("item_id", "publish").agg(F.max_by("ListPrice", "offset").alias("price"))
+    per_item = Window.partitionBy("item_id").orderBy("publish")
+    seq = state.select(
+        "item_id", "publish", "price",
+        F.lag("publish").over(per_item).alias("prev_publish"), F.lag("price").over(per_item).alias("prev_price"),
+        F.lead("publish").over(per_item).alias("next_publish"),
+    )
+    last_publish = publishes.select(F.max("publish")).scalar()
+    added = seq.where(
+        (F.col("publish") > 1) & (F.col("prev_publish").isNull() | (F.col("prev_publish") < F.col("publish") - 1))
+    ).select("item_id", "publish", F.lit("added").alias("change"), F.lit(None).cast("string").alias("old_price"),
+             F.col("price").alias("new_price"))
+    removed = seq.where(
+        (F.col("publish") < last_publish) & (F.col("next_publish").isNull() | (F.col("next_publish") > F.col("publish") + 1))
+    ).select("item_id", (F.col("publish") + 1).alias("publish"), F.lit("removed").alias("change"),
+             F.col("price").alias("old_price"), F.lit(None).cast("string").alias("new_price"))
+    repriced = seq.where(
+        (F.col("prev_publish") == F.col("publish") - 1) & ~F.col("price").eqNullSafe(F.col("prev_price"))
+    ).select("item_id", "publish", F.lit("repriced").alias("change"), F.col("prev_price").alias("old_price"),
+             F.col("price").alias("new_price"))
+    changes = added.unionByName(removed).unionByName(repriced)
+    return changes.join(F.broadcast(publishes.select("publish", "published_at")), "publish").select(
+        "publish", "published_at", "item_id", "change", "old_price", "new_price"
+    )
+
+
+def catalog_snapshot_diff_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_snapshot_diff(_messages(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB restatements
 
 _FIELDS_SQL = ",\n       ".join(f"json_extract_string(j, '$.{f}') AS \"{f}\"" for f in CATALOG_TOPIC_FIELDS)

@@ -78,3 +78,39 @@ def test_history_updated_per_publish_equals_full_history(spark, sf001):
     history = catalog_topic.update_price_history(history, messages.where((F.col("offset") > cuts[0]) & (F.col("offset") <= cuts[1])))
     history = catalog_topic.update_price_history(history, messages.where(F.col("offset") > cuts[1]))
     assert rows_of_spark(history) == rows_of_spark(catalog_topic.catalog_price_history(messages))
+
+
+def test_snapshot_diff_against_python(spark, sf001):
+    import json
+
+    messages = spark.read.parquet(f"{sf001}/catalog_messages.parquet")
+    rows = sorted(messages.select("offset", "timestamp", "value").collect(), key=lambda r: r.offset)
+    slots = sorted({int(r.timestamp.timestamp() // 600) for r in rows})
+    publish_of_slot, publish = {}, 0
+    for i, s in enumerate(slots):
+        if i == 0 or s - slots[i - 1] > 6:
+            publish += 1
+        publish_of_slot[s] = publish
+    state = {}
+    for r in rows:
+        try:
+            body = json.loads(bytes(r.value).decode("utf-8")) if r.value is not None else None
+        except (ValueError, UnicodeDecodeError):
+            continue
+        if not isinstance(body, dict) or not isinstance(body.get("item_id"), str):
+            continue
+        price = body.get("ListPrice")
+        price = None if price is None else (price if isinstance(price, str) else json.dumps(price))
+        state.setdefault(publish_of_slot[int(r.timestamp.timestamp() // 600)], {})[body["item_id"]] = price
+    want = set()
+    for p in range(2, publish + 1):
+        before, now = state.get(p - 1, {}), state.get(p, {})
+        for item in now.keys() - before.keys():
+            want.add((p, item, "added"))
+        for item in before.keys() - now.keys():
+            want.add((p, item, "removed"))
+        for item in now.keys() & before.keys():
+            if now[item] != before[item]:
+                want.add((p, item, "repriced"))
+    got = {(r.publish, r.item_id, r.change) for r in catalog_topic.catalog_snapshot_diff_query(spark, sf001).collect()}
+    assert publish >= 2 and got == want
