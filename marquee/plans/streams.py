@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.time import event_time, window_bounds
+from marquee.plans.duckdb_sql import event_time_sql
 from marquee.session import use_utc
 from marquee.sources.tables import read_table
 from marquee.streaming.replay import mark_late_rows, slot_thresholds
@@ -85,3 +86,46 @@ def streamed_net_sessions(sign_ins: DataFrame, sign_outs: DataFrame) -> DataFram
 
 def net_sessions_hourly_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return streamed_net_sessions(_timed(spark, data_dir, "sign_ins"), _timed(spark, data_dir, "sign_outs"))
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+
+def _slot_sql(col: str) -> str:
+    return f"CAST(floor(epoch_us({col}) / 600000000) AS BIGINT)"
+
+
+def _timed_sql(table: str, delta: int) -> str:
+    return (
+        f"SELECT msg_partition, msg_offset, (arrived AT TIME ZONE 'UTC') AS arr, {delta} AS delta, "
+        f"{_slot_sql('arrived')} AS slot, {event_time_sql(chr(34) + 'timestamp' + chr(34))} AS t FROM {table}"
+    )
+
+
+LATE_REGISTRATIONS_SQL = f"""
+WITH r AS ({_timed_sql('registrations', 1)}),
+s AS (SELECT slot, max(t) AS m FROM r WHERE t IS NOT NULL GROUP BY slot),
+w AS (SELECT slot, max(m) OVER (ORDER BY slot RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 1 HOUR AS wm
+      FROM s)
+SELECT r.msg_partition, r.msg_offset, r.t AS event_time, r.arr AS arrived, date_trunc('hour', r.t) AS window_start,
+       w.wm AS watermark
+FROM r JOIN w ON r.slot = w.slot
+WHERE r.t IS NOT NULL AND w.wm IS NOT NULL AND date_trunc('hour', r.t) + INTERVAL 1 HOUR <= w.wm
+"""
+
+NET_SESSIONS_HOURLY_SQL = f"""
+WITH r AS ({_timed_sql('sign_ins', 1)} UNION ALL {_timed_sql('sign_outs', -1)}),
+s AS (SELECT slot, max(t) FILTER (WHERE delta = 1) AS m_in, max(t) FILTER (WHERE delta = -1) AS m_out
+      FROM r WHERE t IS NOT NULL GROUP BY slot),
+c AS (SELECT slot,
+             max(m_in) OVER (ORDER BY slot RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS w_in,
+             max(m_out) OVER (ORDER BY slot RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS w_out
+      FROM s),
+w AS (SELECT slot, CASE WHEN w_in IS NULL THEN w_out WHEN w_out IS NULL THEN w_in
+                        WHEN w_in < w_out THEN w_in ELSE w_out END - INTERVAL 1 HOUR AS wm FROM c)
+SELECT date_trunc('hour', r.t) AS window_start, date_trunc('hour', r.t) + INTERVAL 1 HOUR AS window_end,
+       CAST(sum(r.delta) AS BIGINT) AS net_sessions
+FROM r JOIN w ON r.slot = w.slot
+WHERE r.t IS NOT NULL AND (w.wm IS NULL OR date_trunc('hour', r.t) + INTERVAL 1 HOUR > w.wm)
+GROUP BY ALL
+"""

@@ -85,3 +85,19 @@ def test_net_sessions_two_watermarks(spark, sf001):
              for n in ("sign_ins", "sign_outs")]
     got = {r.window_start: r.net_sessions for r in streams.streamed_net_sessions(*timed).collect()}
     assert got == dict(net)
+
+
+def test_replay_matches_duckdb(spark, sf001, duck):
+    from tests.compare import assert_same
+
+    assert_same(streams.late_registrations_query(spark, sf001), duck, streams.LATE_REGISTRATIONS_SQL)
+    assert_same(streams.net_sessions_hourly_query(spark, sf001), duck, streams.NET_SESSIONS_HOURLY_SQL)
+
+
+def test_replay_matches_duckdb_on_odd_tables(spark, odd_dir):
+    from tests.compare import assert_same
+    from tests.conftest import duck_over
+
+    con = duck_over(odd_dir)
+    assert_same(streams.late_registrations_query(spark, odd_dir), con, streams.LATE_REGISTRATIONS_SQL)
+    assert_same(streams.net_sessions_hourly_query(spark, odd_dir), con, streams.NET_SESSIONS_HOURLY_SQL)
