@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.money import MONEY_SUM, price_amount
-from marquee.functions.time import event_time, utc_date, window_bounds
+from marquee.functions.time import event_time, seconds_between, utc_date, window_bounds
 from marquee.operators.catalog_topic import item_prices, valid_catalog_messages
 from marquee.operators.dedup import first_per_key
 from marquee.operators.sales import priced_pairs, sold_pairs, sum_money
@@ -367,6 +367,30 @@ def merge_late_windows(table: DataFrame, carts: DataFrame, checkouts: DataFrame,
     return merge_into(table, corrected, ["item_id", "window_start"])
 
 
+def late_sales_rows(carts: DataFrame, checkouts: DataFrame, delay_seconds: int = 3600) -> DataFrame:
+    """Cart and checkout rows a one-hour watermark can drop, the input of the late-window merge.
+
+    ``reason`` is ``no_event_time`` for an unparseable timestamp and ``late``
+    for a row that arrived more than ``delay`` after its event time.
+    """
+    parts = []
+    for name, df in (("cart_adds", carts), ("checkouts", checkouts)):
+        t = event_time("timestamp")
+        parts.append(
+            late_rows(df, delay_seconds).select(
+                F.lit(name).alias("table_name"), "msg_partition", "msg_offset", "cart_id", t.alias("event_time"),
+                "arrived", F.when(t.isNull(), "no_event_time").otherwise("late").alias("reason"),
+                seconds_between("arrived", t).alias("lateness_seconds"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def late_sales_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    carts, checkouts, _ = _inputs(spark, data_dir)
+    return late_sales_rows(carts, checkouts)
+
+
 def item_sales_late_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly sales table after merging late-data corrections into what the stream appended.
 
@@ -480,3 +504,12 @@ JOIN (SELECT cart_id, count(*) AS n FROM checkouts GROUP BY cart_id) c ON c.cart
 LEFT JOIN ({LATEST_PRICES_SQL}) p ON p.item_id = a.item_id
 GROUP BY a.cart_id
 """
+
+LATE_SALES_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, msg_partition, msg_offset, cart_id, t AS event_time,
+       (arrived AT TIME ZONE 'UTC') AS arrived, CASE WHEN t IS NULL THEN 'no_event_time' ELSE 'late' END AS reason,
+       (epoch_us(arrived) - epoch_us(t)) / 1e6 AS lateness_seconds
+FROM (SELECT *, {event_time_sql('"timestamp"')} AS t FROM {name}) x
+WHERE t IS NULL OR (arrived AT TIME ZONE 'UTC') > t + INTERVAL 1 HOUR"""
+    for name in ("cart_adds", "checkouts")
+)

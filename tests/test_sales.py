@@ -25,6 +25,7 @@ CASES = [
     ("sales_by_genre_daily_query", "SALES_BY_GENRE_DAILY_SQL"),
     ("cart_sizes_query", "CART_SIZES_SQL"),
     ("item_sales_point_in_time_query", "ITEM_SALES_POINT_IN_TIME_SQL"),
+    ("late_sales_rows_query", "LATE_SALES_ROWS_SQL"),
 ]
 
 
