@@ -7,7 +7,7 @@ of the hourly and sliding counts live in ``marquee.streaming``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.time import event_time, utc_date, window_bounds
@@ -133,6 +133,39 @@ def user_dimension_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_dimension(_registrations(spark, data_dir))
 
 
+def user_dimension_history(registrations: DataFrame) -> DataFrame:
+    """Type-2 history of each user's registration details.
+
+    A user's timed registrations, ordered by event time, arrival and
+    (partition, offset), are cut into runs of equal ``(age, masked_email,
+    preferred_language)`` (NULL equal to NULL); each run is valid from its
+    first registration until the next run's first.  Rows are ordered per user
+    only, never across users.
+    """
+    timed = registrations.where(F.col("event_time").isNotNull())
+    order = Window.partitionBy("user_id").orderBy("event_time", "arrived", "msg_partition", "msg_offset")
+    details = F.struct("age", "masked_email", "preferred_language")
+    changed = ~F.lag(details).over(order).eqNullSafe(details)
+    first = F.row_number().over(order) == 1
+    runs = timed.withColumn("_new", (first | changed).cast("int")).withColumn(
+        "_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    grouped = runs.groupBy("user_id", "_run").agg(
+        F.min_by(details, F.struct("event_time", "arrived", "msg_partition", "msg_offset")).alias("d"),
+        F.min("event_time").alias("valid_from"),
+        F.count(F.lit(1)).alias("registrations"),
+    )
+    return grouped.select(
+        "user_id", "d.age", "d.masked_email", "d.preferred_language", "valid_from",
+        F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("_run")).alias("valid_to"),
+        "registrations",
+    )
+
+
+def user_dimension_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_dimension_history(_registrations(spark, data_dir))
+
+
 def upsert_user_dimension(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of registrations into the user dimension on ``user_id``.
 
@@ -202,3 +235,22 @@ SELECT user_id, arg_max(age, (t, arrived, msg_partition, msg_offset)) AS age,
        min(t) AS first_registered, max(t) AS last_registered, count(DISTINCT msg_key) AS registrations
 FROM {_REG} r WHERE t IS NOT NULL GROUP BY user_id
 """
+
+USER_DIMENSION_HISTORY_SQL = f"""
+WITH r AS (SELECT * FROM {_REG} x WHERE t IS NOT NULL),
+f AS (SELECT *, CASE WHEN row_number() OVER w = 1
+                       OR (lag(age) OVER w IS DISTINCT FROM age)
+                       OR (lag(masked_email) OVER w IS DISTINCT FROM masked_email)
+                       OR (lag(preferred_language) OVER w IS DISTINCT FROM preferred_language) THEN 1 ELSE 0 END AS new_run
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY t, arrived, msg_partition, msg_offset)),
+g AS (SELECT *, sum(new_run) OVER (PARTITION BY user_id ORDER BY t, arrived, msg_partition, msg_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM f),
+h AS (SELECT user_id, run, arg_min(age, (t, arrived, msg_partition, msg_offset)) AS age,
+             arg_min(masked_email, (t, arrived, msg_partition, msg_offset)) AS masked_email,
+             arg_min(preferred_language, (t, arrived, msg_partition, msg_offset)) AS preferred_language,
+             min(t) AS valid_from, count(*) AS registrations
+      FROM g GROUP BY user_id, run)
+SELECT user_id, age, masked_email, preferred_language, valid_from,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY run) AS valid_to, registrations
+FROM h
+"""

@@ -15,6 +15,7 @@ CASES = [
     (registrations, "registrations_age_bands_daily_query", "REGISTRATIONS_AGE_BANDS_DAILY_SQL", ()),
     (registrations, "repeat_registrations_query", "REPEAT_REGISTRATIONS_SQL", ()),
     (registrations, "user_dimension_query", "USER_DIMENSION_SQL", ()),
+    (registrations, "user_dimension_history_query", "USER_DIMENSION_HISTORY_SQL", ()),
     (sessions, "net_sessions_backfill_query", "NET_SESSIONS_BACKFILL_SQL", ()),
     (sessions, "concurrent_sessions_query", "CONCURRENT_SESSIONS_SQL", ()),
     (sessions, "session_durations_query", "SESSION_DURATIONS_SQL", ()),
