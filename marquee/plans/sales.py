@@ -136,24 +136,46 @@ def item_sales_bounded_gap_query(spark: SparkSession, data_dir: str) -> DataFram
     return item_sales_bounded_gap(*_inputs(spark, data_dir))
 
 
+def price_intervals(messages: DataFrame) -> DataFrame:
+    """Per item, the list price in force over ``[valid_from, valid_to)``.
+
+    At each publish time the price in force is that of the item's valid
+    message with the highest offset published at or before it; a running
+    ``max`` of ``(offset, price)`` over the item's messages in time order gives
+    it, so the rule holds even if offsets and times disagree.  Each item has
+    as many intervals as publish times.
+    """
+    valid = valid_catalog_messages(messages).select(
+        "item_id", "offset", F.col("timestamp").alias("t"), F.col("ListPrice").alias("list_price")
+    )
+    in_time = Window.partitionBy("item_id").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    best = valid.withColumn("best", F.max(F.struct("offset", "list_price")).over(in_time))
+    points = best.groupBy("item_id", "t").agg(F.max("best").alias("best"))
+    return points.select(
+        "item_id",
+        F.col("t").alias("valid_from"),
+        F.lead("t").over(Window.partitionBy("item_id").orderBy("t")).alias("valid_to"),
+        F.col("best.list_price").alias("list_price"),
+    )
+
+
 def item_sales_point_in_time(carts: DataFrame, checkouts: DataFrame, messages: DataFrame) -> DataFrame:
     """Hourly item revenue at the list price in force at each checkout.
 
-    The price of a pair is the ListPrice of the item's valid message with the
-    highest offset among those published at or before the checkout time; pairs
-    with no such message drop out.  Pairs are first counted per (item, exact
-    checkout time), then matched to the item's few messages and the winning
-    price per checkout time is chosen with ``max_by``.
+    Sale pairs are counted per (item, exact checkout time) and matched to the
+    one price interval of their item containing that time, so no pair is
+    multiplied by the item's publish count; pairs before the item's first
+    publish drop out.
     """
     pairs = sold_pairs(carts, checkouts, [F.col("checkout_time")])
-    valid = valid_catalog_messages(messages).select(
-        "item_id", F.col("offset"), F.col("timestamp").alias("msg_time"), F.col("ListPrice")
+    intervals = price_intervals(messages)
+    inside = (
+        (pairs.item_id == intervals.item_id)
+        & (intervals.valid_from <= pairs.checkout_time)
+        & (intervals.valid_to.isNull() | (pairs.checkout_time < intervals.valid_to))
     )
-    priced = (
-        pairs.join(valid, (pairs.item_id == valid.item_id) & (valid.msg_time <= pairs.checkout_time))
-        .groupBy(pairs.item_id, pairs.checkout_time, pairs.pairs)
-        .agg(F.max_by("ListPrice", "offset").alias("list_price"))
-        .withColumn("amount", price_amount("list_price"))
+    priced = pairs.join(intervals, inside).select(
+        pairs.item_id, "checkout_time", "pairs", price_amount("list_price").alias("amount")
     )
     return (
         priced.groupBy("item_id", F.window("checkout_time", "1 hour").alias("window"))
