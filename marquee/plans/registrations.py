@@ -139,25 +139,49 @@ def user_dimension_history(registrations: DataFrame) -> DataFrame:
     A user's timed registrations, ordered by event time, arrival and
     (partition, offset), are cut into runs of equal ``(age, masked_email,
     preferred_language)`` (NULL equal to NULL); each run is valid from its
-    first registration until the next run's first.  Rows are ordered per user
-    only, never across users.
+    first registration until the next run's first.
+
+    No step orders a user's whole history in one task: rows are sorted within
+    (user, hour) buckets; the row before a bucket's first row comes from the
+    last row of the user's previous active bucket, and run numbers are a
+    two-level prefix sum of change flags (per bucket, then over the user's
+    buckets).  Only the runs themselves, the output, are ordered per user.
     """
-    timed = registrations.where(F.col("event_time").isNotNull())
-    order = Window.partitionBy("user_id").orderBy("event_time", "arrived", "msg_partition", "msg_offset")
+    order_cols = ["event_time", "arrived", "msg_partition", "msg_offset"]
+    order = F.struct(*order_cols)
     details = F.struct("age", "masked_email", "preferred_language")
-    changed = ~F.lag(details).over(order).eqNullSafe(details)
-    first = F.row_number().over(order) == 1
-    runs = timed.withColumn("_new", (first | changed).cast("int")).withColumn(
-        "_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = registrations.where(F.col("event_time").isNotNull()).select(
+        "user_id", *order_cols, details.alias("d"), F.floor(F.unix_micros("event_time") / 3_600_000_000).alias("bucket")
+    )
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy(*order_cols)
+    per_bucket = rows.groupBy("user_id", "bucket").agg(F.max_by("d", order).alias("last_d"))
+    over_buckets = Window.partitionBy("user_id").orderBy("bucket")
+    carried = per_bucket.select(
+        "user_id", "bucket", F.lag("last_d").over(over_buckets).alias("carry_d"),
+        F.lag("bucket").over(over_buckets).alias("prev_bucket"),
+    )
+    flagged = (
+        rows.withColumn("prev_d", F.lag("d").over(in_bucket))
+        .withColumn("pos", F.row_number().over(in_bucket))
+        .join(carried, ["user_id", "bucket"])
+        .withColumn("prev", F.when(F.col("pos") == 1, F.col("carry_d")).otherwise(F.col("prev_d")))
+        .withColumn(
+            "new_run",
+            ((F.col("pos") == 1) & F.col("prev_bucket").isNull() | ~F.col("d").eqNullSafe(F.col("prev"))).cast("long"),
+        )
+    )
+    flags_per_bucket = flagged.groupBy("user_id", "bucket").agg(F.sum("new_run").alias("flags"))
+    before = F.sum("flags").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
+    bucket_offsets = flags_per_bucket.select("user_id", "bucket", F.coalesce(before, F.lit(0)).alias("runs_before"))
+    numbered = flagged.join(bucket_offsets, ["user_id", "bucket"]).withColumn(
+        "run", F.col("runs_before") + F.sum("new_run").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    grouped = runs.groupBy("user_id", "_run").agg(
-        F.min_by(details, F.struct("event_time", "arrived", "msg_partition", "msg_offset")).alias("d"),
-        F.min("event_time").alias("valid_from"),
-        F.count(F.lit(1)).alias("registrations"),
+    grouped = numbered.groupBy("user_id", "run").agg(
+        F.min_by("d", order).alias("d"), F.min("event_time").alias("valid_from"), F.count(F.lit(1)).alias("registrations")
     )
     return grouped.select(
         "user_id", "d.age", "d.masked_email", "d.preferred_language", "valid_from",
-        F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("_run")).alias("valid_to"),
+        F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("run")).alias("valid_to"),
         "registrations",
     )
 

@@ -77,3 +77,19 @@ def test_approx_distinct_sketch_path_on_a_large_hour(spark):
     rows = big.unionByName(small.select(F.col("user_id").cast("long"), "timestamp"))
     got = {r.window_start.hour: r.active_users for r in users.distinct_users_hourly_approx({"sign_ins": rows}).collect()}
     assert abs(got[10] - 60_000) <= 0.05 * 60_000 and got[12] == 2.0
+
+
+def test_user_history_across_hours_and_ties(spark):
+    # Registrations made up for the test: one user changing language across hours, repeats and a tie.
+    rows = [
+        (1, "2024-01-01T10:00:00", "eng", 0), (1, "2024-01-01T10:30:00", "eng", 1), (1, "2024-01-01T12:00:00", "geo", 2),
+        (1, "2024-01-01T12:00:00", "geo", 3), (1, "2024-01-01T15:00:00", "eng", 4), (1, "2024-01-01T15:10:00", None, 5),
+        (2, "2024-01-01T09:00:00", None, 6), (2, "bad", "eng", 7),
+    ]
+    df = spark.createDataFrame(rows, "user_id long, timestamp string, preferred_language string, msg_offset long")
+    df = (df.withColumn("event_time", registrations.event_time("timestamp")).withColumn("arrived", F.col("event_time"))
+          .withColumn("msg_partition", F.lit(0)).withColumn("age", F.lit(30)).withColumn("masked_email", F.lit("a")))
+    got = {(r.user_id, r.preferred_language, r.valid_from.hour, r.valid_to and r.valid_to.hour, r.registrations)
+           for r in registrations.user_dimension_history(df).collect()}
+    assert got == {(1, None, 15, None, 1), (1, "eng", 10, 12, 2), (1, "eng", 15, 15, 1), (1, "geo", 12, 15, 2),
+                   (2, None, 9, None, 1)}
