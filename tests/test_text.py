@@ -33,3 +33,15 @@ def test_line_numbers_match_file_order(spark, sf0001, scratch_dir, small_splits)
     from_table = catalog.build_catalog_query(spark, sf0001)
     assert rows_of_spark(from_text) == rows_of_spark(from_table)
     assert from_text.where(F.col("item_id") == "0").count() == from_table.where(F.col("item_id") == "0").count()
+
+
+def test_refresh_catalog_from_text(spark, sf0001, scratch_dir):
+    dump = spark.read.parquet(f"{sf0001}/catalog_dump.parquet").orderBy("line_no").toPandas()
+    base = os.path.join(scratch_dir, "refresh")
+    os.makedirs(base)
+    with open(os.path.join(base, "export.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(dump.value) + "\n")
+    catalog.refresh_catalog(spark, f"{base}/export.txt", f"{base}/snapshot", f"{base}/topic", f"{base}/ckpt")
+    published = spark.read.parquet(f"{base}/topic")
+    assert published.count() == catalog.build_catalog_query(spark, sf0001).count()
+    assert sorted(published.columns) == ["key", "value"]
