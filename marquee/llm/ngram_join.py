@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import column_blocks, components, cut_lineage
-from marquee.llm.words import slices, split, windows
+from marquee.llm.words import column_tiles, slices, split, windows
 from marquee.sources.tables import read_table
 
 NGRAM = 5
@@ -34,6 +34,7 @@ GROUP_ENTRIES = 4_000_000
 #: Entries that a task gathers before it cuts them into column blocks.
 TILE_ENTRIES = 2_000_000
 
+TILE_COLUMNS = ["block", "docs", "sizes", "codes", "digests"]
 TILES = "block int, docs binary, sizes binary, codes binary, digests binary"
 ROWS = "doc_id long, n_shingles long, digest binary, codes array<long>"
 
@@ -58,23 +59,11 @@ def matrix_tiles(blocks: int):
 
     def cut(held: list[tuple]) -> pa.RecordBatch:
         docs, sizes, codes = (np.concatenate(x) for x in zip(*(h[:3] for h in held)))
-        block = ((codes >> np.uint64(40)) % np.uint64(blocks)).astype(np.uint16 if blocks < 65536 else np.uint32)
-        order = np.argsort(block, kind="stable")
-        block, codes, row = block[order], codes[order], np.repeat(np.arange(len(docs)), sizes)[order]
-        run = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (row[1:] != row[:-1])]))[: len(codes)]
-        length = np.diff(np.append(run, len(codes))).astype(np.int32)
-        ids, at = docs[row[run]], np.searchsorted(block[run], np.arange(blocks + 1))
-        edge = np.append(run, len(codes))[at]
-        filled = np.flatnonzero(np.diff(at))
-        out = {
-            "block": [*filled, int(docs[0]) % blocks],
-            "docs": [*(ids[at[b] : at[b + 1]].tobytes() for b in filled), docs.tobytes()],
-            "sizes": [*(length[at[b] : at[b + 1]].tobytes() for b in filled), sizes.astype(np.int32).tobytes()],
-            "codes": [*(codes[edge[b] : edge[b + 1]].tobytes() for b in filled), None],
-            "digests": [*[None] * len(filled), b"".join(d for h in held for d in h[3])],
-        }
+        rows = column_tiles(docs, sizes, codes, blocks)
+        digests = b"".join(d for h in held for d in h[3])
+        rows = [(*row, None) for row in rows] + [(int(docs[0]) % blocks, docs.tobytes(), sizes.astype(np.int32).tobytes(), None, digests)]
         types = [pa.int32(), *[pa.binary()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], names=list(out))
+        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names=TILE_COLUMNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, entries = [], 0

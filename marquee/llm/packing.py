@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,66 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import column_blocks, cut_lineage
-from marquee.llm.words import IS_SPACE, LOWER, slices, split_bytes, text_bytes
+from marquee.llm.words import IS_SPACE, LOWER, Words, slices, split_bytes, text_bytes
 from marquee.sources.tables import read_table
 
 CAPACITY = 2048
 END_OF_TEXT = 0
 #: Distinct words whose token ids a worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 2_000_000
+#: Words that are encoded in one call, with a separator between them that is a token of its own.
+WORDS_AT_ONCE, SEPARATOR = 20_000, "\0"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: ASCII letters are kind 1 and ASCII punctuation, but for the apostrophe, kind 2: the tokenizer always ends a
 #: token where the two meet, so that ``word`` and ``word,`` are looked up as the same word.
 KINDS = np.array([chr(b).isalpha() + 2 * (33 <= b < 127 and b != 39 and not chr(b).isalnum()) if b < 128 else 0 for b in range(256)])
 
-_words: dict[str, tuple] = {}
+class WordTokens:
+    """Token ids of the words that a worker process has met, in flat arrays ordered by word hash."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.clear()
+
+    def clear(self) -> None:
+        self.codes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.start = self.size = np.zeros(0, np.int64)
+
+    def encode(self, spans: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all spans in turn and their number for each span."""
+        if len(self.separator) == 1 and not any(SEPARATOR in s for s in spans):
+            ids = np.array(self.tokenizer.encode(f" {SEPARATOR} ".join(spans), add_special_tokens=False).ids, np.uint32)
+            gaps = np.flatnonzero(ids == self.separator[0])
+            if len(gaps) == len(spans) - 1:
+                return np.delete(ids, gaps), np.diff(np.concatenate([[-1], gaps, [len(ids)]])) - 1
+        each = [x.ids for x in self.tokenizer.encode_batch(spans, add_special_tokens=False)]
+        return np.array([i for x in each for i in x], np.uint32), np.array([len(x) for x in each], np.int64)
+
+    def look_up(self, codes: np.ndarray, span) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word start in ``ids``, and how many they are; ``span(i)`` is the i-th word."""
+        if len(self.codes) > REMEMBERED_WORDS:
+            self.clear()
+        new = np.flatnonzero(~np.isin(codes, self.codes, assume_unique=True))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            part = new[at : at + WORDS_AT_ONCE]
+            ids, size = self.encode([span(i) for i in part.tolist()])
+            place = np.searchsorted(self.codes, codes[part])
+            self.codes = np.insert(self.codes, place, codes[part])
+            self.start = np.insert(self.start, place, len(self.ids) + np.cumsum(size) - size)
+            self.size = np.insert(self.size, place, size)
+            self.ids = np.concatenate([self.ids, ids])
+        found = np.searchsorted(self.codes, codes)
+        return self.start[found], self.size[found]
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The worker's memory of one tokenizer."""
+    return WordTokens(path)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -39,39 +87,29 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in turn, and each text's bounds among them.
+def words_of(texts: pa.Array, path: str, kinds: np.ndarray | None = KINDS) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of all texts; where each one's ids start in ``word_tokens(path).ids``, and their number.
 
     Made for tokenizers that ignore letter case and never join tokens across white space: every distinct word
     is encoded once per worker process.
     """
-    if path not in _words:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        specials = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
-        _words[path] = tokenizer, {}, specials
-    tokenizer, known, specials = _words[path]
+    known = word_tokens(path)
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     raw = data.tobytes()
-    kinds = None if any(s in raw for s in specials) else KINDS
-    words = split_bytes(data, offsets, IS_SPACE, kinds)
+    words = split_bytes(data, offsets, IS_SPACE, None if any(s in raw for s in known.specials) else kinds)
     codes, first, word = np.unique(words.codes, return_index=True, return_inverse=True)
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    codes = codes.tolist()
-    new = [i for i, code in enumerate(codes) if code not in known]
-    spans = [raw[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())]
-    for i, found in zip(new, tokenizer.encode_batch_fast(spans, add_special_tokens=False)):
-        known[codes[i]] = np.array(found.ids, "<u4").tobytes()
-    ids = [known[code] for code in codes]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    table, start = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
-    counts = sizes[word]
+    starts, ends = words.starts[first], words.ends[first]
+    start, size = known.look_up(codes, lambda i: raw[starts[i] : ends[i]].decode())
+    return words, start[word], size[word]
+
+
+def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in turn, and each text's bounds among them."""
+    words, start, counts = words_of(texts, path)
     before = np.concatenate([[0], np.cumsum(counts)])
-    place = np.arange(before[-1]) + np.repeat(start[word] - before[:-1], counts)
-    return table[place], before[words.bounds]
+    place = np.arange(before[-1]) + np.repeat(start - before[:-1], counts)
+    return word_tokens(path).ids[place], before[words.bounds]
 
 
 def cut_pieces(path: str, capacity: int):

@@ -141,3 +141,27 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) ->
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+
+
+def column_tiles(docs: np.ndarray, sizes: np.ndarray, codes: np.ndarray, blocks: int) -> list[tuple[int, bytes, bytes, bytes]]:
+    """Deal the codes of some documents into blocks by their hash.
+
+    Returns ``(block, documents, number of codes of each, codes)`` with the arrays as bytes; a document's codes keep
+    their order inside a block.
+    """
+    block = code_blocks(codes, blocks)
+    order = np.argsort(block, kind="stable")
+    block, codes, row = block[order], codes[order], np.repeat(np.arange(len(docs)), sizes)[order]
+    run = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (row[1:] != row[:-1])]))[: len(codes)]
+    length = np.diff(np.append(run, len(codes))).astype(np.int32)
+    ids, at = docs[row[run]], np.searchsorted(block[run], np.arange(blocks + 1))
+    edge = np.append(run, len(codes))[at]
+    return [
+        (b, ids[at[b] : at[b + 1]].tobytes(), length[at[b] : at[b + 1]].tobytes(), codes[edge[b] : edge[b + 1]].tobytes())
+        for b in np.flatnonzero(np.diff(at)).tolist()
+    ]
+
+
+def code_blocks(codes: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each code."""
+    return ((codes >> np.uint64(40)) % np.uint64(blocks)).astype(np.uint16 if blocks < 65536 else np.uint32)
