@@ -52,27 +52,31 @@ def small_letters() -> np.ndarray:
 def presence(texts: pa.Array) -> Iterator[np.ndarray]:
     """Which n-grams each text has, as boolean matrices of some rows each."""
     data, offsets = text_bytes(texts)
-    letters = small_letters()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
+    letters = small_letters().take(np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32))
     begins = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[offsets]
     for at in range(0, len(texts), ROWS_AT_ONCE):
         bounds = begins[at : at + ROWS_AT_ONCE + 1]
         text = letters[bounds[0] : bounds[-1]]
-        row = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
         # One gap stands for any run of characters that are no letters.
         kept = text > 0
-        kept[1:] |= text[:-1] > 0
-        text, row = text[kept], row[kept]
-        found = np.zeros((len(bounds) - 1, COLUMNS), bool)
+        has_letter = np.diff(np.concatenate([[0], np.cumsum(kept)])[bounds - bounds[0]]) > 0
+        kept[1:] |= kept[:-1].copy()
+        starts = bounds[:-1][bounds[:-1] < bounds[-1]] - bounds[0]
+        kept[starts] = text[starts] > 0
+        ends = np.concatenate([[0], np.cumsum(kept)])[bounds - bounds[0]]
+        text = text[kept]
+        first_cell = np.repeat(np.arange(len(has_letter)) * COLUMNS, np.diff(ends))
+        found = np.zeros(len(has_letter) * COLUMNS + 1, bool)
         code = np.zeros(len(text), np.uint32)
-        for n in range(1, LONGEST_GRAM + 1):
-            if len(text) < n:
-                break
+        for n in range(1, min(LONGEST_GRAM, len(text)) + 1):
             code = (code[: len(text) - n + 1] + text[n - 1 :] + np.uint32(1)) * np.uint32(0x9E3779B1)
             code ^= code >> np.uint32(15)
-            inside = row[n - 1 :] == row[: len(row) - n + 1]
-            found[row[: len(inside)][inside], code[inside] % np.uint32(COLUMNS)] = True
-        # A text without letters has no features, though it may have a gap.
-        found[np.bincount(row, weights=text > 0, minlength=len(found)) == 0] = False
+            cell = first_cell[: len(code)] + (code & np.uint32(COLUMNS - 1))
+            for k in range(1, n):  # an n-gram that would reach into the next text goes to a spare cell
+                cell[ends[1:-1][ends[1:-1] >= k] - k] = len(found) - 1
+            found[cell] = True
+        found = found[:-1].reshape(-1, COLUMNS)
+        found[~has_letter] = False
         yield found
 
 
