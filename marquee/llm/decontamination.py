@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import in_small_batches
 from marquee.llm.words import slices, split, windows
 from marquee.sources.tables import read_table
 
@@ -101,7 +102,7 @@ def contained_items(items: DataFrame, text: Column) -> Column:
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, containment)``: one row for each document and test item that it contains."""
     found = contained_items(items, F.col("text"))
-    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+    return in_small_batches(docs).select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
 
 
 def contaminated_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +112,4 @@ def contaminated_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no test item."""
-    return docs.where(F.size(contained_items(items, F.col("text"))) == 0)
+    return in_small_batches(docs).where(F.size(contained_items(items, F.col("text"))) == 0)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import in_small_batches
 from marquee.llm.words import slices, text_bytes
 from marquee.sources.tables import read_table
 
@@ -98,7 +99,7 @@ def fit(labelled: DataFrame) -> Model | None:
     At most about ``SAMPLE_TEXTS`` texts are used, drawn by a hash of the text, evenly over the languages.
     What comes to the driver are their n-gram sets, of fixed size.
     """
-    rows = labelled.where("lang is not null and text is not null").select("lang", "text")
+    rows = in_small_batches(labelled).where("lang is not null and text is not null").select("lang", "text")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return None
@@ -132,7 +133,10 @@ def fit(labelled: DataFrame) -> Model | None:
 
 
 def predictor(model: Model | None):
-    """A column function from text to ``(lang_pred, score)``."""
+    """A column function from text to ``(lang_pred, score)``.
+
+    It is declared nondeterministic so that a filter on its result does not make Spark evaluate it twice.
+    """
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -156,7 +160,7 @@ def predictor(model: Model | None):
             [pa.array(names, pa.string()), pa.array(np.concatenate([*scores, []]), pa.float64())], names=["lang_pred", "score"]
         )
 
-    return predict
+    return predict.asNondeterministic()
 
 
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -165,7 +169,7 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     A null text or one without a letter is ``und`` with score 0, and so is every text if there was nothing to
     learn from.  A column of that name is replaced.
     """
-    return docs.withColumn("language", predictor(model)(F.col("text").cast("string")))
+    return in_small_batches(docs).withColumn("language", predictor(model)(F.col("text").cast("string")))
 
 
 def language_id_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import cut_lineage
+from marquee.llm.shared import cut_lineage, in_small_batches
 from marquee.llm.words import WORD_STEP, mix, powers, slices, span_codes, text_bytes
 from marquee.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     others = [f"`{c}`" for c in docs.columns if c not in ("doc_id", "text", "removed_lines")]
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct(F.lit(0), *others).alias("others"))
-    read = keyed.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "text_hash")
+    read = in_small_batches(keyed).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "text_hash")
     chunks = cut_lineage(read.mapInArrow(line_chunks, CHUNKS).distinct())
     repeated = chunks.groupBy("code").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "text_hash")).alias("first")

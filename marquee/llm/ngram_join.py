@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import column_blocks, components, cut_lineage
+from marquee.llm.shared import column_blocks, components, cut_lineage, in_small_batches
 from marquee.llm.words import column_tiles, slices, split, windows
 from marquee.sources.tables import read_table
 
@@ -32,7 +32,7 @@ NGRAM = 5
 #: Entries of one group that a single task multiplies at once; larger groups are cut into pairs of parts.
 GROUP_ENTRIES = 4_000_000
 #: Entries that a task gathers before it cuts them into column blocks.
-TILE_ENTRIES = 2_000_000
+TILE_ENTRIES = 1_000_000
 
 TILE_COLUMNS = ["block", "docs", "sizes", "codes", "digests"]
 TILES = "block int, docs binary, sizes binary, codes binary, digests binary"
@@ -185,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     spark = docs.sparkSession
     blocks = column_blocks(spark)
-    tiles = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    tiles = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = cut_lineage(tiles.mapInArrow(matrix_tiles(blocks), TILES).groupBy("block").applyInArrow(shared_entries, ROWS))
 
     known = rows.where("digest is not null").drop("codes")

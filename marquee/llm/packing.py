@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import column_blocks, cut_lineage
+from marquee.llm.shared import column_blocks, cut_lineage, in_small_batches
 from marquee.llm.words import IS_SPACE, LOWER, Words, slices, split_bytes, text_bytes
 from marquee.sources.tables import read_table
 
@@ -63,7 +63,10 @@ class WordTokens:
         """Where the ids of each word start in ``ids``, and how many they are; ``span(i)`` is the i-th word."""
         if len(self.codes) > REMEMBERED_WORDS:
             self.clear()
-        new = np.flatnonzero(~np.isin(codes, self.codes, assume_unique=True))
+        new = np.arange(len(codes))
+        if len(self.codes):
+            near = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            new = np.flatnonzero(self.codes[near] != codes)
         for at in range(0, len(new), WORDS_AT_ONCE):
             part = new[at : at + WORDS_AT_ONCE]
             ids, size = self.encode([span(i) for i in part.tolist()])
@@ -206,7 +209,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
     pieces and a rest.  Returns ``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``; the pieces of
     a sequence follow one another from offset 0 without gaps.  Null and repeated ids are packed like others.
     """
-    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    read = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     pieces = cut_lineage(read.mapInArrow(cut_pieces(tokenizer, capacity), PIECES))
     # Equal lengths are ranked in several tasks: by a bucket of the document first, then inside the bucket.
     bucket = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(column_blocks(docs.sparkSession))).cast("int")

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import column_blocks
+from marquee.llm.shared import column_blocks, in_small_batches
 from marquee.llm.words import code_blocks, column_tiles, slices, split, text_bytes, windows
 from marquee.sources.tables import read_table
 
 WINDOW = 13
 #: Windows that a task gathers before it deals them into blocks.
-TILE_WINDOWS = 2_000_000
+TILE_WINDOWS = 1_000_000
 TILES = "block int, docs binary, sizes binary, codes binary"
 MARKS = "doc_id long, block int, places binary, sources binary"
 PARSED = "doc_id long, n_words long, n_removed long, kept string, factors array<struct<start: long, words: long, source: long>>"
@@ -131,7 +131,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     words.  Ids are expected to be unique; rows that repeat both id and text are treated alike.
     """
     blocks = column_blocks(docs.sparkSession)
-    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    read = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     tiles = read.where("doc_id is not null").mapInArrow(window_tiles(blocks), TILES)
     marks = tiles.groupBy("block").applyInArrow(earlier_windows, MARKS)
     marks = marks.groupBy("doc_id").agg(F.collect_set(F.struct("block", "places", "sources")).alias("marks"))

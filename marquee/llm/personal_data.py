@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import in_small_batches
 from marquee.llm.words import slices
 from marquee.sources.tables import read_table
 
@@ -223,7 +224,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     kinds; those that the field adds overlap nothing.  A null or empty text has none.  Rows are searched one by
     one, whatever their id; columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return docs.select("doc_id", finder(fit(docs))(F.col("text").cast("string")).alias("spans"))
+    return in_small_batches(docs).select("doc_id", finder(fit(docs))(F.col("text").cast("string")).alias("spans"))
 
 
 def personal_data_query(spark: SparkSession, data_dir: str) -> DataFrame:

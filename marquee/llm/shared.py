@@ -19,9 +19,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Let Spark hand texts to Python at most 500 at a time, since some are very long.
+
+    Changes ``spark.sql.execution.arrow.maxRecordsPerBatch`` of the session where it is larger.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(name)) <= 500:
+        docs.sparkSession.conf.set(name, "500")
+    return docs
+
+
 def column_blocks(spark: SparkSession) -> int:
-    """Into how many blocks hashed features are dealt: as many as a shuffle has partitions."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Into how many blocks hashed features are dealt: twice as many as a shuffle has partitions."""
+    return max(1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.packing import word_tokens, words_of
+from marquee.llm.shared import in_small_batches
 from marquee.llm.words import slices, text_bytes
 
 SPACES = " \t\n\v\f\r"
@@ -114,5 +115,5 @@ def edited_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     text that the ones before have left.  Places past the end mean the end.  A null text is empty; null edits, or
     edits without a start, change nothing.  Rows are counted one by one, whatever their id; other columns are ignored.
     """
-    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("edits").cast(EDITS))
+    read = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("edits").cast(EDITS))
     return read.mapInArrow(count_edited(tokenizer), COUNTS)

@@ -132,7 +132,7 @@ def windows(codes: np.ndarray, bounds: np.ndarray, n: int, whole: bool) -> tuple
     return mix(total[inside]), np.concatenate([[0], np.cumsum(kept)])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each piece has about ``most`` bytes of text, or one longer text."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(text))
