@@ -74,7 +74,8 @@ def presence(texts: pa.Array) -> Iterator[np.ndarray]:
             code ^= code >> np.uint32(15)
             cell = first_cell[: len(code)] + (code & np.uint32(COLUMNS - 1))
             for k in range(1, n):  # an n-gram that would reach into the next text goes to a spare cell
-                cell[ends[1:-1][ends[1:-1] >= k] - k] = len(found) - 1
+                reaching = ends[1:-1] - k
+                cell[reaching[(reaching >= 0) & (reaching < len(cell))]] = len(found) - 1
             found[cell] = True
         found = found[:-1].reshape(-1, COLUMNS)
         found[~has_letter] = False

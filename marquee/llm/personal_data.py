@@ -7,6 +7,7 @@ without its plus sign.  A dynamic program over entities of bounded length picks
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -22,20 +23,21 @@ from marquee.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
+#: The second part keeps the search from starting inside a run of digits.
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SPANS = "array<struct<kind: string, start: long, stop: long, base: boolean>>"
 
-#: Texts with digits or an at sign to learn from, and neighbourhoods taken from each.
-SAMPLE_TEXTS, PLACES_PER_TEXT = 1500, 4
+#: Texts to draw places with digits or at signs from, places taken from each text, and places to learn from.
+SAMPLE_TEXTS, PLACES_PER_TEXT, SAMPLE_PLACES = 4000, 4, 400
 #: The longest entity in tokens, and the characters looked at on either side of a place to learn from.
 ENTITY_TOKENS, CONTEXT = 14, 60
 #: How much more likely an entity must be than none.
 MARGIN = 4.0
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 #: Text that could hold an entity: an at sign, or at least seven digits close together.
-PLACE = re.compile(r"@|[0-9](?:[^\w\n]{0,3}[0-9]){6}")
+PLACE = re.compile(r"[@0-9](?:(?<=@)|(?:[^\w\n]{0,3}[0-9]){6})")
 
 
 def luhn(digits: str) -> bool:
@@ -99,7 +101,13 @@ def candidates(text: str) -> tuple[list[int], list[int], list[tuple[int, int]],
     return starts, ends, ranges, features
 
 
-def learn(places: list[tuple[str, list[tuple[int, int, int]]]], rounds: int = 60) -> np.ndarray | None:
+def log_sum(values: list[float]) -> float:
+    """The logarithm of a sum of exponentials."""
+    most = max(values)
+    return most + math.log(sum(math.exp(v - most) for v in values)) if len(values) > 1 else most
+
+
+def learn(places: list[tuple[str, list[tuple[int, int, int]]]], rounds: int = 40) -> np.ndarray | None:
     """Weights of the span features for each kind, by maximum conditional likelihood."""
     known = []
     for text, spans in places:
@@ -111,26 +119,26 @@ def learn(places: list[tuple[str, list[tuple[int, int, int]]]], rounds: int = 60
         for kind, a, b in spans:
             if (a, b) in at:
                 gold[at[a, b], kind] = 1
-        known.append((len(starts), ranges, features, gold))
-    if not any(gold.any() for *_, gold in known):
+        ending: dict[int, list[tuple[int, int]]] = {}
+        starting: dict[int, list[tuple[int, int]]] = {}
+        for k, (i, j) in enumerate(ranges):
+            ending.setdefault(j, []).append((k, i))
+            starting.setdefault(i, []).append((k, j))
+        known.append((len(starts), ranges, features, gold, ending, starting))
+    if not any(gold.any() for _, _, _, gold, _, _ in known):
         return None
     weights = np.zeros((known[0][2].shape[1], len(KINDS)))
     squares = np.full_like(weights, 1e-6)
     for _ in range(rounds):
         slope = -0.01 * weights
-        for n, ranges, features, gold in known:
+        for n, ranges, features, gold, ending, starting in known:
             scores = features @ weights
-            either = np.logaddexp.reduce(scores, axis=1)
-            before, after = np.zeros(n + 1), np.zeros(n + 1)
-            ending: dict[int, list[int]] = {}
-            starting: dict[int, list[int]] = {}
-            for k, (i, j) in enumerate(ranges):
-                ending.setdefault(j, []).append(k)
-                starting.setdefault(i, []).append(k)
+            either = np.logaddexp.reduce(scores, axis=1).tolist()
+            before, after = [0.0] * (n + 1), [0.0] * (n + 1)
             for j in range(1, n + 1):
-                before[j] = np.logaddexp.reduce([before[j - 1], *(before[ranges[k][0]] + either[k] for k in ending.get(j, ()))])
+                before[j] = log_sum([before[j - 1], *(before[i] + either[k] for k, i in ending.get(j, ()))])
             for i in range(n - 1, -1, -1):
-                after[i] = np.logaddexp.reduce([after[i + 1], *(after[ranges[k][1]] + either[k] for k in starting.get(i, ()))])
+                after[i] = log_sum([after[i + 1], *(after[j] + either[k] for k, j in starting.get(i, ()))])
             outside = np.array([before[i] + after[j] for i, j in ranges]) - before[n]
             slope += features.T @ (gold - np.exp(scores + outside[:, None]))
         squares += slope**2
@@ -190,11 +198,11 @@ def gather_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def fit(docs: DataFrame) -> np.ndarray | None:
     """Learn from about ``SAMPLE_TEXTS`` texts, drawn by hash; None if the patterns find nothing in them."""
-    likely = docs.where(F.col("text").rlike("@|[0-9]{7}")).select("text")
-    n = max(1, likely.count())
-    drawn = likely.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= 1_000_003 * min(1.0, SAMPLE_TEXTS / n))
-    places = sorted(r.place for r in drawn.mapInArrow(gather_places, "place string").distinct().collect())
-    return learn([(p, base_spans(p)) for p in places])
+    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+    drawn = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= 1_000_003 * share)
+    drawn = drawn.where(F.col("text").rlike("@|[0-9]"))
+    places = drawn.mapInArrow(gather_places, "place string").distinct().orderBy(F.xxhash64("place")).limit(SAMPLE_PLACES)
+    return learn([(p, base_spans(p)) for p in sorted(r.place for r in places.collect())])
 
 
 def finder(weights: np.ndarray | None):
