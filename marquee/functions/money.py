@@ -9,7 +9,7 @@ MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 
 # What is left of a price after one leading '$' and all commas are removed must read like this.
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def price_amount(text: Column | str) -> Column:

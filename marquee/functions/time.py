@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or space, HH:MM, optional :SS with 1-6 fraction digits,
 # optional 'Z' or ±HH:MM offset.
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 HOUR = "1 hour"
 MICROS_PER_SECOND = 1_000_000

@@ -82,7 +82,7 @@ def decode_values(values: pa.Array, layout: Sequence[tuple[str, str]]) -> tuple[
         number, count, ok = _read_varints(data, pos, end, ok)
         pos = pos + count
         if kind == "string":
-            ok &= (number >= 0) & (pos + np.maximum(number, 0) <= end)
+            ok &= (number >= 0) & (number <= end - pos)
             lengths = np.where(ok, number, 0)
             decoded.append((kind, pos.copy(), lengths))
             pos = pos + lengths

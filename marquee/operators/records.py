@@ -30,7 +30,7 @@ def number_records(
     """Add ``is_header`` and ``item_id`` (the record number, a long) to every line.
 
     The per-block table has one row per ``block_lines`` lines, so the prefix
-    sum over it and its broadcast back to the lines stay small: a billion
+    sum over it and its join back to the lines stay small: a billion
     lines give about 15,000 rows.
     """
     flagged = lines.withColumn("is_header", F.coalesce(F.col(value).startswith(header_prefix), F.lit(False))).withColumn(
@@ -43,7 +43,7 @@ def number_records(
         Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        flagged.join(F.broadcast(offsets), "_block")
+        flagged.join(offsets, "_block")
         .withColumn("item_id", F.col("_before") + running)
         .drop("_block", "_before")
     )

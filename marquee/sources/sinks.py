@@ -28,7 +28,8 @@ class BatchWriter:
     ``transform`` may reshape the batch first; ``side_outputs`` maps further
     table paths to functions of the batch (for example undecodable messages
     to a quarantine table).  With ``path=None`` only the side outputs are
-    written.
+    written.  Streams that share a table need different ``stream`` names: each
+    then replaces only its own batches, below a ``stream=<name>`` partition.
     """
 
     def __init__(
@@ -36,18 +37,21 @@ class BatchWriter:
         path: str | None,
         transform: Callable[[DataFrame], DataFrame] | None = None,
         side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+        stream: str | None = None,
     ) -> None:
+        self.stream = stream
         self.path = path
         self.transform = transform
         self.side_outputs = side_outputs or {}
 
-    @staticmethod
-    def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
+        keys = ["batch_id"] if self.stream is None else ["stream", "batch_id"]
         (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            df.withColumns({"stream": F.lit(self.stream)} if self.stream is not None else {})
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*keys)
             .parquet(path)
         )
 

@@ -12,6 +12,8 @@ watermark passes its end, and rows later than the watermark are dropped (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -141,8 +143,12 @@ def item_sales_stream(
 def start_append(
     df: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, query_name: str | None = None
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table through the replay-safe batch writer."""
-    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(BatchWriter(table_path))
+    """Append a stream to a Parquet table through the replay-safe batch writer.
+
+    Several streams may append to one table: each is told apart by its checkpoint.
+    """
+    sink = BatchWriter(table_path, stream=hashlib.sha256(checkpoint.encode()).hexdigest()[:16])
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if trigger:
         writer = writer.trigger(**trigger)
     if query_name:
