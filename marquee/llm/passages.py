@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import column_blocks, in_small_batches
-from marquee.llm.words import code_blocks, column_tiles, slices, split, text_bytes, windows
+from marquee.llm.words import code_blocks, column_tiles, mix, slices, split, text_bytes, windows
 from marquee.sources.tables import read_table
 
 WINDOW = 13
 #: Windows that a task gathers before it deals them into blocks.
 TILE_WINDOWS = 1_000_000
 TILES = "block int, docs binary, sizes binary, codes binary"
-MARKS = "doc_id long, block int, places binary, sources binary"
+HITS = "bucket int, block int, docs binary, places binary, sources binary"
+MARKS = "doc_id long, blocks binary, places binary, sources binary"
 PARSED = "doc_id long, n_words long, n_removed long, kept string, factors array<struct<start: long, words: long, source: long>>"
 
 
@@ -54,28 +55,51 @@ def window_tiles(blocks: int):
     return run
 
 
-def earlier_windows(tiles: pa.Table) -> pa.Table:
-    """For ``applyInArrow`` over one block: which windows of each document start in a document with a smaller id.
+def earlier_windows(buckets: int):
+    """For ``applyInArrow`` over one block: the windows that also start in a document with a smaller id.
 
-    ``places`` counts the document's windows in this block, in text order.
+    They leave packed by bucket of documents, so that their rows do not grow in number with the documents.
+    ``places`` counts a document's windows in this block, in text order.
     """
-    docs, sizes, codes = (
-        np.frombuffer(b"".join(tiles[c].to_pylist()), kind) for c, kind in (("docs", np.int64), ("sizes", np.int32), ("codes", np.uint64))
+
+    def run(tiles: pa.Table) -> pa.Table:
+        docs, sizes, codes = (
+            np.frombuffer(b"".join(tiles[c].to_pylist()), kind) for c, kind in (("docs", np.int64), ("sizes", np.int32), ("codes", np.uint64))
+        )
+        owner = np.repeat(docs, sizes)
+        order = np.argsort(codes)
+        ordered = codes[order]
+        begin = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))[: len(codes)]
+        first = np.empty(len(codes), np.int64)
+        if len(codes):
+            first[order] = np.repeat(np.minimum.reduceat(owner[order], begin), np.diff(np.append(begin, len(codes))))
+        place = (np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
+        hit = np.flatnonzero(first < owner)
+        bucket = mix(owner[hit].view(np.uint64)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        hit, edge = hit[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        some = np.flatnonzero(np.diff(edge))
+        pieces = lambda values: pa.array([values[edge[i] : edge[i + 1]].tobytes() for i in some], pa.binary())
+        block = np.full(len(some), tiles["block"][0].as_py(), np.int32)
+        return pa.table(
+            {"bucket": some.astype(np.int32), "block": block, "docs": pieces(owner[hit]), "places": pieces(place[hit]), "sources": pieces(first[hit])}
+        )
+
+    return run
+
+
+def by_document(hits: pa.Table) -> pa.Table:
+    """For ``applyInArrow`` over one bucket: one row per document with its windows from all blocks."""
+    docs, places, sources = (
+        np.frombuffer(b"".join(hits[c].to_pylist()), kind) for c, kind in (("docs", np.int64), ("places", np.int32), ("sources", np.int64))
     )
-    owner = np.repeat(docs, sizes)
-    order = np.argsort(codes)
-    ordered = codes[order]
-    begin = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    first = np.empty(len(codes), np.int64)
-    first[order] = np.repeat(np.minimum.reduceat(owner[order], begin), np.diff(np.append(begin, len(codes))))
-    place = (np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
-    hit = np.flatnonzero(first < owner)
-    row = np.repeat(np.arange(len(docs)), sizes)[hit]
-    rows, start = np.unique(row, return_index=True)
-    edge = np.append(start, len(hit))
+    held = np.array([len(d) // 8 for d in hits["docs"].to_pylist()])
+    blocks = np.repeat(np.asarray(hits["block"], np.int32), held)
+    order = np.argsort(docs, kind="stable")
+    ids, start = np.unique(docs[order], return_index=True)
+    edge = np.append(start, len(docs))
     pieces = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:])], pa.binary())
-    block = np.full(len(rows), tiles["block"][0].as_py(), np.int32)
-    return pa.table({"doc_id": docs[rows], "block": block, "places": pieces(place[hit]), "sources": pieces(first[hit])})
+    return pa.table({"doc_id": ids, "blocks": pieces(blocks[order]), "places": pieces(places[order]), "sources": pieces(sources[order])})
 
 
 def parse(blocks: int):
@@ -87,18 +111,21 @@ def parse(blocks: int):
             words = split(batch.column("text"))
             codes, bounds = windows(words.codes, words.bounds, WINDOW, whole=False)
             counts, removed, kept, factors = np.diff(words.bounds), [], [], []
-            for i, marks in enumerate(batch.column("marks").to_pylist()):
+            marks = zip(*(batch.column(c).to_pylist() for c in ("blocks", "places", "sources")))
+            for i, (at_block, place, found) in enumerate(marks):
                 first, last = words.bounds[i : i + 2]
                 source = np.full(last - first, -1, np.int64)
                 marked = np.zeros(last - first + 1, np.int64)
-                if marks:
+                if at_block:
                     block = code_blocks(codes[bounds[i] : bounds[i + 1]], blocks)
                     order = np.argsort(block, kind="stable")
-                    begin = np.searchsorted(block[order], [m["block"] for m in marks])
-                    for m, b in zip(marks, begin):
-                        at = order[b + np.frombuffer(m["places"], np.int32)]
-                        source[at] = np.frombuffer(m["sources"], np.int64)
-                        marked[at] = 1
+                    at_block = np.frombuffer(at_block, np.int32)
+                    at = np.searchsorted(block[order], at_block) + np.frombuffer(place, np.int32)
+                    # Places of another text under the same id may lie outside this one.
+                    own = at < np.searchsorted(block[order], at_block, side="right")
+                    at = order[at[own]]
+                    source[at] = np.frombuffer(found, np.int64)[own]
+                    marked[at] = 1
                 hits = np.flatnonzero(marked)
                 cover = np.zeros(last - first + 1, np.int64)
                 np.add.at(cover, hits, 1)
@@ -133,9 +160,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     blocks = column_blocks(docs.sparkSession)
     read = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     tiles = read.where("doc_id is not null").mapInArrow(window_tiles(blocks), TILES)
-    marks = tiles.groupBy("block").applyInArrow(earlier_windows, MARKS)
-    marks = marks.groupBy("doc_id").agg(F.collect_set(F.struct("block", "places", "sources")).alias("marks"))
-    return read.join(marks, "doc_id", "left").select("doc_id", "text", "marks").mapInArrow(parse(blocks), PARSED)
+    hits = tiles.groupBy("block").applyInArrow(earlier_windows(blocks // 2), HITS)
+    marks = hits.groupBy("bucket").applyInArrow(by_document, MARKS)
+    return read.join(marks, "doc_id", "left").select("doc_id", "text", "blocks", "places", "sources").mapInArrow(parse(blocks), PARSED)
 
 
 def passages_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -229,3 +229,10 @@ def test_empty_tables_and_missing_ids(spark, empty, docs):
     for job in jobs:
         assert job(empty).count() == 0
         job(odd).collect()
+
+
+def test_passages_of_texts_that_share_an_id(spark, docs):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, long), (2, long + " end"), (2, "short text"), (2, None)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in passages.without_repeated_passages(rows).collect())
+    assert got == [(1, 60, 0), (2, 0, 0), (2, 2, 0), (2, 61, 60)]
