@@ -2,9 +2,9 @@
 
 from marquee.sources.tables import read_table, read_event_table, table_path, EVENT_TABLE_NAMES
 from marquee.sources.text import read_lines
-from marquee.sources.sinks import write_snapshot, append_batches, merge_into, BatchWriter
+from marquee.sources.sinks import write_snapshot, merge_into, BatchWriter
 
 __all__ = [
     "read_table", "read_event_table", "table_path", "EVENT_TABLE_NAMES",
-    "read_lines", "write_snapshot", "append_batches", "merge_into", "BatchWriter",
+    "read_lines", "write_snapshot", "merge_into", "BatchWriter",
 ]

@@ -30,6 +30,10 @@ class BatchWriter:
     to a quarantine table).  With ``path=None`` only the side outputs are
     written.  Streams that share a table need different ``stream`` names: each
     then replaces only its own batches, below a ``stream=<name>`` partition.
+
+    With ``once=(keys, ledger)`` a row is written only by the first batch that
+    holds its keys.  The folder ``ledger`` keeps the keys of every batch; the
+    last key is an ordered one, such as an offset, which narrows what is read.
     """
 
     def __init__(
@@ -38,8 +42,10 @@ class BatchWriter:
         transform: Callable[[DataFrame], DataFrame] | None = None,
         side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
         stream: str | None = None,
+        once: tuple[Sequence[str], str] | None = None,
     ) -> None:
         self.stream = stream
+        self.once = once
         self.path = path
         self.transform = transform
         self.side_outputs = side_outputs or {}
@@ -55,21 +61,30 @@ class BatchWriter:
             .parquet(path)
         )
 
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows whose keys no earlier batch holds.  A replayed batch does not count as earlier than itself."""
+        keys, ledger = self.once
+        ids = batch.select(*keys).distinct()
+        self._write(ids, ledger, batch_id)
+        low, high = batch.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+        kept = batch.sparkSession.read.schema(ids.schema.add("batch_id", "long")).parquet(ledger)
+        earlier = kept.where((F.col("batch_id") < batch_id) & F.col(keys[-1]).between(low, high))
+        return batch.join(earlier.select(*keys), list(keys), "left_anti").select(*batch.columns)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        held = [batch.persist()]
         try:
+            if self.once:
+                held.append(self._unseen(batch, batch_id).persist())
+            rows = held[-1]
             if self.path is not None:
-                out = self.transform(batch) if self.transform else batch
+                out = self.transform(rows) if self.transform else rows
                 self._write(out, self.path, batch_id)
             for side_path, side in self.side_outputs.items():
-                self._write(side(batch), side_path, batch_id)
+                self._write(side(rows), side_path, batch_id)
         finally:
-            batch.unpersist()
-
-
-def append_batches(path: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:
-    """A replay-safe ``foreachBatch`` sink writing to ``path``."""
-    return BatchWriter(path, transform)
+            for df in held:
+                df.unpersist()
 
 
 def merge_into(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from marquee.functions.money import price_amount
 from marquee.functions.time import event_time, window_bounds
 from marquee.operators.catalog_topic import item_prices
 from marquee.plans.catalog import catalog_messages_of
-from marquee.plans.landing import bad_messages, land_events
+from marquee.plans.landing import MESSAGE_ID, bad_messages, land_events
 from marquee.session import checkpoint_root
 from marquee.sources.sinks import BatchWriter
 
@@ -163,13 +163,16 @@ def start_landing(
 
     Both writes of a micro-batch are keyed by its batch id, so a batch Spark
     replays after a crash (written but not committed) replaces its own output.
+    A message captured again in a later batch is not landed again.
     """
     writer = BatchWriter(
         table_path,
-        transform=lambda batch: land_events(batch.where(F.col("topic") == topic), topic),
-        side_outputs={quarantine_path: lambda batch: bad_messages(batch.where(F.col("topic") == topic))},
+        transform=lambda batch: land_events(batch, topic),
+        side_outputs={quarantine_path: bad_messages},
+        once=(MESSAGE_ID, f"{checkpoint}/landed_offsets"),
     )
-    query = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer)
+    own = messages.where(F.col("topic") == topic)
+    query = own.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer)
     if trigger:
         query = query.trigger(**trigger)
     return query.start()
@@ -204,7 +207,8 @@ def start_landing_all(
 
     Every micro-batch is decoded once for all topics; each topic's rows and
     the undecodable messages are written keyed by the batch id, so a replayed
-    batch replaces its own output in every table.
+    batch replaces its own output in every table.  A message captured again in
+    a later batch is not landed again.
     """
     from marquee.schemas import EVENT_LAYOUTS, LANDING_TABLES
 
@@ -216,7 +220,7 @@ def start_landing_all(
 
     outputs = {f"{table_root}/{LANDING_TABLES[t]}": topic_rows(t) for t in EVENT_LAYOUTS}
     outputs[quarantine_path] = bad_messages
-    writer = BatchWriter(None, side_outputs=outputs)
+    writer = BatchWriter(None, side_outputs=outputs, once=(MESSAGE_ID, f"{checkpoint}/landed_offsets"))
     query = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer)
     if trigger:
         query = query.trigger(**trigger)
