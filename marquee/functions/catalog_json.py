@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.schemas import CATALOG_TOPIC_FIELDS
 
 
+def json_text(message: Column, name: str, value: Column) -> Column:
+    """A field's text, numbers as written: a VARIANT keeps neither trailing zeros nor exponents."""
+    written = F.regexp_extract_all(message, F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = value.try_cast("double")
+    same = F.get(F.filter(written, lambda text: text.try_cast("double") == number), 0)
+    return F.coalesce(F.when(number.isNotNull(), same), value)
+
+
 def parse_catalog_message(
     df: DataFrame,
     value: str = "value",
@@ -33,11 +41,12 @@ def parse_catalog_message(
             F.coalesce(F.schema_of_variant(F.col("_variant")).startswith("OBJECT"), F.lit(False)).alias("is_object"),
             id_type.alias("item_id_type"),
         ]
+    text = F.col(value).cast("string")
     return parsed.select(
         *[c for c in df.columns if c != "item_id" and c not in fields],
         *extra,
         F.when(id_type == "STRING", F.try_variant_get(F.col("_variant"), "$.item_id", "string")).alias("item_id"),
-        *[F.try_variant_get(F.col("_variant"), f"$.{name}", "string").alias(name) for name in fields],
+        *[json_text(text, name, F.try_variant_get(F.col("_variant"), f"$.{name}", "string")).alias(name) for name in fields],
     )
 
 

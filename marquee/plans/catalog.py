@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.functions.money import display_price, price_amount
 from marquee.operators.records import number_records, split_key_value
 from marquee.plans.duckdb_sql import amount_sql
-from marquee.schemas import CATALOG_ATTRIBUTES, CATALOG_HEADER_PREFIX, CATALOG_TOPIC, PRICE_ATTRIBUTES
+from marquee.schemas import CATALOG_ATTRIBUTES, CATALOG_HEADER_PREFIX, PRICE_ATTRIBUTES
 from marquee.session import use_utc
 from marquee.sources.sinks import write_snapshot
 from marquee.sources.tables import read_table
@@ -135,12 +135,13 @@ def build_catalog_from_text(spark: SparkSession, path: str) -> DataFrame:
     return build_catalog(read_lines(spark, path))
 
 
-def refresh_catalog(spark: SparkSession, source: str, snapshot: str, topic: str, checkpoint: str) -> None:
-    """Daily refresh: build the catalog from the text export, replace the snapshot, publish it once."""
-    from marquee.streaming.jobs import publish_catalog_once
+def refresh_catalog(spark: SparkSession, source: str, snapshot: str, topic: str, table: str, checkpoint: str) -> None:
+    """Daily refresh: build the catalog from the text export, publish it once, load the topic into ``table``."""
+    from marquee.streaming.jobs import load_catalog_once, publish_catalog_once
 
     write_snapshot(build_catalog_from_text(spark, source), snapshot)
-    publish_catalog_once(spark, snapshot, topic, checkpoint).awaitTermination()
+    publish_catalog_once(spark, snapshot, topic, f"{checkpoint}/publish").awaitTermination()
+    load_catalog_once(spark, topic, table, f"{checkpoint}/load").awaitTermination()
 
 
 def catalog_prices(catalog: DataFrame) -> DataFrame:
@@ -171,8 +172,6 @@ def publish_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_messages_of(build_catalog(_dump(spark, data_dir)))
 
 
-PUBLISH_TOPIC = CATALOG_TOPIC
-
 # ---------------------------------------------------------------- DuckDB restatements
 
 _NUMBERED_SQL = """

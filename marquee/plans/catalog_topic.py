@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.catalog_json import parse_catalog_message
 from marquee.operators.catalog_topic import latest_catalog, valid_catalog_messages
 from marquee.plans.duckdb_sql import VALID_CATALOG_MESSAGES_SQL
-from marquee.schemas import CATALOG_TOPIC_FIELDS
+from marquee.schemas import CATALOG_ATTRIBUTES, CATALOG_TOPIC_FIELDS
 from marquee.session import use_utc
 from marquee.sources.sinks import merge_into
 from marquee.sources.tables import read_table
@@ -47,6 +47,12 @@ def catalog_topic_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_topic_rows(_messages(spark, data_dir))
 
 
+def whole_catalog_rows(messages: DataFrame) -> DataFrame:
+    """``item_id`` and all 74 attributes of every valid catalog message, from a batch or a stream."""
+    parsed = parse_catalog_message(messages.select("value").where(F.expr("is_valid_utf8(value)")), fields=CATALOG_ATTRIBUTES)
+    return parsed.where(F.col("item_id").isNotNull()).select("item_id", *CATALOG_ATTRIBUTES)
+
+
 def upsert_catalog(current: DataFrame, publish: DataFrame) -> DataFrame:
     """Merge one publish (a batch of topic messages) into the current catalog table on ``item_id``.
 

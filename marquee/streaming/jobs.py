@@ -23,6 +23,7 @@ from marquee.functions.money import price_amount
 from marquee.functions.time import event_time, window_bounds
 from marquee.operators.catalog_topic import item_prices
 from marquee.plans.catalog import catalog_messages_of
+from marquee.plans.catalog_topic import whole_catalog_rows
 from marquee.plans.landing import MESSAGE_ID, bad_messages, land_events
 from marquee.session import checkpoint_root
 from marquee.sources.sinks import BatchWriter
@@ -241,3 +242,9 @@ def publish_catalog_once(
     return write_topic(
         messages, "movies_catalog_enriched", checkpoint, kafka_options, path=topic_path, trigger={"availableNow": True}
     )
+
+
+def load_catalog_once(spark: SparkSession, topic_path: str, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Append the catalog topic's new messages to the catalog table with all attributes, then stop."""
+    rows = whole_catalog_rows(stream_parquet(spark, topic_path))
+    return start_append(rows, table_path, checkpoint, trigger={"availableNow": True})

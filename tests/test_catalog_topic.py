@@ -114,3 +114,11 @@ def test_snapshot_diff_against_python(spark, sf001):
                 want.add((p, item, "repriced"))
     got = {(r.publish, r.item_id, r.change) for r in catalog_topic.catalog_snapshot_diff_query(spark, sf001).collect()}
     assert publish >= 2 and got == want
+
+
+def test_numbers_keep_their_text(spark):
+    bodies = ['{"item_id":"1","ListPrice":20.00,"Title":"5.90"}', '{"ListPrice": 1e3,"item_id":"2"}', '{"item_id":"3","ListPrice":5.90}',
+              '{"item_id":"4","Title":"\\"ListPrice\\": 7","ListPrice":7.0}']
+    rows = catalog_topic.catalog_current(_messages(spark, [(i, None, b) for i, b in enumerate(bodies)])).collect()
+    assert {r.item_id: r.ListPrice for r in rows} == {"1": "20.00", "2": "1e3", "3": "5.90", "4": "7.0"}
+    assert {r.Title for r in rows} == {"5.90", None, '"ListPrice": 7'}

@@ -41,7 +41,9 @@ def test_refresh_catalog_from_text(spark, sf0001, scratch_dir):
     os.makedirs(base)
     with open(os.path.join(base, "export.txt"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(dump.value) + "\n")
-    catalog.refresh_catalog(spark, f"{base}/export.txt", f"{base}/snapshot", f"{base}/topic", f"{base}/ckpt")
+    catalog.refresh_catalog(spark, f"{base}/export.txt", f"{base}/snapshot", f"{base}/topic", f"{base}/table", f"{base}/ckpt")
     published = spark.read.parquet(f"{base}/topic")
     assert published.count() == catalog.build_catalog_query(spark, sf0001).count()
     assert sorted(published.columns) == ["key", "value"]
+    built = catalog.build_catalog_query(spark, sf0001)
+    assert rows_of_spark(spark.read.parquet(f"{base}/table").select(*built.columns)) == rows_of_spark(built)
