@@ -102,14 +102,17 @@ def catalog_dump_rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_dump_rejects(_dump(spark, data_dir))
 
 
-def build_catalog(dump: DataFrame) -> DataFrame:
-    """The wide catalog: ``item_id`` (text) and the 74 attributes, one row per record with an ``=`` line.
+def build_catalog(dump: DataFrame, attributes: tuple[str, ...] = CATALOG_ATTRIBUTES) -> DataFrame:
+    """The wide catalog: ``item_id`` (text) and the attributes, one row per record with an ``=`` line.
 
-    Values are first joined per (record, key) in line order, then each
-    record's keys are gathered into one map and the 74 attributes are looked
-    up in it.  A record's map is as large as its own output row, no larger.
+    Text of other keys is dropped first.  Values are joined per (record, key)
+    in line order, then each record's keys are gathered into one map and the
+    attributes are looked up in it.  A record's map is as large as its own output row, no larger.
     """
-    lines = numbered_lines(dump).where(~F.col("is_header") & F.col("key").isNotNull())
+    wanted = F.col("key").isin(*attributes)
+    lines = numbered_lines(dump).where(~F.col("is_header") & F.col("key").isNotNull()).select(
+        "item_id", "line_no", F.when(wanted, F.col("key")).alias("key"), F.when(wanted, F.col("attr_value")).alias("attr_value")
+    )
     per_key = lines.groupBy("item_id", "key").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", F.col("attr_value").alias("v")))), lambda x: x["v"]),
@@ -117,10 +120,10 @@ def build_catalog(dump: DataFrame) -> DataFrame:
         ).alias("joined")
     )
     per_record = per_key.groupBy("item_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "joined"))).alias("attrs")
+        F.map_from_entries(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "joined")))).alias("attrs")
     )
     cols = []
-    for name in CATALOG_ATTRIBUTES:
+    for name in attributes:
         joined = F.col("attrs").getItem(name)
         cols.append((display_price(joined) if name in PRICE_ATTRIBUTES else joined).alias(name))
     return per_record.select(F.col("item_id").cast("string").alias("item_id"), *cols)
@@ -156,7 +159,7 @@ def catalog_prices(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_prices_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_prices(build_catalog(_dump(spark, data_dir)))
+    return catalog_prices(build_catalog(_dump(spark, data_dir), PRICE_ATTRIBUTES))
 
 
 def catalog_messages_of(catalog: DataFrame) -> DataFrame:

@@ -96,14 +96,13 @@ def update_price_history(history: DataFrame, publish: DataFrame) -> DataFrame:
         "item_id", "offset", "timestamp", F.col("ListPrice").alias("list_price"), F.lit(1).alias("weight")
     )
     touched = new.select("item_id").distinct()
-    open_rows = history.where(F.col("valid_to").isNull()).join(touched, "item_id", "left_semi").select(
+    still_open = F.col("valid_to").isNull()
+    open_rows = history.where(still_open).join(touched, "item_id", "left_semi").select(
         "item_id", F.lit(-1).cast("long").alias("offset"), F.col("valid_from").alias("timestamp"), "list_price",
         F.col("messages").alias("weight"),
     )
     replayed = _price_runs(open_rows.unionByName(new))
-    kept = history.join(
-        open_rows.select("item_id", F.col("timestamp").alias("valid_from")), ["item_id", "valid_from"], "left_anti"
-    )
+    kept = history.where(~still_open).unionByName(history.where(still_open).join(touched, "item_id", "left_anti"))
     return kept.select(*history.columns).unionByName(replayed.select(*history.columns))
 
 

@@ -25,6 +25,7 @@ from marquee.operators.catalog_topic import item_prices
 from marquee.plans.catalog import catalog_messages_of
 from marquee.plans.catalog_topic import whole_catalog_rows
 from marquee.plans.landing import MESSAGE_ID, bad_messages, land_events
+from marquee.schemas import CATALOG_TOPIC
 from marquee.session import checkpoint_root
 from marquee.sources.sinks import BatchWriter
 
@@ -240,7 +241,7 @@ def publish_catalog_once(
     """
     messages = catalog_messages_of(stream_parquet(spark, snapshot_path))
     return write_topic(
-        messages, "movies_catalog_enriched", checkpoint, kafka_options, path=topic_path, trigger={"availableNow": True}
+        messages, CATALOG_TOPIC, checkpoint, kafka_options, path=topic_path, trigger={"availableNow": True}
     )
 
 

@@ -122,3 +122,12 @@ def test_numbers_keep_their_text(spark):
     rows = catalog_topic.catalog_current(_messages(spark, [(i, None, b) for i, b in enumerate(bodies)])).collect()
     assert {r.item_id: r.ListPrice for r in rows} == {"1": "20.00", "2": "1e3", "3": "5.90", "4": "7.0"}
     assert {r.Title for r in rows} == {"5.90", None, '"ListPrice": 7'}
+
+
+def test_history_keeps_a_closed_interval_that_starts_with_the_open_one(spark):
+    # Two prices published at the same moment: the first interval is closed where it starts.
+    start = dt.datetime(2025, 3, 3)
+    rows = [("1", "$1.00", start, start, 1), ("1", "$2.00", start, None, 1)]
+    history = spark.createDataFrame(rows, "item_id string, list_price string, valid_from timestamp, valid_to timestamp, messages long")
+    got = catalog_topic.update_price_history(history, _messages(spark, [(5, None, '{"item_id":"1","ListPrice":"$2.00"}')]))
+    assert sorted((r.list_price, r.messages) for r in got.collect()) == [("$1.00", 1), ("$2.00", 2)]
