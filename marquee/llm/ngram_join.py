@@ -4,14 +4,15 @@ The sets are the rows of a sparse document by n-gram matrix M, and the sizes of
 entries of M Mᵀ.  The product is computed in blocks:
 
 1. Every task cuts its documents' rows into column blocks (ranges of n-gram hashes).
-2. The task that holds a column block counts the documents of each column and hands back only entries in
-   columns that at least two documents share; no other entry can add to an intersection.
-3. A document is dropped when its shared entries are too few to reach the threshold with any partner.
-4. The rest are grouped by their rarest shared n-grams: two documents that reach the threshold always share
-   one of those.  Within a group, blocks of rows are multiplied with the whole group, and only the connected
+2. The task that holds a column block counts the sets of each column and hands back only entries in columns
+   that at least two different sets share; no other entry can add to an intersection.
+3. A set is dropped when its shared entries are too few to reach the threshold with any partner.
+4. The rest are grouped by their rarest shared n-grams: two sets that reach the threshold always share one of
+   those.  Within a group, blocks of rows are multiplied with the whole group, and only the connected
    components of the pairs that reach the threshold leave the task.
 
-Documents with equal sets are folded into one row before step 4, so thousands of copies cost one.
+Rows of M are named by a hash of their set, so that documents with equal sets are one row from step 2 on and
+thousands of copies cost one.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ GROUP_ENTRIES = 4_000_000
 #: Entries that a task gathers before it cuts them into column blocks.
 TILE_ENTRIES = 1_000_000
 
-TILE_COLUMNS = ["block", "docs", "sizes", "codes", "digests"]
-TILES = "block int, docs binary, sizes binary, codes binary, digests binary"
-ROWS = "doc_id long, n_shingles long, digest binary, codes array<long>"
+TILE_COLUMNS = ["block", "docs", "sets", "sizes", "codes"]
+TILES = "block int, docs binary, sets binary, sizes binary, codes binary"
+PACKED = "bucket int, docs binary, sets binary, sizes binary, codes binary"
+ROWS = "doc_id long, set_id long, n_shingles long, codes array<long>"
 
 
 def distinct_sets(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,16 +54,15 @@ def distinct_sets(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 
 
 def matrix_tiles(blocks: int):
-    """For ``mapInArrow``: documents to tiles of the document by n-gram matrix, one per column block.
+    """For ``mapInArrow``: documents to tiles of the set by n-gram matrix, one per column block.
 
-    The first tile of each batch of documents also carries their set sizes and digests.
+    One more row for each batch of documents, without codes, names every document's set and its size.
     """
 
     def cut(held: list[tuple]) -> pa.RecordBatch:
-        docs, sizes, codes = (np.concatenate(x) for x in zip(*(h[:3] for h in held)))
-        rows = column_tiles(docs, sizes, codes, blocks)
-        digests = b"".join(d for h in held for d in h[3])
-        rows = [(*row, None) for row in rows] + [(int(docs[0]) % blocks, docs.tobytes(), sizes.astype(np.int32).tobytes(), None, digests)]
+        docs, sets, sizes, codes = (np.concatenate(x) for x in zip(*held))
+        rows = [(block, None, *rest) for block, *rest in column_tiles(sets, sizes, codes, blocks)]
+        rows.append((int(docs[0]) % blocks, docs.tobytes(), sets.tobytes(), sizes.astype(np.int32).tobytes(), None))
         types = [pa.int32(), *[pa.binary()] * 4]
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names=TILE_COLUMNS)
 
@@ -70,9 +71,10 @@ def matrix_tiles(blocks: int):
         for batch in slices(batches, "text"):
             words = split(batch.column("text"), lower=True)
             codes, sizes = distinct_sets(*windows(words.codes, words.bounds, NGRAM, whole=True))
-            ends = np.cumsum(sizes)
-            digests = [hashlib.blake2b(codes[e - n : e].tobytes(), digest_size=16).digest() for e, n in zip(ends, sizes)]
-            held.append((np.asarray(batch.column("doc_id"), np.int64), sizes, codes, digests))
+            docs, ends = np.asarray(batch.column("doc_id"), np.int64), np.cumsum(sizes)
+            names = [hashlib.blake2b(codes[e - n : e].tobytes(), digest_size=8).digest() for e, n in zip(ends, sizes)]
+            # Empty sets take their document's id as a name, so that they do not all meet under one.
+            held.append((docs, np.where(sizes > 0, np.frombuffer(b"".join(names), np.int64), docs), sizes, codes))
             entries += len(codes)
             if entries >= TILE_ENTRIES:
                 yield cut(held)
@@ -83,33 +85,81 @@ def matrix_tiles(blocks: int):
     return run
 
 
-def shared_entries(tiles: pa.Table) -> pa.Table:
-    """For ``applyInArrow`` over one column block: the entries of columns that several documents share.
+def joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers of all rows of a binary column."""
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-    A code returned for an entry has the magnitude of its column's document count in the upper 6 bits and the
-    n-gram's hash below, so that ascending order puts rare n-grams first.
+
+def runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))[: len(values)]
+
+
+def shared_entries(buckets: int):
+    """For ``applyInArrow`` over one column block: the entries of columns that several sets share.
+
+    They leave packed by bucket of sets, so that their rows do not grow in number with the documents.  A code has the
+    magnitude of its column's set count in the upper 6 bits and the n-gram's hash below, so that ascending order puts
+    rare n-grams first.  A set's size travels with its entries as a negative code.
     """
-    own = tiles.filter(tiles["codes"].is_null())
-    parts = tiles.filter(tiles["codes"].is_valid())
-    joined = lambda t, name, kind: np.frombuffer(b"".join(t[name].to_pylist()), kind)
-    docs, sizes = joined(own, "docs", np.int64), joined(own, "sizes", np.int32)
-    digests = pa.Array.from_buffers(pa.binary(16), len(docs), [None, pa.py_buffer(b"".join(own["digests"].to_pylist()))])
-    known = [pa.array(docs), pa.array(sizes, pa.int64()), digests.cast(pa.binary()), pa.nulls(len(docs), pa.list_(pa.int64()))]
-
-    docs, sizes, codes = joined(parts, "docs", np.int64), joined(parts, "sizes", np.int32), joined(parts, "codes", np.uint64)
-    order = np.argsort(codes)
-    column = np.cumsum(np.concatenate([[0], codes[order][1:] != codes[order][:-1]]))[: len(codes)]
-    count = np.empty(len(codes), np.int64)
-    count[order] = np.bincount(column, minlength=1)[column]
-    shared = count > 1
-    magnitude = np.floor(np.log2(count[shared])).astype(np.uint64)
-    codes = ((magnitude << np.uint64(57)) | (codes[shared] >> np.uint64(7))).view(np.int64)
-    left = np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64) if len(sizes) else np.zeros(0, np.int64)
-    some = left > 0
-    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(left[some])]), pa.int32()), pa.array(codes))
-    found = [pa.array(docs[some]), pa.nulls(len(lists), pa.int64()), pa.nulls(len(lists), pa.binary()), lists]
-    names = ["doc_id", "n_shingles", "digest", "codes"]
-    return pa.concat_tables([pa.table(known, names=names), pa.table(found, names=names)])
+
+    def run(tiles: pa.Table) -> pa.Table:
+        own = tiles.filter(tiles["codes"].is_null())
+        parts = tiles.filter(tiles["codes"].is_valid())
+        owner, codes = np.repeat(joined(parts, "sets", np.int64), joined(parts, "sizes", np.int32)), joined(parts, "codes", np.uint64)
+        order = np.lexsort((owner, codes))
+        owner, codes = owner[order], codes[order]
+        new = np.ones(len(codes), bool)
+        new[1:] = (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])
+        owner, codes = owner[new], codes[new]
+        count = np.diff(np.append(runs(codes), len(codes)))
+        count = np.repeat(count, count)
+        owner, codes, count = owner[count > 1], codes[count > 1], count[count > 1]
+        codes = ((np.floor(np.log2(count)).astype(np.uint64) << np.uint64(57)) | (codes >> np.uint64(7))).view(np.int64)
+
+        sets, first = np.unique(joined(own, "sets", np.int64), return_index=True)
+        sizes = joined(own, "sizes", np.int32)[first].astype(np.int64)
+        owner, codes = np.concatenate([owner, sets[sizes > 0]]), np.concatenate([codes, -sizes[sizes > 0]])
+        order = np.argsort(owner.view(np.uint64), kind="stable")
+        owner, codes = owner[order], codes[order]
+        begin = runs(owner)
+        length = np.diff(np.append(begin, len(owner))).astype(np.int32)
+        bucket = ((owner[begin].view(np.uint64) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        edge = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+        some = np.flatnonzero(np.diff(edge))
+        ends = np.append(begin, len(owner))[edge]
+        pieces = lambda values, at: pa.array([values[at[i] : at[i + 1]].tobytes() for i in some], pa.binary())
+        packed = [some.astype(np.int32), pa.nulls(len(some), pa.binary()), pieces(owner[begin], edge), pieces(length, edge), pieces(codes, ends)]
+        names = ["bucket", *TILE_COLUMNS[1:]]
+        return pa.concat_tables([own.rename_columns(names), pa.table(packed, names=names)])
+
+    return run
+
+
+def by_set(percent: int):
+    """For ``applyInArrow`` over one bucket: its documents, and the sets that could have a partner with their codes."""
+
+    def run(packed: pa.Table) -> pa.Table:
+        own = packed.filter(packed["codes"].is_null())
+        parts = packed.filter(packed["codes"].is_valid())
+        docs = joined(own, "docs", np.int64)
+        known = [docs, joined(own, "sets", np.int64), joined(own, "sizes", np.int32).astype(np.int64), pa.nulls(len(docs), pa.list_(pa.int64()))]
+
+        owner, codes = np.repeat(joined(parts, "sets", np.int64), joined(parts, "sizes", np.int32)), joined(parts, "codes", np.int64)
+        order = np.lexsort((codes, owner))
+        owner, codes = owner[order], codes[order]
+        entry = codes >= 0
+        begin = runs(owner)
+        size = -codes[begin]
+        shared = np.add.reduceat(entry, begin, dtype=np.int64) if len(begin) else size
+        alive = 100 * shared >= percent * size
+        entry &= np.repeat(alive, np.diff(np.append(begin, len(owner))))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(shared[alive])]), pa.int32()), pa.array(codes[entry]))
+        found = [pa.nulls(len(lists), pa.int64()), owner[begin][alive], size[alive], lists]
+        names = ["doc_id", "set_id", "n_shingles", "codes"]
+        return pa.concat_tables([pa.table(known, names=names), pa.table(found, names=names)])
+
+    return run
 
 
 def linked(sizes: np.ndarray, counts: np.ndarray, codes: np.ndarray, percent: int) -> np.ndarray:
@@ -156,20 +206,20 @@ def linked(sizes: np.ndarray, counts: np.ndarray, codes: np.ndarray, percent: in
 
 
 def group_links(percent: int):
-    """For ``applyInArrow``: edges from each document to the smallest one it is connected to in its group."""
+    """For ``applyInArrow``: edges from each set to the smallest one it is connected to in its group."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("family", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-        family, docs, sizes = (np.asarray(table[c]) for c in ("family", "doc_id", "n_shingles"))
+        table = table.sort_by([("family", "ascending"), ("set_id", "ascending")]).combine_chunks()
+        family, sets, sizes = (np.asarray(table[c]) for c in ("family", "set_id", "n_shingles"))
         lists = table["codes"].combine_chunks()
         counts, codes = np.asarray(lists.value_lengths()), np.asarray(lists.flatten())
         at = np.concatenate([[0], np.cumsum(counts)])
-        edge = np.append(np.flatnonzero(np.concatenate([[True], family[1:] != family[:-1]])), len(docs))
-        root = docs.copy()
+        edge = np.append(np.flatnonzero(np.concatenate([[True], family[1:] != family[:-1]])), len(sets))
+        root = sets.copy()
         for a, b in zip(edge[:-1], edge[1:]):
-            root[a:b] = docs[a:b][linked(sizes[a:b], counts[a:b], codes[at[a] : at[b]], percent)]
-        moved = root != docs
-        return pa.table({"a": docs[moved], "b": root[moved]})
+            root[a:b] = sets[a:b][linked(sizes[a:b], counts[a:b], codes[at[a] : at[b]], percent)]
+        moved = root != sets
+        return pa.table({"a": sets[moved], "b": root[moved]})
 
     return run
 
@@ -181,49 +231,40 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     word 5-grams; a text of one to four words has its word sequence as its only element.  ``component_id`` is
     the smallest ``doc_id`` reachable by links.  A null or empty text, or one without words, has no elements and
     no links.  Other columns are ignored.  Rows without an id are left out, since no component can name them;
-    ids are expected to be unique, and rows that repeat one are returned once each.
+    rows that repeat an id are returned once each, with the component of their own text.
     """
-    spark = docs.sparkSession
-    blocks = column_blocks(spark)
-    tiles = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = cut_lineage(tiles.mapInArrow(matrix_tiles(blocks), TILES).groupBy("block").applyInArrow(shared_entries, ROWS))
-
-    known = rows.where("digest is not null").drop("codes")
-    first = known.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles")
-    )
-    shared = rows.where("digest is null").groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("codes"))).alias("codes"))
+    blocks = column_blocks(docs.sparkSession)
+    read = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    packed = read.mapInArrow(matrix_tiles(blocks), TILES).groupBy("block").applyInArrow(shared_entries(blocks // 2), PACKED)
+    rows = cut_lineage(packed.groupBy("bucket").applyInArrow(by_set(percent), ROWS))
+    known, alive = rows.where("doc_id is not null").drop("codes"), rows.where("doc_id is null").drop("doc_id")
+
     needed = F.ceil(F.col("n_shingles") * percent / 100).cast("int")
-    alive = cut_lineage(
-        shared.join(first.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id")
-        .where(F.size("codes") * 100 >= F.col("n_shingles") * percent)
-        .withColumn("rare", F.slice("codes", F.lit(1), F.size("codes") - needed + 1))
-    )
+    rare = alive.select("set_id", F.explode(F.slice("codes", F.lit(1), F.size("codes") - needed + 1)).alias("code"))
+    least = rare.groupBy("code").agg(F.min("set_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    families = components(rare.join(least, "code").select(F.col("set_id").alias("a"), F.col("least").alias("b")))
 
-    rare = alive.select("doc_id", F.explode("rare").alias("code"))
-    least = rare.groupBy("code").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    families = components(rare.join(least, "code").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
-    members = alive.drop("rare").join(families.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.withColumn("family", F.coalesce("component", "doc_id")).drop("component")
+    # Where each set is multiplied is settled on narrow rows; its codes join once, at the end.
+    members = alive.select("set_id", F.size("codes").alias("entries")).join(families.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = members.select("set_id", "entries", F.coalesce("component", "set_id").alias("family"))
     parts = members.groupBy("family").agg(
-        F.count("*").alias("n"), F.ceil(F.sum(F.size("codes")) / GROUP_ENTRIES).cast("int").alias("parts")
+        F.count("*").alias("n"), F.ceil(F.sum("entries") / GROUP_ENTRIES).cast("int").alias("parts")
     )
-    members = members.join(parts.where("n > 1"), "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    members = members.join(parts.where("n > 1"), "family").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     small = F.col("parts") == 1
-    paired = paired.select(
+    places = paired.select(
         F.when(small, F.pmod(F.xxhash64("family"), F.lit(4 * blocks))).otherwise(F.col("family")).alias("task"),
         F.when(small, -1).otherwise(F.least("part", "other")).alias("i"),
         F.when(small, -1).otherwise(F.greatest("part", "other")).alias("j"),
-        "family", "doc_id", "n_shingles", "codes",
+        "family", "set_id",
     )
-    groups = components(paired.groupBy("task", "i", "j").applyInArrow(group_links(percent), "a long, b long"))
+    groups = components(alive.join(places, "set_id").groupBy("task", "i", "j").applyInArrow(group_links(percent), "a long, b long"))
 
-    return (
-        known.join(first.select("digest", "first"), "digest", "left")
-        .join(groups.withColumnRenamed("node", "first"), "first", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
-    )
+    sets = known.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    sets = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    named = sets.join(sets.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("set_id", "component_id")
+    return known.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicate_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:

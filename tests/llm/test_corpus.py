@@ -236,3 +236,11 @@ def test_passages_of_texts_that_share_an_id(spark, docs):
     rows = spark.createDataFrame([(1, long), (2, long + " end"), (2, "short text"), (2, None)], "doc_id long, text string")
     got = sorted((r.doc_id, r.n_words, r.n_removed) for r in passages.without_repeated_passages(rows).collect())
     assert got == [(1, 60, 0), (2, 0, 0), (2, 2, 0), (2, 61, 60)]
+
+
+def test_near_duplicates_of_texts_that_share_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    other = " ".join(f"w{i}" for i in range(10)) + " " + " ".join(f"v{i}" for i in range(10))
+    rows = [(1, text), (1, text), (2, other), (2, other), (3, f"{text} end"), (3, "all else is new in here"), (4, None), (4, "")]
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 16, 1), (1, 16, 1), (2, 16, 2), (2, 16, 2), (3, 2, 3), (3, 17, 1), (4, 0, 4), (4, 0, 4)]
