@@ -190,29 +190,16 @@ def user_dimension_history_query(spark: SparkSession, data_dir: str) -> DataFram
     return user_dimension_history(_registrations(spark, data_dir))
 
 
-def upsert_user_dimension(current: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_user_dimension(current: DataFrame, batch: DataFrame, landed: DataFrame) -> DataFrame:
     """Merge a batch of registrations into the user dimension on ``user_id``.
 
-    Users of the batch are recomputed from their old dimension row and the new
-    rows together: the later registration wins, first and last times widen and
-    counts add up (a retried message already counted in the table is counted
-    again only if its key is new to the batch, as batches carry new offsets).
+    The batch's users are recomputed from ``landed``, all registrations landed
+    so far with the batch's among them, so a message retried in a later batch
+    counts once and the result equals a full rebuild.
     """
-    fresh = user_dimension(batch.withColumn("event_time", event_time("timestamp")) if "event_time" not in batch.columns else batch)
-    old = current.join(fresh.select("user_id"), "user_id", "left_semi")
-    combined = (
-        old.withColumn("_rank", F.lit(0))
-        .unionByName(fresh.withColumn("_rank", F.lit(1)))
-        .groupBy("user_id")
-        .agg(
-            F.max_by(F.struct("age", "masked_email", "preferred_language"), F.struct("last_registered", "_rank")).alias("d"),
-            F.min("first_registered").alias("first_registered"),
-            F.max("last_registered").alias("last_registered"),
-            F.sum("registrations").alias("registrations"),
-        )
-        .select("user_id", "d.age", "d.masked_email", "d.preferred_language", "first_registered", "last_registered", "registrations")
-    )
-    return merge_into(current, combined, ["user_id"])
+    users = batch.select(F.col("user_id").alias("batch_user")).distinct()
+    own = landed.join(users, landed.user_id.eqNullSafe(users.batch_user), "left_semi")
+    return merge_into(current, user_dimension(own), ["user_id"])
 
 
 # ---------------------------------------------------------------- DuckDB restatements

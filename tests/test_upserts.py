@@ -15,13 +15,11 @@ def test_user_dimension_upsert_in_two_batches(spark, sf001):
     cut = regs.select(F.percentile_approx(F.unix_seconds("arrived"), 0.5)).first()[0]
     first = regs.where(F.unix_seconds("arrived") < cut)
     second = regs.where(F.unix_seconds("arrived") >= cut)
-    merged = registrations.upsert_user_dimension(registrations.user_dimension(first), second)
-    full = registrations.user_dimension(regs)
-    cols = ["user_id", "age", "masked_email", "preferred_language", "first_registered", "last_registered"]
-    assert rows_of_spark(merged, cols) == rows_of_spark(full, cols)
-    counts = {r.user_id: (r.registrations, f.registrations) for r, f in zip(
-        merged.orderBy("user_id").collect(), full.orderBy("user_id").collect())}
-    assert all(m >= f for m, f in counts.values())
+    retried = first.limit(5).withColumn("arrived", F.col("arrived") + F.expr("INTERVAL 60 DAYS"))
+    second, landed = second.unionByName(retried), regs.unionByName(retried)
+    merged = registrations.upsert_user_dimension(registrations.user_dimension(first), second, landed)
+    full = registrations.user_dimension(landed)
+    assert rows_of_spark(merged, full.columns) == rows_of_spark(full, full.columns)
 
 
 def test_merge_into_replaces_and_inserts(spark):
