@@ -1,8 +1,8 @@
-"""Removal of multi-line passages that repeat across the corpus, by content-defined chunks of lines.
+"""Removal of multi-line passages that repeat across the corpus, by overlapping chunks of two lines.
 
-Documents are cut into chunks of about three lines.  A hash that rolls over two neighbouring lines decides where
-a chunk ends, so the same passage is cut alike wherever it stands.  Chunks whose hashes occur more than once are
-compared byte by byte with their first occurrence, which stays; the others are removed.
+Every two neighbouring lines are a chunk with a rolling hash, so any repeated run of two or more lines has all its
+chunks in common with the earlier text, wherever it stands.  Chunks that occurred before grow, line by line, into
+runs that follow one earlier text.  A run is compared byte by byte with that text, which stays, and is removed.
 """
 
 from __future__ import annotations
@@ -11,20 +11,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import cut_lineage, in_small_batches
-from marquee.llm.words import WORD_STEP, mix, powers, slices, span_codes, text_bytes
+from marquee.llm.words import BYTE_STEP, IS_SPACE, WORD_STEP, mix, slices, span_codes, text_bytes
 from marquee.sources.tables import read_table
 
-#: One line in so many ends a chunk.
-LINES_PER_CHUNK = 3
-CHUNKS = "doc_id long, text_hash long, start int, stop int, lines int, code long"
+CHUNKS = "doc_id long, text_hash long, start int, stop int, code long"
 
 
 def line_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the chunks with at least two lines that are not blank, as byte ranges of their text."""
+    """For ``mapInArrow``: every two neighbouring lines, as byte ranges of their text.
+
+    Blank lines do not count as lines; those between two others belong to the chunk.
+    """
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         filled = np.flatnonzero(np.diff(offsets))
@@ -34,72 +35,99 @@ def line_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.union1d(offsets[filled], breaks[breaks + 1 < len(data)] + 1)
         stops = np.append(starts[1:], len(data))
         stops = stops - (data[stops - 1] == 10)
+        seen = np.concatenate([[0], np.cumsum(~IS_SPACE[data])])
+        spoken = seen[stops] > seen[starts]
+        starts, stops = starts[spoken], stops[spoken]
         text = np.searchsorted(offsets[filled], starts, side="right") - 1
-        last = np.append(text[1:] != text[:-1], True)
-
-        codes = span_codes(data, starts, stops)
-        rolled = codes.copy()
-        rolled[1:] += np.where(last[:-1], np.uint64(0), codes[:-1] * WORD_STEP)
-        end = np.flatnonzero(last | (mix(rolled) % np.uint64(LINES_PER_CHUNK) == 0))
-        begin = np.concatenate([[0], end[:-1] + 1])
-        place = np.arange(len(starts)) - np.repeat(begin, end - begin + 1)
-        chunk = mix(np.add.reduceat(codes * powers(WORD_STEP, int(place.max()) + 1)[place], begin))
-        several = np.add.reduceat(stops > starts, begin, dtype=np.int64) > 1
-        begin, end, chunk = begin[several], end[several], chunk[several]
-        row = filled[text[begin]]
-        at = pa.array(row)
+
+        first = np.flatnonzero(text[1:] == text[:-1])
+        codes, between = span_codes(data, starts, stops), span_codes(data, stops[first], starts[first + 1])
+        chunk = mix(codes[first] + codes[first + 1] * WORD_STEP + between * BYTE_STEP)
+        row = filled[text[first]]
+        at = pa.array(row, pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(at), batch.column("text_hash").take(at),
-             pa.array(starts[begin] - offsets[row], pa.int32()), pa.array(stops[end] - offsets[row], pa.int32()),
-             pa.array(end - begin + 1, pa.int32()), pa.array(chunk.view(np.int64))],
-            names=["doc_id", "text_hash", "start", "stop", "lines", "code"],
+             pa.array(starts[first] - offsets[row], pa.int32()), pa.array(stops[first + 1] - offsets[row], pa.int32()),
+             pa.array(chunk.view(np.int64))],
+            names=["doc_id", "text_hash", "start", "stop", "code"],
         )
 
 
+def repeated_runs(chunks: DataFrame) -> DataFrame:
+    """Runs of lines that stand earlier too: ``doc_id``, ``text_hash``, ``start``, ``stop`` and the same of the ``source``.
+
+    The earliest occurrence of a chunk has the smallest ``doc_id``, then the smallest ``start``.  A chunk that
+    overlaps its own earliest occurrence is no repetition.
+    """
+    place = F.struct("doc_id", "start", "text_hash", "stop")
+    repeated = chunks.groupBy("code").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    overlaps = "doc_id = first.doc_id and text_hash = first.text_hash and start < first.stop"
+    later = chunks.join(repeated, "code").where(f"not ({overlaps})").select(
+        "doc_id", "text_hash", "start", "stop", F.col("first.doc_id").alias("source_id"),
+        F.col("first.text_hash").alias("source_hash"), F.expr("start - first.start").alias("shift"),
+    )
+    one_source = ["doc_id", "text_hash", "source_id", "source_hash", "shift"]
+    in_order = Window.partitionBy(*one_source).orderBy("start")
+    begins = F.coalesce(F.col("start") >= F.lag("stop").over(in_order), F.lit(True)).cast("int")
+    runs = later.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order))
+    return runs.groupBy(*one_source, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).select(
+        "doc_id", "text_hash", "start", "stop", "source_id", "source_hash",
+        F.expr("start - shift").alias("source_start"), F.expr("stop - shift").alias("source_stop"),
+    )
+
+
+def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """What is left of each text without those runs that equal their source, and the number of lines removed."""
+    left, removed = [], []
+    for text, found in zip(texts.cast(pa.large_binary()).to_pylist(), runs.to_pylist()):
+        parts, at, lines = [], 0, 0
+        for run in sorted(found or [], key=lambda r: (r["start"], r["stop"])):
+            start, stop = max(run["start"], at), run["stop"]
+            if stop < at or text[run["start"] : stop] != run["passage"]:
+                continue
+            parts.append(text[at:start])
+            lines += text.count(b"\n", start, stop) + 1
+            at = stop + 1
+        left.append(None if text is None else b"".join([*parts, text[at:]]).decode())
+        removed.append(lines)
+    return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, pa.int64())], names=["text", "removed_lines"])
+
+
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The documents with repeated multi-line chunks cut from ``text``, and ``removed_lines``, their number of lines.
+    """The documents with repeated runs of lines cut from ``text``, and ``removed_lines``, their number of lines.
 
-    Needs columns ``doc_id`` and ``text``; all columns are kept.  The occurrence with the smallest ``doc_id``,
-    then the earliest in its text, stays.  Single lines are never removed.  Rows without an id are returned
-    unchanged, as is a null or empty text.  Rows that repeat both id and text count as one document.
+    Needs columns ``doc_id`` and ``text``; all columns are kept.  A line goes when, together with the line before or
+    after it, it also stands in a document with a smaller ``doc_id`` or earlier in its own.  Every line that goes
+    is still left somewhere before.  A line that repeats without a neighbour is never removed.  Rows without an id are
+    returned unchanged, as is a null or empty text.  Rows that repeat both id and text count as one document.
     A column named ``removed_lines`` is replaced.
     """
     others = [f"`{c}`" for c in docs.columns if c not in ("doc_id", "text", "removed_lines")]
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct(F.lit(0), *others).alias("others"))
     read = in_small_batches(keyed).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "text_hash")
-    chunks = cut_lineage(read.mapInArrow(line_chunks, CHUNKS).distinct())
-    repeated = chunks.groupBy("code").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "text_hash")).alias("first")
+    runs = cut_lineage(repeated_runs(cut_lineage(read.mapInArrow(line_chunks, CHUNKS))))
+
+    source = ["source_id", "source_hash", "source_start", "source_stop"]
+    wanted = runs.select(*source).distinct().groupBy("source_id", "source_hash").agg(
+        F.collect_list(F.struct("source_start", "source_stop")).alias("ranges")
     )
-    suspects = chunks.join(repeated.where("n > 1").drop("n"), "code")
-    spans = suspects.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "stop", "lines", "code", "first")).alias("spans")
+    passage = lambda r: r.withField(
+        "passage", F.substring(F.col("text").cast("binary"), r["source_start"] + 1, r["source_stop"] - r["source_start"])
     )
-
-    cut = F.transform(
-        "spans",
-        lambda s: s.withField("passage", F.substring(F.col("text").cast("binary"), s["start"] + 1, s["stop"] - s["start"])),
+    passages = (
+        read.withColumnsRenamed({"doc_id": "source_id", "text_hash": "source_hash"}).join(wanted, ["source_id", "source_hash"])
+        .select("source_id", "source_hash", F.explode(F.transform("ranges", passage)).alias("r"))
+        .select("source_id", "source_hash", "r.*").dropDuplicates(source)
     )
-    passages = keyed.drop("others").join(spans, ["doc_id", "text_hash"]).select("doc_id", "text_hash", F.explode(cut).alias("s"))
-    passages = passages.select("doc_id", "text_hash", "s.*").distinct()
-    is_first = F.struct("doc_id", "start", "text_hash") == F.col("first")
-    kept = passages.where(is_first).select("code", F.col("passage").alias("kept"))
-    removed = (
-        passages.where(~is_first).join(kept, "code").where("passage = kept")
-        .groupBy("doc_id", "text_hash").agg(
-            F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("gaps"), F.sum("lines").alias("removed_lines")
-        )
+    found = runs.join(passages, source).groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("start", "stop", "passage")).alias("runs")
     )
-
-    # What stays lies between one gap's end, past its line break, and the next gap's start.
-    size = F.octet_length("text")
-    begins = F.concat(F.array(F.lit(0)), F.transform("gaps", lambda g: F.least(g["stop"] + 1, size)))
-    ends = F.concat(F.transform("gaps", lambda g: g["start"]), F.array(size))
-    parts = F.zip_with(begins, ends, lambda a, b: F.substring(F.col("text").cast("binary"), a + 1, b - a).cast("string"))
+    # Declared nondeterministic so that a filter on the result does not make Spark evaluate it twice.
+    cut = F.arrow_udf(without_runs, "text string, removed_lines long").asNondeterministic()
+    left = cut(F.when(F.col("runs").isNotNull(), F.col("text").cast("string")), F.col("runs"))
     return (
-        keyed.join(removed, ["doc_id", "text_hash"], "left")
-        .withColumn("text", F.when(F.col("gaps").isNull(), F.col("text")).otherwise(F.array_join(parts, "")))
-        .select("doc_id", "text", *(f"others.{c}" for c in others), F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
+        keyed.join(found, ["doc_id", "text_hash"], "left").withColumn("left", left)
+        .select("doc_id", F.coalesce("left.text", "text").alias("text"), *(f"others.{c}" for c in others), "left.removed_lines")
     )
 
 

@@ -107,6 +107,27 @@ def test_line_chunks(docs, texts):
         assert all(line in left for line in (rows[i].text or "").split("\n") if line)
 
 
+def test_every_repeated_run_of_lines_is_removed(spark):
+    draw = random.Random(4)
+    line = lambda: draw.choice(["", " ", "a", "b", "é" * 300, *(f"line {n}" for n in range(60))])
+    texts = ["\n".join(line() for _ in range(draw.randint(1, 12))) for _ in range(150)]
+    texts += [texts[0], f"new\n{texts[1]}\nnew", "a\na\na", "a\na\na\na\na", "\n\n"]
+    first, want = {}, {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        filled = [k for k, x in enumerate(lines) if x.strip()]
+        gone = set()
+        for a, b in zip(filled, filled[1:]):
+            doc, end = first.setdefault(tuple(lines[a : b + 1]), (i, b))
+            if doc < i or end < a:
+                gone.update(range(a, b + 1))
+        left = "".join(x + "\n" * (k < len(lines) - 1) for k, x in enumerate(lines) if k not in gone)
+        want[i] = (len(gone), left)
+    rows = line_chunks.without_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.removed_lines, r.text) for r in rows} == want
+    assert sum(n > 0 for n, _ in want.values()) > 20
+
+
 def test_packing(docs, texts):
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
     want = {}
