@@ -137,8 +137,11 @@ def line_chunks_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The documents without repeated passages; those of which nothing is left are dropped, ``n_chars`` is renewed."""
-    left = without_repeated_chunks(docs).where("removed_lines = 0 or trim(text) <> ''")
+    """The documents without repeated passages; ``n_chars`` is renewed.
+
+    Those of which only white space is left are dropped, so an exact copy of several lines goes whole.
+    """
+    left = without_repeated_chunks(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"(?U)\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return left.select(docs.columns)

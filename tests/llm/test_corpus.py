@@ -128,6 +128,12 @@ def test_every_repeated_run_of_lines_is_removed(spark):
     assert sum(n > 0 for n, _ in want.values()) > 20
 
 
+def test_copies_of_several_lines_go_whole(spark):
+    made = [f"\n\t\nfirst {i}\nsecond {i}\n\n" + "\n".join(f"line {i} {k}" for k in range(i)) + "\n \n\u3000\r\n" for i in range(12)]
+    rows = spark.createDataFrame(list(enumerate(made + made)), "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in line_chunks.drop_repeated_chunks(rows).collect()} == set(enumerate(made))
+
+
 def test_packing(docs, texts):
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
     want = {}
