@@ -184,9 +184,12 @@ def language_id_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents in a language that can be told; a missing ``lang`` is filled in.
 
-    Texts that ``identify`` calls ``und`` are dropped.  The model is learned from the labelled documents; without
-    any, all texts are.
+    Null texts and texts without a letter are dropped.  The model is learned from the labelled documents; where there
+    is nothing to learn from, all other documents stay as they are.
     """
-    found = docs.withColumn("lang", F.struct("lang", predictor(fit(docs))(F.col("text").cast("string")).alias("found")))
+    model = fit(docs)
+    if model is None:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = docs.withColumn("lang", F.struct("lang", predictor(model)(F.col("text").cast("string")).alias("found")))
     found = found.where(F.col("lang.found.lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang.lang", "lang.found.lang_pred"))

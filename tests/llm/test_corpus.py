@@ -174,6 +174,12 @@ def test_language_held_out(spark):
     assert all(0 <= r.language.score <= 1 for r in found)
 
 
+def test_documents_without_any_label_are_kept(spark):
+    rows = [(1, "some words", None), (2, "слово", None), (3, None, None), (4, "12 ...", None), (5, "", None)]
+    kept = language_id.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
 def test_personal_data(spark):
     # All addresses and numbers are made up for the test.
     rows = [(1, "a.b+c@x-y.org, 10.0.0.1 and 999.1.1.1; +1 (743) 555-3824 é 4111 1111 1111 1111"), (2, None), (3, "@ +1 4111111111111112 " + "7" * 5000)]
