@@ -3,8 +3,8 @@
 A test item is short and a document may be long, so the search is for containment: the share of the item's
 distinct word 5-grams that the document has.  Each item is represented by its MinHash values, the smallest
 hashes of its 5-grams.  How many it takes depends on its size: with a quarter of the set plus one, a document that
-contains three quarters of the item has at least one of them for certain.  Documents are partitioned by size and
-searched only for items that fit into them; what is found is verified on the full sets of 5-grams.
+contains three quarters of the item has at least one of them for certain.  All items are looked up at once; those
+too large for the document are left out, and the others are verified on the full sets of 5-grams.
 """
 
 from __future__ import annotations
