@@ -29,25 +29,34 @@ MATCHES = "array<struct<item_id: long, containment: double>>"
 
 
 class Index(NamedTuple):
-    """MinHash values of some items in order, the item of each, and all items' 5-gram sets."""
+    """MinHash values of some items in order, the item of each, and all items' 5-gram sets.
+
+    ``short`` has the items of fewer than five words: by number of words, then by the hash of the words.
+    """
 
     hashes: np.ndarray
     owner: np.ndarray
     needed: np.ndarray
     sets: list[np.ndarray]
     ids: list[int | None]
+    short: dict[int, dict[int, list[int]]]
 
 
 def build_index(items: list[tuple[int | None, str | None]]) -> Index:
     words = split(pa.array([text for _, text in items], pa.string()), lower=True)
     codes, bounds = windows(words.codes, words.bounds, NGRAM, whole=True)
-    sets = [np.unique(codes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    counts, short = np.diff(words.bounds), {}
+    for n in sorted(set(counts[(counts > 0) & (counts < NGRAM)].tolist())):
+        own, begin = windows(words.codes, words.bounds, n, whole=False)
+        for i in np.flatnonzero(counts == n).tolist():
+            short.setdefault(n, {}).setdefault(int(own[begin[i]]), []).append(i)
+    sets = [np.unique(codes[a:b]) if n >= NGRAM else codes[:0] for a, b, n in zip(bounds[:-1], bounds[1:], counts)]
     sizes = np.array([len(s) for s in sets], np.int64)
     needed = -(-sizes * PERCENT // 100)
     hashes = np.concatenate([*(s[: len(s) - n + 1] for s, n in zip(sets, needed) if len(s)), np.zeros(0, np.uint64)])
     owner = np.repeat(np.arange(len(sets)), np.where(sizes > 0, sizes - needed + 1, 0))
     order = np.argsort(hashes, kind="stable")
-    return Index(hashes[order], owner[order], needed, sets, [i for i, _ in items])
+    return Index(hashes[order], owner[order], needed, sets, [i for i, _ in items], short)
 
 
 def find_items(index: Index, texts: pa.Array, maybe: np.ndarray) -> Iterator[list[dict]]:
@@ -65,6 +74,12 @@ def find_items(index: Index, texts: pa.Array, maybe: np.ndarray) -> Iterator[lis
         both = int(np.isin(index.sets[i], codes[bounds[t] : bounds[t + 1]]).sum())
         if both >= index.needed[i]:
             found.setdefault(t, []).append({"item_id": index.ids[i], "containment": both / len(index.sets[i])})
+    for n, items in index.short.items():
+        codes, bounds = windows(words.codes, words.bounds, n, whole=False)
+        at = np.flatnonzero(np.isin(codes, np.array(list(items), np.uint64)))
+        text = np.searchsorted(bounds, at, side="right") - 1
+        for t, code in sorted(set(zip(text.tolist(), codes[at].tolist()))):
+            found.setdefault(t, []).extend({"item_id": index.ids[i], "containment": 1.0} for i in items[code])
     return (found.get(t, []) for t in range(len(texts)))
 
 
@@ -85,8 +100,8 @@ def matcher(index: Index):
 def contained_items(items: DataFrame, text: Column) -> Column:
     """The test items (columns ``item_id`` and ``text``) that a text contains, as an array of id and containment.
 
-    Words are compared in lower case.  An item of one to four words is only found in a text that consists of the
-    same words.  Items without words are never found; a null or empty text contains none.  Repeated items are
+    Words are compared in lower case.  An item of one to four words is found where a text has the same words
+    in a row.  Items without words are never found; a null or empty text contains none.  Repeated items are
     each reported.  Items are fetched and searched for in blocks, so their number is not limited.
     """
     blocks, held = [], []

@@ -162,6 +162,15 @@ def test_decontamination(spark, docs, texts):
     assert {(r.doc_id, r.item_id) for r in rows} == want and len(want) > 4
 
 
+def test_short_items_inside_longer_documents(spark):
+    texts = ["x One two y z one two", "one", "two one", None, "a b c d e f g", "b c d", ""]
+    items = ["one two", "one", "B c d e", "b d", "one", "", None, "c d e f g"]
+    has = lambda text, item: item and f" {item} ".lower() in f" {text or ''} ".lower()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = decontamination.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, j) for i, t in enumerate(texts) for j, x in enumerate(items) if has(t, x)]
+
+
 def test_language_held_out(spark):
     draw = random.Random(5)
     syllables = {"aa": ["th", "er", "on", "ing"], "bb": ["ei", "sch", "un", "ach"], "cc": ["ció", "que", "lla", "os"]}
