@@ -43,7 +43,7 @@ def frequent_words(words: DataFrame) -> DataFrame:
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow`` over ``(word, n)``: a row for each signature, with ``whole``, a hash of all letters.
+    """For ``mapInArrow``: a row for each signature of each word.
 
     A signature also holds the length that two words one edit apart agree on: their own if a letter was replaced,
     else the shorter one's.  ``longer`` tells the two sides of an inserted letter apart and is null for a replaced one.
@@ -74,21 +74,17 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed += [(sign((p,), size - longer), bool(longer)) for p in range(PARTS) for longer in (0, 1)]
         for signature, longer in signed:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array(whole.view(np.int64)), pa.array([longer] * len(words), pa.bool_()), pa.array(signature)],
-                names=["word", "n", "whole", "longer", "signature"],
+                [batch.column("word"), pa.array([longer] * len(words), pa.bool_()), pa.array(signature)], names=["word", "longer", "signature"]
             )
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``(a, b)`` structs of word and count, each pair of words once, that differ by exactly one edited letter."""
-    signed = cut_lineage(words.mapInArrow(signatures, "word string, n long, whole long, longer boolean, signature long"))
-    side = lambda rows, name: rows.select("signature", F.col("whole").alias(f"whole_{name}"), F.struct("word", "n").alias(name))
-    one_edit = F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1
-    replaced = signed.where("longer is null")
-    # Words of the very same letters are never one edit apart; that is cheaper to see.
-    replaced = side(replaced, "a").join(side(replaced, "b"), "signature").where("whole_a <> whole_b and a.word < b.word")
-    inserted = side(signed.where("not longer"), "a").join(side(signed.where("longer"), "b"), "signature")
-    return replaced.unionByName(inserted).where(one_edit).select("a", "b").distinct()
+    """``(a, b)``: each pair of words once that differ by exactly one edited letter."""
+    signed = words.select("word").mapInArrow(signatures, "word string, longer boolean, signature long")
+    side = lambda kind, name: signed.where(kind).select("signature", F.col("word").alias(name))
+    replaced = side("longer is null", "a").join(side("longer is null", "b"), "signature").where("a < b")
+    inserted = side("not longer", "a").join(side("longer", "b"), "signature")
+    return replaced.unionByName(inserted).where(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct()
 
 
 def spelling_forms(words: DataFrame) -> DataFrame:
@@ -98,9 +94,9 @@ def spelling_forms(words: DataFrame) -> DataFrame:
     frequent of them, the first in code-point order if several are, where it is at least ``LEAD`` times as frequent
     as the word; else null.  ``root`` is where following the forms ends, the word itself if it has none.
     """
-    pairs = near_words(words)
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.groupBy("a.word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("b.n")).alias("less"), "b.word")).alias("best"))
+    pairs = cut_lineage(near_words(words))
+    both = pairs.toDF("word", "near").unionByName(pairs.toDF("near", "word")).join(words.toDF("near", "near_n"), "near")
+    near = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("word"))).alias("best"))
     leads = F.expr(f"-best.less >= {LEAD} * n")
     forms = cut_lineage(words.join(near, "word", "left").select(
         "word", F.when(leads, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
