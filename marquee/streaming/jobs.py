@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.functions.catalog_json import parse_catalog_message
-from marquee.functions.money import price_amount
+from marquee.functions.money import MONEY_SUM, price_amount
 from marquee.functions.time import event_time, window_bounds
-from marquee.operators.catalog_topic import item_prices
+from marquee.operators.catalog_topic import valid_catalog_messages
 from marquee.plans.catalog import catalog_messages_of
 from marquee.plans.catalog_topic import whole_catalog_rows
 from marquee.plans.landing import MESSAGE_ID, bad_messages, land_events
 from marquee.schemas import CATALOG_TOPIC
 from marquee.session import checkpoint_root
 from marquee.sources.sinks import BatchWriter
+from marquee.sources.versions import VersionedTable
 
 DELAY = "1 hour"
 
@@ -89,56 +89,62 @@ def net_sessions_stream(sign_ins: DataFrame, sign_outs: DataFrame, delay: str =
     )
 
 
-def item_sales_stream(
-    carts: DataFrame,
-    checkouts: DataFrame,
-    catalog_messages: DataFrame,
-    delay: str = DELAY,
-    max_gap: str | None = None,
-    catalog_arrival_delay: str | None = None,
-) -> DataFrame:
-    """Hourly item revenue as a three-input stream: carts, checkouts and the catalog topic.
-
-    Carts and checkouts are watermarked on event time.  A static catalog is
-    reduced to current prices and joined as a broadcastable dimension; a
-    streaming catalog is joined row by row (every publish of an item matches),
-    optionally watermarked by its arrival time.  Without ``max_gap`` the
-    cart-checkout join keeps its state for ever, as a key-only join must; with
-    it, a checkout matches cart rows at most ``max_gap`` older and state is
-    evicted once the watermark passes.
+def item_pairs_stream(carts: DataFrame, checkouts: DataFrame, max_gap: str | None = None, delay: str = DELAY) -> DataFrame:
+    """Number of sales per item and checkout hour, from two streams watermarked on event time.
+
+    With ``max_gap``, a checkout matches the cart rows of its cart that are at most that much older, and the join
+    forgets rows once the watermark is past that.  Without it, every cart row is kept for ever.
     """
-    cart_rows = carts.select(
-        "cart_id", "item_id", event_time("timestamp").alias("cart_time")
-    ).withWatermark("cart_time", delay)
-    checkout_rows = checkouts.select(
-        F.col("cart_id").alias("checkout_cart_id"), event_time("timestamp").alias("checkout_time")
-    ).withWatermark("checkout_time", delay)
-    if catalog_messages.isStreaming:
-        parsed = parse_catalog_message(catalog_messages.select("value", "timestamp"), "value", fields=("ListPrice",))
-        prices = parsed.where(F.col("item_id").isNotNull()).select(
-            F.col("item_id").alias("price_item_id"), price_amount("ListPrice").alias("amount"), F.col("timestamp").alias("published")
-        )
-        if catalog_arrival_delay:
-            prices = prices.withColumn("published", F.current_timestamp()).withWatermark("published", catalog_arrival_delay)
-        priced = cart_rows.join(prices, cart_rows.item_id == prices.price_item_id)
-    else:
-        prices = item_prices(catalog_messages).select(F.col("item_id").alias("price_item_id"), "amount")
-        # A static price table joins each micro-batch; Spark broadcasts it only when its estimated size is
-        # under the broadcast threshold and shuffles otherwise.
-        priced = cart_rows.join(prices, cart_rows.item_id == prices.price_item_id)
-    cond = priced.cart_id == checkout_rows.checkout_cart_id
-    if max_gap:
-        cond = cond & (checkout_rows.checkout_time >= priced.cart_time) & (
-            checkout_rows.checkout_time <= priced.cart_time + F.expr(f"INTERVAL {max_gap}")
-        )
-    sold = priced.join(checkout_rows, cond)
-    return (
-        sold.groupBy("item_id", F.window("checkout_time", "1 hour").alias("window"))
-        .agg(F.sum("amount").cast("decimal(28,2)").alias("total_sales"))
-        .select("item_id", *window_bounds("window"), "total_sales")
+    cart_rows = carts.select("cart_id", "item_id", event_time("timestamp").alias("cart_time")).where("item_id is not null").withWatermark("cart_time", delay)
+    checkout_rows = checkouts.select(F.col("cart_id").alias("sold_cart"), event_time("timestamp").alias("checkout_time")).withWatermark("checkout_time", delay)
+    in_time = f" and checkout_time >= cart_time and checkout_time <= cart_time + interval {max_gap}" if max_gap else ""
+    sold = cart_rows.join(checkout_rows, F.expr("cart_id = sold_cart" + in_time))
+    return sold.groupBy("item_id", F.window("checkout_time", "1 hour").alias("window")).agg(F.count("*").alias("pairs")).select(
+        "item_id", *window_bounds("window"), "pairs"
     )
 
 
+def start_prices(catalog_messages: DataFrame, prices: VersionedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table of current list prices from the catalog topic: ``item_id, list_price, amount, offset``.
+
+    Of an item's messages the one with the highest offset holds, however often and in whatever batch it is published.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = valid_catalog_messages(batch).groupBy("item_id").agg(F.max_by("ListPrice", "offset").alias("list_price"), F.max("offset").alias("offset"))
+        new = latest.select("item_id", "list_price", price_amount("list_price").alias("amount"), "offset")
+        known = prices.read(before=batch_id)
+        if known is not None:
+            new = new.join(known.select("item_id", F.col("offset").alias("known")), "item_id", "left").where("known is null or offset > known").drop("known")
+        prices.merge(new, ["item_id"], version=batch_id)
+
+    writer = catalog_messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def start_item_sales(
+    pairs: DataFrame, prices: VersionedTable, table_path: str, checkpoint: str, trigger: dict | None = None, aggregated: bool = False
+) -> StreamingQuery:
+    """Append hourly revenue per item when its window closes, at the price in force then.
+
+    ``pairs`` is the stream of ``item_pairs_stream``.  Its counts meet the price table once, so repeated publishes do
+    not multiply revenue.  Items that the catalog never described drop out.  ``aggregated`` writes the rows of the
+    aggregated sales table, which have the time they were made instead of their window.
+    """
+
+    def priced(batch: DataFrame) -> DataFrame:
+        known = prices.read()
+        if known is None:
+            known = batch.sparkSession.createDataFrame([], "item_id string, amount decimal(18,2)")
+        sales = batch.join(known.select("item_id", "amount"), "item_id").withColumn("total_sales", (F.col("amount") * F.col("pairs")).cast(MONEY_SUM))
+        if aggregated:
+            return sales.select("item_id", F.col("total_sales").alias("purchase_amount"), F.current_timestamp().alias("generated_at"))
+        return sales.select("item_id", "window_start", "window_end", "total_sales")
+
+    writer = pairs.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(BatchWriter(table_path, transform=priced))
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 # ---------------------------------------------------------------- starting queries
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import random
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.time import event_time
 from marquee.plans import catalog, landing, streams
 from marquee.sources.sinks import BatchWriter
+from marquee.sources.versions import VersionedTable
 from marquee.streaming import jobs
 from tests.compare import rows_of_spark
 from tests.streaming_helpers import stage_batches
@@ -209,10 +211,11 @@ def test_sales_stream_equals_batch(spark, scratch_dir):
     sentinel_cart = (4, "2100-01-01T00:00:00", "none", "sentinel-cart")
     sentinel_checkout = (4, "2100-01-01T00:00:00", "sentinel-checkout", 0, "Card")
     messages = spark.createDataFrame(
-        [(0, bytearray(b'{"item_id":"1","ListPrice":"$1,299.00"}')), (1, bytearray(b'{"item_id":"2","ListPrice":"$19.99"}')),
-         (2, bytearray(b'{"item_id":"3"}'))],
+        [(4 * publish + i, bytearray(json.dumps({"item_id": str(i), "ListPrice": price} if price else {"item_id": str(i)}).encode()))
+         for publish in range(4) for i, price in ((1, f"$1,29{publish}.00"), (2, "$19.99"), (3, None))],
         "offset long, value binary",
     ).withColumn("timestamp", F.lit(dt.datetime(2024, 1, 1)))
+    messages.orderBy("offset").repartitionByRange(4, "offset").write.parquet(f"{scratch_dir}/sales-stream/catalog")
     base = os.path.join(scratch_dir, "sales-stream")
     stage_batches(f"{base}/carts", _batches(carts + [sentinel_cart], ["slot", "timestamp", "item_id", "cart_id"], 5), CART_SCHEMA)
     stage_batches(f"{base}/checkouts", _batches(checkouts + [sentinel_checkout],
@@ -225,7 +228,10 @@ def test_sales_stream_equals_batch(spark, scratch_dir):
                        ("1 hour", sales.item_sales_bounded_gap(cart_batch, checkout_batch, messages))):
         name = "gap" if gap else "nogap"
         src = [jobs.stream_parquet(spark, f"{base}/{n}", max_files_per_trigger=1) for n in ("carts", "checkouts")]
-        q = jobs.start_append(jobs.item_sales_stream(*src, messages, max_gap=gap), f"{base}/out-{name}", f"{base}/ckpt-{name}")
+        prices = VersionedTable(spark, f"{base}/prices-{name}")
+        catalog = jobs.stream_parquet(spark, f"{base}/catalog", max_files_per_trigger=1)
+        jobs.start_prices(catalog, prices, f"{base}/ckpt-prices-{name}", {"availableNow": True}).awaitTermination()
+        q = jobs.start_item_sales(jobs.item_pairs_stream(*src, max_gap=gap), prices, f"{base}/out-{name}", f"{base}/ckpt-{name}")
         q.processAllAvailable()
         join_state[name] = sum(
             op["numRowsTotal"] for op in q.lastProgress["stateOperators"] if "Join" in op["operatorName"]
