@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from marquee.schemas import CATALOG_TOPIC_FIELDS
 
 
-def json_text(message: Column, name: str, value: Column) -> Column:
-    """A field's text, numbers as written: a VARIANT keeps neither trailing zeros nor exponents."""
-    written = F.regexp_extract_all(message, F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    number = value.try_cast("double")
-    same = F.get(F.filter(written, lambda text: text.try_cast("double") == number), 0)
-    return F.coalesce(F.when(number.isNotNull(), same), value)
+def json_text(message: Column, variant: Column, name: str) -> Column:
+    """A top-level field's text, numbers as written: a VARIANT keeps neither trailing zeros nor exponents.
+
+    Only where the field is a JSON number is its text looked up in the message, past objects and lists inside it.
+    """
+    value = F.try_variant_get(variant, f"$.{name}", "string")
+    kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
+    own = F.regexp_extract(message, r"(?s)^\s*\{(.*)\}\s*$", 1)
+    for _ in range(3):
+        own = F.regexp_replace(own, r"\{[^{}]*\}|\[[^\[\]]*\]", "null")
+    written = F.regexp_extract(own, f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = F.when(written.try_cast("double") == value.try_cast("double"), written)
+    return F.when(value.rlike("^-?[0-9]") & ~kind.isin("STRING"), F.coalesce(same, value)).otherwise(value)
 
 
 def parse_catalog_message(
@@ -46,7 +53,7 @@ def parse_catalog_message(
         *[c for c in df.columns if c != "item_id" and c not in fields],
         *extra,
         F.when(id_type == "STRING", F.try_variant_get(F.col("_variant"), "$.item_id", "string")).alias("item_id"),
-        *[json_text(text, name, F.try_variant_get(F.col("_variant"), f"$.{name}", "string")).alias(name) for name in fields],
+        *[json_text(text, F.col("_variant"), name).alias(name) for name in fields],
     )
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.time import event_time, is_zoned, seconds_between, utc_date
+from marquee.functions.time import event_time, is_zoned, seconds_between, utc_date, window_bounds
 from marquee.operators.dedup import first_per_key
 from marquee.plans.duckdb_sql import event_time_sql
 from marquee.session import use_utc
@@ -90,3 +90,37 @@ DEDUP_CART_ADDS_SQL = """
 SELECT msg_key, msg_partition, msg_offset, arrived, "timestamp", event_name, item_id, user_id, cart_id
 FROM cart_adds QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY arrived, msg_partition, msg_offset) = 1
 """
+
+
+def topic_volume(wire: DataFrame) -> DataFrame:
+    """Each topic's messages per hour beside its usual number at that hour of day: ``topic, window_start, window_end, messages, usual, ratio``.
+
+    An hour in which any topic sends has a row for every topic, with 0 for a silent one.  ``usual`` is the median over all
+    days, silent hours among them.  A message captured twice counts once.
+    """
+    once = wire.dropDuplicates(["topic", "partition", "offset"])
+    hourly = once.groupBy("topic", F.window("timestamp", "1 hour").alias("window")).agg(F.count("*").alias("messages"))
+    # One row per hour, then one for each topic; topics are as few as the producers' configuration lists.
+    topics = hourly.agg(F.collect_set("topic").alias("topics"))
+    grid = hourly.select("window").distinct().join(F.broadcast(topics)).select("window", F.explode("topics").alias("topic"))
+    filled = grid.join(hourly, ["topic", "window"], "left").select("topic", *window_bounds("window"), F.coalesce("messages", F.lit(0)).alias("messages"))
+    hour_of_day = F.pmod(F.floor(F.unix_seconds("window_start") / 3600), F.lit(24)).alias("hour")
+    usual = filled.groupBy("topic", hour_of_day).agg(F.median("messages").alias("usual"))
+    return filled.select("*", hour_of_day).join(usual, ["topic", "hour"]).select(
+        "topic", "window_start", "window_end", "messages", "usual", F.when(F.col("usual") > 0, F.col("messages") / F.col("usual")).alias("ratio")
+    )
+
+
+def topic_volume_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return topic_volume(read_table(spark, data_dir, "wire_messages"))
+
+
+TOPIC_VOLUME_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS h FROM wire_messages),
+c AS (SELECT t.topic, w.h, count(m.topic) AS n FROM (SELECT DISTINCT topic FROM m) t CROSS JOIN (SELECT DISTINCT h FROM m) w
+      LEFT JOIN m ON m.topic = t.topic AND m.h = w.h GROUP BY ALL)
+SELECT topic, h AS window_start, h + INTERVAL 1 HOUR AS window_end, n AS messages,
+       median(n) OVER (PARTITION BY topic, hour(h)) AS usual, n / nullif(median(n) OVER (PARTITION BY topic, hour(h)), 0) AS ratio
+FROM c
+"""
