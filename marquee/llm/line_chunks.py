@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import cut_lineage, in_small_batches
-from marquee.llm.words import BYTE_STEP, IS_SPACE, WORD_STEP, mix, slices, span_codes, text_bytes
+from marquee.llm.words import BYTE_STEP, IS_SPACE, WORD_STEP, mix, slices, span_codes, split, text_bytes, windows
 from marquee.sources.tables import read_table
 
 CHUNKS = "doc_id long, text_hash long, start int, stop int, code long"
+#: Documents count as near copies from this share of equal sketch places on.  It is below the similarity of 0.75 that near
+#: duplicates have, by over twice the standard deviation of so many places.
+NEAR, PLACES, NGRAM = 0.65, 128, 5
 
 
 def line_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +79,39 @@ def repeated_runs(chunks: DataFrame) -> DataFrame:
     )
 
 
+def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the least hash of each text's word n-grams in each of ``PLACES`` ranges."""
+    for batch in slices(batches, "text"):
+        words = split(batch.column("text"), lower=True)
+        codes, bounds = windows(words.codes, words.bounds, NGRAM, whole=True)
+        least = np.full((batch.num_rows, PLACES), np.iinfo(np.uint32).max, np.uint32)
+        row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+        np.minimum.at(least, (row, (codes % np.uint64(PLACES)).astype(np.int64)), (codes >> np.uint64(32)).astype(np.uint32))
+        sketch = pa.array([own.tobytes() for own in least], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), sketch], names=["doc_id", "text_hash", "sketch"])
+
+
+def near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: those pairs of documents whose sketches are alike."""
+    for batch in batches:
+        own, source = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, PLACES) for c in ("sketch", "source_sketch"))
+        filled = (np.minimum(own, source) < np.iinfo(np.uint32).max).sum(1)
+        near = ((own == source) & (own < np.iinfo(np.uint32).max)).sum(1) >= NEAR * np.maximum(filled, 1)
+        yield batch.select(PAIR).filter(pa.array(near))
+
+
+PAIR = ["doc_id", "text_hash", "source_id", "source_hash"]
+
+
+def without_near_copies(runs: DataFrame, read: DataFrame) -> DataFrame:
+    """The runs but for those that a document shares with one that it is a near copy of.  Exact copies keep all."""
+    known = cut_lineage(read.mapInArrow(sketches, "doc_id long, text_hash long, sketch binary"))
+    pairs = runs.select(*PAIR).distinct().join(known, PAIR[:2]).join(known.toDF("source_id", "source_hash", "source_sketch"), PAIR[2:])
+    near = pairs.mapInArrow(near_pairs, ", ".join(f"{name} long" for name in PAIR))
+    exact = runs.where("text_hash = source_hash").select(*PAIR[:2]).distinct()
+    return runs.join(near.join(exact, PAIR[:2], "left_anti"), PAIR, "left_anti")
+
+
 def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
     """What is left of each text without those runs that equal their source, and the number of lines removed."""
     left, removed = [], []
@@ -93,7 +129,7 @@ def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, pa.int64())], names=["text", "removed_lines"])
 
 
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
+def without_repeated_chunks(docs: DataFrame, spare_near_copies: bool = False) -> DataFrame:
     """The documents with repeated runs of lines cut from ``text``, and ``removed_lines``, their number of lines.
 
     Needs columns ``doc_id`` and ``text``; all columns are kept.  A line goes when, together with the line before or
@@ -101,11 +137,18 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     is still left somewhere before.  A line that repeats without a neighbour is never removed.  Rows without an id are
     returned unchanged, as is a null or empty text.  Rows that repeat both id and text count as one document.
     A column named ``removed_lines`` is replaced.
+
+    ``spare_near_copies``: lines that a document shares with one that it is a near copy of stay, so that both can still be
+    recognised and one of them be dropped whole.
     """
-    others = [f"`{c}`" for c in docs.columns if c not in ("doc_id", "text", "removed_lines")]
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct(F.lit(0), *others).alias("others"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "removed_lines")]
+    # A struct has at least one field; fields are found by position, whatever they are called.
+    held = F.struct(F.lit(0).alias("_0"), *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(others, 1)])
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), held.alias("others"))
     read = in_small_batches(keyed).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "text_hash")
     runs = cut_lineage(repeated_runs(cut_lineage(read.mapInArrow(line_chunks, CHUNKS))))
+    if spare_near_copies:
+        runs = cut_lineage(without_near_copies(runs, read))
 
     source = ["source_id", "source_hash", "source_start", "source_stop"]
     wanted = runs.select(*source).distinct().groupBy("source_id", "source_hash").agg(
@@ -127,7 +170,7 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     left = cut(F.when(F.col("runs").isNotNull(), F.col("text").cast("string")), F.col("runs"))
     return (
         keyed.join(found, ["doc_id", "text_hash"], "left").withColumn("left", left)
-        .select("doc_id", F.coalesce("left.text", "text").alias("text"), *(f"others.{c}" for c in others), "left.removed_lines")
+        .select("doc_id", F.coalesce("left.text", "text").alias("text"), *(F.col(f"others._{i}").alias(c) for i, c in enumerate(others, 1)), "left.removed_lines")
     )
 
 
@@ -139,9 +182,11 @@ def line_chunks_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages; ``n_chars`` is renewed.
 
-    Those of which only white space is left are dropped, so an exact copy of several lines goes whole.
+    Those of which only white space is left are dropped.  So an exact copy of several lines goes
+    whole.  A near copy stays whole: what would be left of it no longer shows what it is, so it is for a search for
+    near-duplicates to drop.
     """
-    left = without_repeated_chunks(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"(?U)\S"))
+    left = without_repeated_chunks(docs, spare_near_copies=True).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"(?U)\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return left.select(docs.columns)
+    return left.select(*[f"`{c}`" for c in docs.columns])

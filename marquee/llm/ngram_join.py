@@ -278,4 +278,4 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Rows without an id and texts without words are kept.
     """
     later = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(later, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

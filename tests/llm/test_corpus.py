@@ -286,3 +286,24 @@ def test_near_duplicates_of_texts_that_share_an_id(spark):
     rows = [(1, text), (1, text), (2, other), (2, other), (3, f"{text} end"), (3, "all else is new in here"), (4, None), (4, "")]
     found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, found)) == [(1, 16, 1), (1, 16, 1), (2, 16, 2), (2, 16, 2), (3, 2, 3), (3, 17, 1), (4, 0, 4), (4, 0, 4)]
+
+
+def test_near_copies_that_share_lines_go_whole(spark):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    line = lambda: " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(12))
+    shared = "\n".join(line() for _ in range(4))
+    docs = {i: [line() for _ in range(24)] for i in range(20)}
+    # Made for the test: every document has a near copy with two lines changed, one has an exact copy, two share a passage.
+    for i in range(20):
+        docs[100 + i] = [line() if k in (3, 9) else text for k, text in enumerate(docs[i])]
+    docs[150] = docs[0]
+    texts = {i: "\n".join(lines) for i, lines in docs.items()} | {200: f"{line()}\n{shared}\n{line()}", 201: f"{line()}\n{shared}\n{line()}"}
+    table = spark.createDataFrame([(i, t, "en", 1, 2) for i, t in texts.items()], ["doc_id", "text", "lang", "col1", "a.b"])
+    cut = corpus_pipeline.remove_repeated_lines(spark, table, "")
+    left = corpus_pipeline.remove_near_duplicates(spark, cut, "")
+    assert left.columns == table.columns
+    found = {r.doc_id: r.text for r in left.collect()}
+    assert set(found) == {*range(20), 200, 201} and all(found[i] == texts[i] for i in [*range(20), 200])
+    assert shared not in found[201] and len(found[201].split("\n")) == 2
