@@ -2,7 +2,9 @@
 
 The patterns find well-formed e-mail and IP addresses, payment cards and phone numbers.  The field learns from them
 what whole spans of each kind look like and scores candidate spans in the rest of the text, such as a phone number
-without its plus sign.  A dynamic program over entities of bounded length picks boundaries and kinds together.
+without its plus sign.  It would learn to reject just those if it saw only what the patterns find, so it also learns from
+places where the cues that the patterns need are hidden.  A dynamic program over entities of bounded length picks
+boundaries and kinds together.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ SAMPLE_TEXTS, PLACES_PER_TEXT, SAMPLE_PLACES = 4000, 4, 400
 #: The longest entity in tokens, and the characters looked at on either side of a place to learn from.
 ENTITY_TOKENS, CONTEXT = 14, 60
 #: How much more likely an entity must be than none.
-MARGIN = 4.0
+MARGIN = 1.0
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 #: Text that could hold an entity: an at sign, or at least seven digits close together.
 PLACE = re.compile(r"[@0-9](?:(?<=@)|(?:[^\w\n]{0,3}[0-9]){6})")
@@ -186,6 +188,31 @@ def further_spans(text: str, base: list[tuple[int, int, int]], weights: np.ndarr
     return found
 
 
+def hide_cues(text: str) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:
+    """A place's phone numbers and cards written as the patterns miss them, each in a text of its own with all its spans.
+
+    Numbers as long as a card's whose last digit is wrong are written in the same ways and stay no entity.
+    """
+    grouped = lambda number: [mark.join(re.findall("[0-9]{1,4}", re.sub("[^0-9]", "", number))) for mark in "./"]
+    for m in re.finditer(r"\b[0-9]{16,19}\b", text):
+        if not luhn(m[0]):
+            for form in grouped(m[0]):
+                changed = text[: m.start()] + form + text[m.end() :]
+                yield changed, base_spans(changed)
+    for kind, a, b in base_spans(text):
+        own = text[a:b]
+        if KINDS[kind] == "phone":
+            forms = [own[1:], re.sub(r"^\+[0-9]{1,3}[ .-]+", "", own)]
+        elif KINDS[kind] == "card":
+            forms = grouped(own)
+        else:
+            continue
+        for form in forms:
+            changed = text[:a] + form + text[b:]
+            hidden = (kind, a, a + len(form))
+            yield changed, [s for s in base_spans(changed) if s[2] <= a or s[1] >= hidden[2]] + [hidden]
+
+
 def gather_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: some neighbourhoods with digits or at signs of each text."""
     for batch in batches:
@@ -202,7 +229,8 @@ def fit(docs: DataFrame) -> np.ndarray | None:
     drawn = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= 1_000_003 * share)
     drawn = drawn.where(F.col("text").rlike("@|[0-9]"))
     places = drawn.mapInArrow(gather_places, "place string").distinct().orderBy(F.xxhash64("place")).limit(SAMPLE_PLACES)
-    return learn([(p, base_spans(p)) for p in sorted(r.place for r in places.collect())])
+    known = sorted(r.place for r in places.collect())
+    return learn([(p, base_spans(p)) for p in known] + [changed for p in known for changed in hide_cues(p)])
 
 
 def finder(weights: np.ndarray | None):

@@ -210,6 +210,35 @@ def test_field_finds_phone_without_plus_sign():
     assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in found] == [("phone", "(743) 555-3824")]
 
 
+def test_field_finds_what_the_patterns_miss(spark):
+    # All texts and numbers are made up for the test; learned from well-formed entities, tried on others in other words.
+    draw = random.Random(5)
+
+    def number(n: int, valid: bool) -> str:
+        while True:
+            digits = str(draw.randint(10 ** (n - 1), 10**n - 1))
+            if personal_data.luhn(digits) == valid:
+                return digits
+
+    local = lambda: f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+    dotted = lambda digits: ".".join(digits[i : i + 4] for i in range(0, 16, 4))
+    words = lambda letters: " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(draw.randint(3, 9)))
+    seen = [lambda: f"+1 {local()}", lambda: number(16, True), lambda: number(16, False), lambda: f"{words('xyz')[:3]}.7@mail.example.com", lambda: number(40, True)]
+    train = [(i, f"{words('abcdefgh')} {seen[i % 5]()} {words('abcdefgh')}") for i in range(600)]
+    weights = personal_data.fit(spark.createDataFrame(train, "doc_id long, text string"))
+
+    forms = [("phone", local), ("card", lambda: dotted(number(16, True))), (None, lambda: number(16, False)), (None, lambda: dotted(number(16, False))), (None, lambda: f"{number(12, True)}a{number(9, True)}")]
+    right = found = there = 0
+    for i in range(500):
+        kind, form = forms[i % 5]
+        entity, before = form(), words("mnopqrst")
+        text = f"{before} {entity} {words('mnopqrst')}"
+        assert not personal_data.base_spans(text) or kind is None
+        own = {(personal_data.KINDS[k], text[a:b]) for k, a, b in personal_data.further_spans(text, personal_data.base_spans(text), weights)}
+        right, found, there = right + ((kind, entity) in own), found + len(own), there + (kind is not None)
+    assert right >= 0.9 * there and right >= 0.9 * found, (right, found, there)
+
+
 def test_fingerprints_estimate_weighted_similarity(docs, texts):
     changed = docs.withColumn("other", F.concat_ws(" ", F.substr("text", F.lit(1), F.lit(200)), F.lit("and more words")))
     made = fingerprints.fingerprints(changed, "doc_id", {"text": "a", "other": "b"})
