@@ -77,6 +77,38 @@ def registration_counts_stream(
     )
 
 
+def start_late_split(
+    registrations: DataFrame, timely_path: str, late_path: str, checkpoint: str, delay_seconds: int = 3600, trigger: dict | None = None
+) -> StreamingQuery:
+    """Part a stream of registrations into rows that still count in their hour and rows that come too late.
+
+    A watermarked count drops late rows without a trace.  Here the same rule is applied first: a row is late if its
+    hour ended ``delay_seconds`` or more before the latest event time known when the batch before began.  Late rows go to
+    their own table with that ``watermark``; a count that streams ``timely_path`` then has nothing to drop.  Rows without
+    an event time are in neither.  A batch that runs again after a failure decides as before.
+    """
+    hour = 3600 * 1_000_000
+
+    def latest_until(spark: SparkSession, batch_id: int) -> int | None:
+        return spark.read.parquet(f"{checkpoint}/latest_times/{batch_id}").first()[0] if batch_id >= 0 else None
+
+    def part(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed = batch.withColumn("event_time", event_time("timestamp")).where("event_time is not null")
+        known = [timed.agg(F.unix_micros(F.max("event_time"))).first()[0], latest_until(spark, batch_id - 1)]
+        latest = max((t for t in known if t is not None), default=None)
+        spark.createDataFrame([(latest,)], "latest long").write.mode("overwrite").parquet(f"{checkpoint}/latest_times/{batch_id}")
+        before = latest_until(spark, batch_id - 2)
+        watermark = F.lit(None if before is None else before - delay_seconds * 1_000_000).cast("long")
+        start = F.floor(F.unix_micros("event_time") / hour) * hour
+        late = F.coalesce(start + hour <= watermark, F.lit(False))
+        dropped = lambda rows: rows.where(late).withColumns({"window_start": F.timestamp_micros(start), "watermark": F.timestamp_micros(watermark)})
+        BatchWriter(timely_path, lambda rows: rows.where(~late).drop("event_time"), {late_path: dropped})(timed, batch_id)
+
+    writer = registrations.writeStream.option("checkpointLocation", checkpoint).foreachBatch(part)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def net_sessions_stream(sign_ins: DataFrame, sign_outs: DataFrame, delay: str = DELAY) -> DataFrame:
     """Sign-ins minus sign-outs per hour from two watermarked streams; the slower watermark governs."""
     ins = sign_ins.select(event_time("timestamp").alias("event_time"), F.lit(1).alias("delta")).withWatermark("event_time", delay)

@@ -94,6 +94,24 @@ def test_stream_equals_replay(spark, scratch_dir):
         assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
 
 
+def test_late_rows_leave_as_second_output(spark, scratch_dir):
+    rows = _random_rows(seed=5, n=90) + [(30, "2024-01-01T00:10:00")]
+    frames = _slot_frames(rows)
+    base = os.path.join(scratch_dir, "late-split")
+    for part, first in ((frames[:14], 0), (frames[14:], 14)):
+        stage_batches(f"{base}/in", part, REG_SCHEMA, start=first)
+        source = jobs.stream_parquet(spark, f"{base}/in", max_files_per_trigger=1)
+        query = jobs.start_late_split(source, f"{base}/timely", f"{base}/late", f"{base}/ckpt")
+        query.processAllAvailable()
+        query.stop()
+    late, timely = spark.read.parquet(f"{base}/late"), spark.read.parquet(f"{base}/timely")
+    want = streams.late_registrations(_frame(spark, rows))
+    assert rows_of_spark(late, want.columns) == rows_of_spark(want) and want.count() > 3
+    assert late.count() + timely.count() == len(rows) - 1
+    counted = timely.groupBy(F.window(event_time("timestamp"), "1 hour")["start"].alias("window_start")).agg(F.count("*").alias("registrations"))
+    assert rows_of_spark(counted) == rows_of_spark(streams.streamed_registration_counts(_frame(spark, rows)), counted.columns)
+
+
 def test_restart_from_checkpoint(spark, scratch_dir):
     rows = _random_rows(seed=11)
     frames = _slot_frames(rows) + [_sentinel(1000)]
