@@ -20,7 +20,7 @@ def json_text(message: Column, variant: Column, name: str) -> Column:
     own = F.regexp_extract(message, r"(?s)^\s*\{(.*)\}\s*$", 1)
     for _ in range(3):
         own = F.regexp_replace(own, r"\{[^{}]*\}|\[[^\[\]]*\]", "null")
-    written = F.regexp_extract(own, f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    written = F.regexp_extract(own, f'(?s)^.*"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
     same = F.when(written.try_cast("double") == value.try_cast("double"), written)
     return F.when(value.rlike("^-?[0-9]") & ~kind.isin("STRING"), F.coalesce(same, value)).otherwise(value)
 
@@ -36,10 +36,12 @@ def parse_catalog_message(
     The value is parsed once into a VARIANT column, from which ``item_id`` is
     read when it is a JSON string (NULL otherwise) and each requested field as
     text: strings as they are, numbers as their JSON text, a missing or null
-    field NULL.  Field names are case-sensitive.  With ``with_shape`` the rows
+    field NULL.  Field names are case-sensitive, and of a repeated field the last
+    one holds, which is a setting of the session and is switched on here.  With ``with_shape`` the rows
     also get ``is_object`` (the value is a JSON object) and ``item_id_type``
     (the JSON type of item_id), which quarantine reports need.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.withColumn("_variant", F.try_parse_json(F.col(value).cast("string")))
     id_type = F.schema_of_variant(F.try_variant_get(F.col("_variant"), "$.item_id", "variant"))
     extra = []

@@ -59,6 +59,7 @@ def test_numbers_keep_their_text_whatever_is_nested(spark):
         '{"item_id":"1","ListPrice":20.00}': "20.00", '{"item_id":"1","more":{"ListPrice":20},"ListPrice":"20.00"}': "20.00",
         '{"item_id":"1","more":{"ListPrice":20.0},"ListPrice":20.00}': "20.00", '{"more":[{"a":{"ListPrice":1}}],"ListPrice":1.0,"item_id":"1"}': "1.0",
         '{"item_id":"1","ListPrice":2e1}': "2e1", '{"item_id":"1","ListPrice":null}': None, '{"item_id":"1","ListPrice":true}': "true",
+        '{"item_id":"1","ListPrice":7.10,"ListPrice":7.20}': "7.20", '{"item_id":"1","ListPrice":7.10,"ListPrice":"7.1"}': "7.1",
     }
     rows = spark.createDataFrame([(t,) for t in texts], "value string").selectExpr("value", "value as written")
     assert {r.written: r.ListPrice for r in parse_catalog_message(rows, "value", fields=("ListPrice",)).collect()} == texts
