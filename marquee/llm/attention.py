@@ -116,14 +116,29 @@ class Attention:
     def hidden(self, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """What is known after each slot from ``CONTEXT`` on, for the windows in the rows, and the values on the way there."""
         w = self.w
-        x = w["embed"][slots] + w["place"]
+        x = w["embed"].take(slots, 0)
+        x += w["place"]
         late = x[:, CONTEXT:]
         q, k, v = late @ (w["query"] * np.float32(WIDTH**-0.5)), x @ w["key"], x @ w["value"]
-        seen, total = powers(q @ k.transpose(0, 2, 1) + (w["back"][BACK] + LATER))
-        mixed = seen @ v / total
-        h = late + mixed @ w["join"]
-        up = np.maximum(h @ w["up"] + w["up_bias"], 0)
-        return h + up @ w["down"], up, h, mixed, seen, total, q, k, v, x
+        seen = q @ k.transpose(0, 2, 1)
+        seen += w["back"][BACK] + LATER
+        seen, total = powers(seen)
+        mixed = seen @ v
+        mixed /= total
+        h = mixed @ w["join"]
+        h += late
+        up = h @ w["up"]
+        up += w["up_bias"]
+        np.maximum(up, 0, out=up)
+        known = up @ w["down"]
+        known += h
+        return known, up, h, mixed, seen, total, q, k, v, x
+
+    def classes(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How likely each class is to follow, and the sum over all classes."""
+        logits = known @ self.w["class"]
+        logits += self.w["class_bias"]
+        return powers(logits)
 
     def scores(self, slots: np.ndarray, bounds: np.ndarray, members: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
@@ -135,7 +150,7 @@ class Attention:
         for at in range(0, len(starts), SCORED):
             own = text[at : at + SCORED]
             place = starts[at : at + SCORED, None] + np.arange(WINDOW)
-            classes, every = powers(self.hidden(padded[place])[0] @ self.w["class"] + self.w["class_bias"])
+            classes, every = self.classes(self.hidden(padded[place])[0])
             place = place[:, CONTEXT:]
             found = np.take_along_axis(classes, label[place][..., None], 2) / every
             found = np.log(np.maximum(found[..., 0], 1e-30)) + chance[place]
@@ -149,45 +164,64 @@ class Trainer:
     def __init__(self, weights: np.ndarray, label: np.ndarray):
         self.model = Attention(weights, label)
         self.mean, self.square, self.steps = np.zeros_like(weights), np.zeros_like(weights), 0
+        self.gradient = np.zeros_like(weights)
+        self.g = unflatten(self.gradient)
 
     def step(self, slots: np.ndarray, real: np.ndarray) -> None:
         """One step on windows of ``WINDOW + 1`` slots; ``real`` marks those after ``CONTEXT`` that belong to the text."""
-        w, gradient = self.model.w, np.zeros_like(self.mean)
-        g = unflatten(gradient)
+        w, g, gradient = self.model.w, self.g, self.gradient
+        g["embed"][:] = 0
         known, up, h, mixed, seen, total, q, k, v, x = self.model.hidden(slots[:, :-1])
         seen /= total
-        target, flat = self.model.label[slots[:, CONTEXT + 1 :][real]], known[real]
-        classes, total = powers(flat @ w["class"] + w["class_bias"])
-        classes /= total
-        classes[np.arange(len(target)), target] -= 1
-        classes /= len(target)
-        g["class"][:], g["class_bias"][:] = flat.T @ classes, classes.sum(0)
-        d_known = np.zeros_like(known)
-        d_known[real] = classes @ w["class"].T
-
-        matrix = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+        flat = lambda a: a.reshape(-1, a.shape[-1])
+        matrix = lambda a, b: flat(a).T @ flat(b)
+        # Sums over short rows and over long columns are products with ones, which are several times faster.
+        column = lambda a: np.ones(a.size // a.shape[-1], np.float32) @ flat(a)
+
+        share = real.reshape(-1, 1) / np.float32(max(real.sum(), 1))
+        classes, total = self.model.classes(flat(known))
+        classes *= share / total
+        target = self.model.label[slots[:, CONTEXT + 1 :]].ravel()
+        classes.ravel()[np.arange(len(target)) * CLASSES + target] -= share[:, 0]
+        g["class"][:], g["class_bias"][:] = matrix(known, classes), column(classes)
+        d_known = (classes @ w["class"].T).reshape(known.shape)
+
         g["down"][:] = matrix(up, d_known)
-        d_up = (d_known @ w["down"].T) * (up > 0)
-        g["up"][:], g["up_bias"][:] = matrix(h, d_up), d_up.sum((0, 1))
-        d_h = d_known + d_up @ w["up"].T
+        d_up = d_known @ w["down"].T
+        d_up *= up > 0
+        g["up"][:], g["up_bias"][:] = matrix(h, d_up), column(d_up)
+        d_h = d_up @ w["up"].T
+        d_h += d_known
         g["join"][:] = matrix(mixed, d_h)
         d_mixed = d_h @ w["join"].T
         d_seen = d_mixed @ v.transpose(0, 2, 1)
-        d_seen = seen * (d_seen - (d_seen * seen).sum(-1, keepdims=True))
-        g["back"][:] = np.bincount(BACK.ravel(), d_seen.sum(0).ravel(), WINDOW)
+        d_seen -= (d_mixed * mixed) @ np.ones((WIDTH, 1), np.float32)
+        d_seen *= seen
+        g["back"][:] = np.bincount(BACK.ravel(), column(d_seen.reshape(len(slots), -1)), WINDOW)
         d_q, d_k, d_v = d_seen @ k, d_seen.transpose(0, 2, 1) @ q, seen.transpose(0, 2, 1) @ d_mixed
         scale = np.float32(WIDTH**-0.5)
         g["query"][:], g["key"][:], g["value"][:] = matrix(x[:, CONTEXT:], d_q) * scale, matrix(x, d_k), matrix(x, d_v)
-        d_x = d_k @ w["key"].T + d_v @ w["value"].T
-        d_x[:, CONTEXT:] += d_h + d_q @ w["query"].T * scale
-        g["place"][:] = d_x.sum(0)
-        at = slots[:, :-1].ravel()
-        order = np.argsort(at, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(at[order]) != 0))
-        g["embed"][at[order][first]] = np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first)
+        d_x = flat(d_k) @ w["key"].T
+        d_x += flat(d_v) @ w["value"].T
+        d_x = d_x.reshape(x.shape)
+        d_h += d_q @ (w["query"].T * scale)
+        d_x[:, CONTEXT:] += d_h
+        g["place"][:] = column(d_x.reshape(len(slots), -1)).reshape(WINDOW, WIDTH)
+        # Two numbers are added at a time, as the parts of a complex one.
+        half = WIDTH // 2
+        at = slots[:, :-1].reshape(-1, 1) * np.int64(half) + np.arange(half)
+        np.add.at(g["embed"].reshape(-1).view(np.complex64), at.ravel(), d_x.reshape(-1).view(np.complex64))
 
         self.steps += 1
-        self.mean += np.float32(0.1) * (gradient - self.mean)
-        self.square += np.float32(0.01) * (gradient * gradient - self.square)
+        self.mean *= np.float32(0.9)
+        self.mean += np.float32(0.1) * gradient
+        gradient *= gradient
+        gradient *= np.float32(0.01)
+        self.square *= np.float32(0.99)
+        self.square += gradient
         scale = RATE / (1 - 0.9**self.steps) * (1 - 0.99**self.steps) ** 0.5
-        self.model.weights -= np.float32(scale) * self.mean / (np.sqrt(self.square) + np.float32(1e-8))
+        change = np.sqrt(self.square)
+        change += np.float32(1e-8)
+        np.divide(self.mean, change, out=change)
+        change *= np.float32(scale)
+        self.model.weights -= change

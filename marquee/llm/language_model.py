@@ -2,8 +2,8 @@
 
 1. Every task counts which subword follows which in its training documents; the counts are added up over the corpus.
 2. The most frequent subwords get slots, slots with like neighbours a class, and the counts tell a class's members apart.
-3. The attention model learns to predict classes.  Tasks train their own copies from the same start on their documents,
-   and the copies are averaged; a share of the documents that does not depend on the corpus's size takes part.
+3. The attention model learns to predict classes from every training document.  Tasks train their own copies from the
+   same start on their documents, and the copies are averaged.
 4. All texts are scored in overlapping windows.  Each tile of documents also keeps its words.  Its distinct words
    meet those of other tiles to be counted, and the corpus-wide counts return to the tile.
 """
@@ -27,9 +27,9 @@ from marquee.sources.tables import read_table
 
 #: One document in so many is held out from everything that is learned.
 HELD_OUT = 10
-#: The part of the training documents that the attention model reads, and the subwords it reads at least; a small corpus is read repeatedly.
-READ, LEAST_READ = 1 / 32, 4_000_000
-#: How often the copies of the model are averaged.
+#: The subwords that the attention model reads at least; a small corpus is read repeatedly.
+LEAST_READ = 4_000_000
+#: How often the copies of the model are averaged.  Each training document belongs to one of the rounds.
 ROUNDS = 2
 #: Pairs of subwords that a task gathers before it adds them up.
 GATHERED = 4_000_000
@@ -145,11 +145,10 @@ def learn(training: DataFrame, path: str) -> Model:
     weights = attention.first_weights(np.bincount(label, table.sum(0), CLASSES))
     model = Model(slot, rare, weights, label, attention.member_chances(table, label))
 
-    passes = max(READ, LEAST_READ / max(total.sum(), 1)) / ROUNDS
+    times = max(1.0, LEAST_READ / max(total.sum(), 1))
     for turn in range(ROUNDS):
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-        own = training.where((part >= turn * min(passes, 1 / ROUNDS)) & (part < (turn + 1) * min(passes, 1 / ROUNDS)))
-        copies = own.mapInArrow(train_copy(path, model, max(1.0, passes * ROUNDS)), "weights array<float>, taught long")
+        own = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
+        copies = own.mapInArrow(train_copy(path, model, times), "weights array<float>, taught long")
         average = copies.select("taught", F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(
             (F.sum(F.col("weight") * F.col("taught")) / F.sum("taught")).alias("weight")
         ).toArrow()

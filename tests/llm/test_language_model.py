@@ -39,6 +39,22 @@ def test_held_out_texts_are_likelier_than_by_word_frequency(spark, sf001):
     assert found["sum(score)"] > found["sum(base_score)"]
 
 
+def test_every_training_document_teaches_the_attention_model(spark, monkeypatch, tmp_path):
+    def noted(path, model, times):
+        def run(batches):
+            for batch in batches:
+                for i in batch["doc_id"].to_pylist():
+                    (tmp_path / str(i)).touch()
+            yield from ()
+
+        return run
+
+    monkeypatch.setattr(language_model, "LEAST_READ", 1)
+    monkeypatch.setattr(language_model, "train_copy", noted)
+    language_model.learn(spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text"), tokenizer_file())
+    assert {int(p.name) for p in tmp_path.iterdir()} == set(range(200))
+
+
 def test_no_documents_have_no_scores(spark):
     assert language_model.text_scores(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file()).count() == 0
 
