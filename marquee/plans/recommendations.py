@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,8 +78,10 @@ def similar_movies_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 #: How much a view, a cart row and a purchase say about a user's taste.
 VIEWED, ADDED, BOUGHT = 1.0, 3.0, 6.0
-#: Purchases of a user up to which a slightly longer list of candidates is sure to hold enough new movies.
-FEW_PURCHASES = 40
+#: Users and movies whose factors meet in one task at most, and the fewest blocks of users.
+USERS_AT_ONCE, ITEMS_AT_ONCE, USER_BLOCKS = 400_000, 262_144, 64
+#: Users and movies that are multiplied at once, few enough for their scores to stay in the processor's cache.
+SCORED_USERS, SCORED_ITEMS = 512, 512
 
 
 def tastes(views: DataFrame, carts: DataFrame, checkouts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -98,26 +102,107 @@ def _numbered(ids: DataFrame, name: str, number: str, buckets: int = 1024) -> Da
     return ids.select(name).distinct().withColumn("bucket", bucket).select(name, ((place - 1) * buckets + F.col("bucket")).cast("int").alias(number))
 
 
+def _first(row: np.ndarray, place: np.ndarray, score: np.ndarray, top: int) -> tuple[np.ndarray, ...]:
+    """The ``top`` entries of each row by score, then by place."""
+    order = np.lexsort((place, -score, row))
+    row = row[order]
+    keep = np.arange(len(row)) - np.searchsorted(row, row) < top
+    return row[keep], place[order][keep], score[order][keep]
+
+
+def _best_new(users: np.ndarray, items: np.ndarray, names: np.ndarray, bought: np.ndarray, top: int) -> tuple[np.ndarray, ...]:
+    """``(row, name, score)`` of each user's ``top`` items by the product of their factors.
+
+    ``items`` come by falling length.  A product is at most that of both lengths, so a user is done once the items left
+    are too short to enter the list.  ``bought`` has the sorted codes ``row * len(items) + place`` of what is left out.
+    """
+    lengths = [np.sqrt(np.einsum("ij,ij->i", x, x, dtype=np.float64)) for x in (users, items)]
+    least = np.full(len(users), np.finfo(np.float32).min)
+    kept, new, waiting = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32)), [], 0
+    for at in range(0, len(items), SCORED_ITEMS):
+        # A little more than the bound, since the products are rounded.
+        open_rows = np.flatnonzero(lengths[0] * lengths[1][at] * 1.0001 + 1e-30 >= least)
+        if not len(open_rows):
+            break
+        scores = users[open_rows] @ items[at : at + SCORED_ITEMS].T
+        if at == 0:
+            row, place = np.divmod(bought, len(items))
+            scores[row[place < scores.shape[1]], place[place < scores.shape[1]]] = -np.inf
+            if scores.shape[1] >= top:
+                least = np.maximum(least, np.partition(scores, -top, 1)[:, -top])
+        hit = np.flatnonzero(scores >= least[open_rows, None])
+        row, place = np.divmod(hit, scores.shape[1])
+        row, place, score = open_rows[row], place + at, scores.ravel()[hit]
+        if len(bought):
+            code = row * len(items) + place
+            fresh = bought[np.minimum(np.searchsorted(bought, code), len(bought) - 1)] != code
+            row, place, score = row[fresh], place[fresh], score[fresh]
+        new.append((row, names[place], score))
+        waiting += len(row)
+        if waiting > len(users) * top or at + SCORED_ITEMS >= len(items):
+            kept, new, waiting = _first(*map(np.concatenate, zip(kept, *new)), top), [], 0
+            full = np.flatnonzero(np.bincount(kept[0], minlength=len(users)) == top)
+            least[full] = kept[2][np.searchsorted(kept[0], full, "right") - 1]
+    return _first(*map(np.concatenate, zip(kept, *new)), top)
+
+
+def _offers(top: int):
+    """For a cogrouped ``applyInArrow`` over a block of users and one of movies: each user's best movies of the block."""
+
+    def run(users: pa.Table, items: pa.Table) -> pa.Table:
+        factors = lambda t: np.asarray(pc.list_flatten(t["features"]), np.float32).reshape(len(t), -1)
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
+        if len(users) and len(items):
+            of_users, of_items, ids, names = factors(users), factors(items), np.asarray(users["user"]), np.asarray(items["item"])
+            order = np.lexsort((names, -np.einsum("ij,ij->i", of_items, of_items)))
+            of_items, names = of_items[order], names[order]
+            by_name = np.argsort(names)
+            sold = np.asarray(pc.list_flatten(users["bought"]), np.int64)
+            buyer = np.repeat(np.arange(len(users)), np.asarray(pc.list_value_length(users["bought"])))
+            place = by_name[np.minimum(np.searchsorted(names, sold, sorter=by_name), len(names) - 1)]
+            here = names[place] == sold
+            bought = np.sort(buyer[here] * len(names) + place[here])
+            for at in range(0, len(users), SCORED_USERS):
+                low, high = np.searchsorted(bought, [at * len(names), (at + SCORED_USERS) * len(names)])
+                row, name, score = _best_new(of_users[at : at + SCORED_USERS], of_items, names, bought[low:high] - at * len(names), top)
+                found.append((ids[at + row], name.astype(np.int32), score))
+        return pa.table(dict(zip(("user", "item", "score"), map(np.concatenate, zip(*found)))))
+
+    return run
+
+
+def best_offers(users: DataFrame, items: DataFrame, bought: DataFrame, top: int) -> DataFrame:
+    """``(user, item, score, rank)``: the ``top`` items for each user by the product of their factors, without those in ``bought``.
+
+    ``users`` and ``items`` have ``id`` and ``features``.  Blocks of users meet blocks of items, and only the best of each
+    meeting go on.
+    """
+    user_blocks, item_blocks = max(USER_BLOCKS, -(-users.count() // USERS_AT_ONCE)), -(-items.count() // ITEMS_AT_ONCE)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
+    block = lambda n: F.pmod(F.hash("id"), F.lit(max(n, 1)))
+    had = bought.groupBy(F.col("user").alias("id")).agg(F.collect_set("item").alias("bought"))
+    left = users.join(had, "id", "left").select(
+        block(user_blocks).alias("a"), every(item_blocks).alias("b"), F.col("id").alias("user"), "features", F.coalesce("bought", F.array().cast("array<int>")).alias("bought")
+    )
+    right = items.select(every(user_blocks).alias("a"), block(item_blocks).alias("b"), F.col("id").alias("item"), "features")
+    # The number of partitions is given, as small blocks that would be put together take long all the same.
+    dealt = [x.repartition(2 * user_blocks * max(item_blocks, 1), "a", "b").groupBy("a", "b") for x in (left, right)]
+    found = dealt[0].cogroup(dealt[1]).applyInArrow(_offers(top), "user int, item int, score float")
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= top)
+
+
 def movie_recommendations(tastes: DataFrame, top: int = 10, factors: int = 16, rounds: int = 8) -> DataFrame:
     """The ``top`` movies for every user that they have not bought yet: ``user_id, rank, item_id, score``.
 
     Users and movies get factors by alternating least squares on implicit feedback, so a user is offered what users of
-    like taste chose.  Users who bought more than ``FEW_PURCHASES`` movies have the whole catalog scored, so that
-    their list is full as well.
+    like taste chose.
     """
     users, items = _numbered(tastes, "user_id", "user"), _numbered(tastes, "item_id", "item")
     ratings = tastes.join(users, "user_id").join(items, "item_id").select("user", "item", F.col("strength").cast("float").alias("strength"), "bought")
     als = ALS(rank=factors, maxIter=rounds, regParam=0.05, alpha=10.0, implicitPrefs=True, userCol="user", itemCol="item", ratingCol="strength", seed=1)
     model = als.fit(ratings.drop("bought"))
-
-    bought = ratings.where("bought").select("user", "item")
-    many = bought.groupBy("user").agg(F.count("*").alias("n")).where(F.col("n") > FEW_PURCHASES).select("user")
-    lists = model.recommendForAllUsers(top + FEW_PURCHASES).join(many, "user", "left_anti").unionByName(
-        model.recommendForUserSubset(many, model.itemFactors.count())
-    )
-    offered = lists.select("user", F.explode("recommendations").alias("r")).select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    best = offered.join(bought, ["user", "item"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= top)
+    best = best_offers(model.userFactors, model.itemFactors, ratings.where("bought").select("user", "item"), top)
     return best.join(users, "user").join(items, "item").select("user_id", "rank", "item_id", "score")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from marquee.plans import dashboard, landing, recommendations
@@ -75,3 +76,35 @@ def test_recommendations_beat_the_most_popular_movies(spark):
     by_taste = sum(held[u] in lists[u] for u in held)
     by_sales = sum(held[u] in [i for i in popular if (u, i) not in bought][:6] for u in held)
     assert by_taste > 2 * by_sales and by_taste > 0.7 * len(held)
+
+
+@pytest.mark.parametrize("items_at_once", [100, 10_000])
+def test_offers_equal_all_products_and_skip_short_factors(spark, monkeypatch, items_at_once):
+    monkeypatch.setattr(recommendations, "ITEMS_AT_ONCE", items_at_once)
+    monkeypatch.setattr(recommendations, "USER_BLOCKS", 2)
+    monkeypatch.setattr(recommendations, "SCORED_ITEMS", 16)
+    rng = np.random.default_rng(4)
+    users, items = rng.integers(-9, 10, (40, 4)), rng.integers(-9, 10, (300, 4))
+    items[50:] //= 4
+    users[0] = 0
+    bought = {(u, i) for u in range(40) for i in rng.choice(300, u * 3, replace=False).tolist()} | {(39, i) for i in range(296)}
+    frame = lambda x: spark.createDataFrame([(i, r) for i, r in enumerate(x.astype(float).tolist())], "id int, features array<float>")
+    found = recommendations.best_offers(frame(users), frame(items), spark.createDataFrame(sorted(bought), "user int, item int"), 5).collect()
+    score = users @ items.T
+    best = {u: sorted((-int(score[u, i]), i) for i in range(300) if (u, i) not in bought)[:5] for u in range(40)}
+    assert sorted((r.user, r.rank, r.item, r.score) for r in found) == [(u, k, i, -s) for u in best for k, (s, i) in enumerate(best[u], 1)]
+
+
+def test_few_movies_are_multiplied_when_most_are_short(monkeypatch):
+    monkeypatch.setattr(recommendations, "SCORED_ITEMS", 16)
+    items = np.ones((1_000, 2), np.float32) / np.arange(1, 1_001, dtype=np.float32)[:, None]
+
+    class Counted(np.ndarray):
+        read = 0
+
+        def __getitem__(self, key):
+            Counted.read += isinstance(key, slice)
+            return np.asarray(self)[key]
+
+    row, name, _ = recommendations._best_new(np.ones((3, 2), np.float32), items.view(Counted), np.arange(1_000), np.array([0]), 5)
+    assert name.tolist() == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4, 0, 1, 2, 3, 4] and Counted.read <= 2
