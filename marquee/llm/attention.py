@@ -21,12 +21,14 @@ PRIOR = 20
 #: Windows of a training step.
 BATCH = 64
 #: Windows that are scored at once, few enough to stay in the processor's cache.
-SCORED = 32
+SCORED = 64
 RATE = 3e-3
 #: Hides later subwords from earlier ones.
 LATER = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)[CONTEXT:]
 #: How far back each subword lies from each that predicts.
 BACK = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :], 0)[CONTEXT:]
+#: Where the pairs of numbers of each subword's embedding lie.
+PAIRS = np.arange(SLOTS * WIDTH // 2).reshape(SLOTS, WIDTH // 2)
 
 
 def shapes() -> dict[str, tuple[int, ...]]:
@@ -84,10 +86,26 @@ def first_weights(counts: np.ndarray) -> np.ndarray:
     return weights
 
 
+def flat(a: np.ndarray) -> np.ndarray:
+    """All rows under each other: one product of all is faster than one for each window."""
+    return a.reshape(-1, a.shape[-1])
+
+
+def turned(a: np.ndarray) -> np.ndarray:
+    """The last two axes swapped, in memory too, which makes products faster."""
+    return np.ascontiguousarray(a.swapaxes(-1, -2))
+
+
+def summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``flat(a).T @ flat(b)`` in eight parts, which stay in the processor's cache.  Windows have a multiple of eight rows."""
+    a, b = a.reshape(8, -1, a.shape[-1]), b.reshape(8, -1, b.shape[-1])
+    return (a.transpose(0, 2, 1) @ b).sum(0)
+
+
 def powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The exponentials of logits, in place, and the sums of the last axis.  Trained logits are far below float32's limit of 88."""
     np.exp(logits, out=logits)
-    return logits, logits @ np.ones((logits.shape[-1], 1), np.float32)
+    return logits, (flat(logits) @ np.ones(logits.shape[-1], np.float32)).reshape(*logits.shape[:-1], 1)
 
 
 def windows_of(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,44 +136,45 @@ class Attention:
         w = self.w
         x = w["embed"].take(slots, 0)
         x += w["place"]
-        late = x[:, CONTEXT:]
-        q, k, v = late @ (w["query"] * np.float32(WIDTH**-0.5)), x @ w["key"], x @ w["value"]
-        seen = q @ k.transpose(0, 2, 1)
+        late, windows = flat(x[:, CONTEXT:]), (len(slots), -1, WIDTH)
+        q, k, v = (a.reshape(windows) for a in (late @ (w["query"] * np.float32(WIDTH**-0.5)), flat(x) @ w["key"], flat(x) @ w["value"]))
+        seen = q @ turned(k)
         seen += w["back"][BACK] + LATER
         seen, total = powers(seen)
         mixed = seen @ v
         mixed /= total
-        h = mixed @ w["join"]
+        h = flat(mixed) @ w["join"]
         h += late
         up = h @ w["up"]
         up += w["up_bias"]
-        np.maximum(up, 0, out=up)
+        np.maximum(up, np.zeros_like(up), out=up)
         known = up @ w["down"]
         known += h
-        return known, up, h, mixed, seen, total, q, k, v, x
+        return known.reshape(windows), up, h, mixed, seen, total, q, k, v, x, late
 
-    def classes(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How likely each class is to follow, and the sum over all classes."""
-        logits = known @ self.w["class"]
-        logits += self.w["class_bias"]
-        return powers(logits)
+    def classes(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How much likelier than usual each class is to follow, how likely it usually is, and the sum of their products."""
+        often = np.exp(self.w["class_bias"])
+        classes = flat(known) @ self.w["class"]
+        np.exp(classes, out=classes)
+        return classes, often, classes @ often
 
     def scores(self, slots: np.ndarray, bounds: np.ndarray, members: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         starts, text = windows_of(bounds)
-        following = np.append(slots[1:], np.zeros(WINDOW + 1, slots.dtype))
-        chance, label = np.append(members[slots, following[: len(slots)]], np.zeros(WINDOW, np.float32)), self.label[following]
-        padded = np.append(slots, np.zeros(WINDOW, slots.dtype))
-        total = np.zeros(len(bounds) - 1)
+        padded = np.append(slots, np.zeros(WINDOW + 1, slots.dtype))
+        label, place = self.label[padded], np.arange(WINDOW)
+        found = np.empty((len(starts), WINDOW - CONTEXT), np.float32)
         for at in range(0, len(starts), SCORED):
-            own = text[at : at + SCORED]
-            place = starts[at : at + SCORED, None] + np.arange(WINDOW)
-            classes, every = self.classes(self.hidden(padded[place])[0])
-            place = place[:, CONTEXT:]
-            found = np.take_along_axis(classes, label[place][..., None], 2) / every
-            found = np.log(np.maximum(found[..., 0], 1e-30)) + chance[place]
-            total += np.bincount(own, np.where(place + 1 < bounds[own + 1][:, None], found, 0).sum(1, dtype=np.float64), len(total))
-        return total
+            own = starts[at : at + SCORED, None] + place
+            classes, often, total = self.classes(self.hidden(padded[own])[0])
+            target = label[own[:, CONTEXT:] + 1].ravel()
+            found[at : at + SCORED] = (classes[np.arange(len(target)), target] * often[target] / total).reshape(len(own), -1)
+        place = starts[:, None] + place[CONTEXT:]
+        found = np.log(np.maximum(found, 1e-30, out=found), out=found)
+        found += members[padded[place], padded[place + 1]]
+        found[place + 1 >= bounds[text + 1][:, None]] = 0
+        return np.bincount(text, found.sum(1, dtype=np.float64), len(bounds) - 1)
 
 
 class Trainer:
@@ -171,56 +190,53 @@ class Trainer:
         """One step on windows of ``WINDOW + 1`` slots; ``real`` marks those after ``CONTEXT`` that belong to the text."""
         w, g, gradient = self.model.w, self.g, self.gradient
         g["embed"][:] = 0
-        known, up, h, mixed, seen, total, q, k, v, x = self.model.hidden(slots[:, :-1])
+        known, up, h, mixed, seen, total, q, k, v, x, late = self.model.hidden(slots[:, :-1])
         seen /= total
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        matrix = lambda a, b: flat(a).T @ flat(b)
-        # Sums over short rows and over long columns are products with ones, which are several times faster.
+        # Sums over long columns are products with ones, which are several times faster.
         column = lambda a: np.ones(a.size // a.shape[-1], np.float32) @ flat(a)
 
-        share = real.reshape(-1, 1) / np.float32(max(real.sum(), 1))
-        classes, total = self.model.classes(flat(known))
-        classes *= share / total
+        classes, often, total = self.model.classes(known)
         target = self.model.label[slots[:, CONTEXT + 1 :]].ravel()
-        classes.ravel()[np.arange(len(target)) * CLASSES + target] -= share[:, 0]
-        g["class"][:], g["class_bias"][:] = matrix(known, classes), column(classes)
-        d_known = (classes @ w["class"].T).reshape(known.shape)
-
-        g["down"][:] = matrix(up, d_known)
-        d_up = d_known @ w["down"].T
+        classes[np.arange(len(target)), target] -= total / often[target]
+        share = real.ravel() / (total * np.float32(max(real.sum(), 1)))
+        g["class"][:], g["class_bias"][:] = summed(flat(known) * share[:, None], classes) * often, share @ classes * often
+        d_known = classes @ turned(w["class"] * often)
+        d_known *= share[:, None]
+
+        g["down"][:] = summed(up, d_known)
+        d_up = d_known @ turned(w["down"])
         d_up *= up > 0
-        g["up"][:], g["up_bias"][:] = matrix(h, d_up), column(d_up)
-        d_h = d_up @ w["up"].T
+        g["up"][:], g["up_bias"][:] = summed(h, d_up), column(d_up)
+        d_h = d_up @ turned(w["up"])
         d_h += d_known
-        g["join"][:] = matrix(mixed, d_h)
-        d_mixed = d_h @ w["join"].T
-        d_seen = d_mixed @ v.transpose(0, 2, 1)
-        d_seen -= (d_mixed * mixed) @ np.ones((WIDTH, 1), np.float32)
+        g["join"][:] = summed(mixed, d_h)
+        d_mixed = (d_h @ turned(w["join"])).reshape(mixed.shape)
+        d_seen = d_mixed @ turned(v)
+        d_seen -= np.einsum("abc,abc->ab", d_mixed, mixed)[..., None]
         d_seen *= seen
         g["back"][:] = np.bincount(BACK.ravel(), column(d_seen.reshape(len(slots), -1)), WINDOW)
-        d_q, d_k, d_v = d_seen @ k, d_seen.transpose(0, 2, 1) @ q, seen.transpose(0, 2, 1) @ d_mixed
+        # Those of keys and values lie side by side, so that later products take both at once.
+        d_q, d_both = flat(d_seen @ k), np.empty((*x.shape[:2], 2 * WIDTH), np.float32)
+        np.matmul(d_seen.transpose(0, 2, 1), q, out=d_both[..., :WIDTH])
+        np.matmul(seen.transpose(0, 2, 1), d_mixed, out=d_both[..., WIDTH:])
         scale = np.float32(WIDTH**-0.5)
-        g["query"][:], g["key"][:], g["value"][:] = matrix(x[:, CONTEXT:], d_q) * scale, matrix(x, d_k), matrix(x, d_v)
-        d_x = flat(d_k) @ w["key"].T
-        d_x += flat(d_v) @ w["value"].T
-        d_x = d_x.reshape(x.shape)
-        d_h += d_q @ (w["query"].T * scale)
-        d_x[:, CONTEXT:] += d_h
+        g["query"][:], (g["key"][:], g["value"][:]) = summed(late, d_q) * scale, np.split(summed(x, d_both), 2, 1)
+        d_x = (flat(d_both) @ np.concatenate([w["key"].T, w["value"].T])).reshape(x.shape)
+        d_h += d_q @ (turned(w["query"]) * scale)
+        d_x[:, CONTEXT:] += d_h.reshape(mixed.shape)
         g["place"][:] = column(d_x.reshape(len(slots), -1)).reshape(WINDOW, WIDTH)
         # Two numbers are added at a time, as the parts of a complex one.
-        half = WIDTH // 2
-        at = slots[:, :-1].reshape(-1, 1) * np.int64(half) + np.arange(half)
-        np.add.at(g["embed"].reshape(-1).view(np.complex64), at.ravel(), d_x.reshape(-1).view(np.complex64))
+        np.add.at(g["embed"].reshape(-1).view(np.complex64), PAIRS.take(slots[:, :-1], 0).ravel(), d_x.reshape(-1).view(np.complex64))
 
         self.steps += 1
+        gradient *= np.float32(0.1)
         self.mean *= np.float32(0.9)
-        self.mean += np.float32(0.1) * gradient
+        self.mean += gradient
         gradient *= gradient
-        gradient *= np.float32(0.01)
         self.square *= np.float32(0.99)
         self.square += gradient
         scale = RATE / (1 - 0.9**self.steps) * (1 - 0.99**self.steps) ** 0.5
-        change = np.sqrt(self.square)
+        change = np.sqrt(self.square, out=gradient)
         change += np.float32(1e-8)
         np.divide(self.mean, change, out=change)
         change *= np.float32(scale)

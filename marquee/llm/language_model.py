@@ -1,6 +1,7 @@
 """How likely every document is under a self-attention model trained on the corpus, beside its plain word frequencies.
 
-1. Every task counts which subword follows which in its training documents; the counts are added up over the corpus.
+1. Training documents are cut into subwords once; these are kept until the model is trained.  Every task counts which
+   subword follows which in its documents; the counts are added up over the corpus.
 2. The most frequent subwords get slots, slots with like neighbours a class, and the counts tell a class's members apart.
 3. The attention model learns to predict classes from every training document.  Tasks train their own copies from the
    same start on their documents, and the copies are averaged.
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from marquee.llm import attention
 from marquee.llm.attention import BATCH, CLASSES, CONTEXT, SLOTS, WINDOW, Attention, Trainer, framed, windows_of
 from marquee.llm.packing import encode, tokenizer_file, word_tokens
 from marquee.llm.shared import column_blocks, cut_lineage, in_small_batches
-from marquee.llm.words import code_blocks, slices, split
+from marquee.llm.words import code_blocks, distinct, slices, split
 from marquee.sources.tables import read_table
 
 #: One document in so many is held out from everything that is learned.
@@ -63,7 +65,30 @@ def added(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return every, np.bincount(number, np.concatenate(counts), len(every)).astype(np.int64)
 
 
-def count_pairs(path: str, end: int, blocks: int):
+def cut_texts(path: str, end: int):
+    """For ``mapInArrow``: the subwords of each document, in the smallest integers that hold ``end``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            ids, bounds = encode(batch.column("text"), path)
+            ids = ids.astype(np.min_scalar_type(end))
+            places = pa.py_buffer((bounds * ids.itemsize).astype(np.int32))
+            ids = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, places, pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+
+    return run
+
+
+def subwords(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """All subwords of documents from ``cut_texts``, and each one's bounds among them."""
+    kept, kind = batch.column("ids").cast(pa.large_binary()), np.min_scalar_type(end)
+    _, places, data = kept.buffers()
+    places = np.frombuffer(places, np.int64)[kept.offset : kept.offset + len(kept) + 1] // kind.itemsize
+    ids = np.frombuffer(data, kind, places[-1]) if places[-1] else np.zeros(0, kind)
+    return ids[places[0] :], places - places[0]
+
+
+def count_pairs(end: int, blocks: int):
     """For ``mapInArrow``: how often each subword follows another, dealt to blocks of pairs."""
 
     def deal(codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -74,8 +99,8 @@ def count_pairs(path: str, end: int, blocks: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts, gathered = [], [], 0
-        for batch in slices(batches, "text"):
-            ids, bounds = encode(batch.column("text"), path)
+        for batch in slices(batches, "ids"):
+            ids, bounds = subwords(batch, end)
             # An end before every text, and after the last.
             ids = np.insert(ids.astype(np.int64), bounds, end)
             pairs, number = np.unique(ids[:-1] << 32 | ids[1:], return_counts=True)
@@ -97,14 +122,14 @@ def add_pairs(block: pa.Table) -> pa.Table:
     return pa.table({"before": pairs >> 32, "id": pairs & 0xFFFFFFFF, "n": counts})
 
 
-def train_copy(path: str, model: Model, times: float):
+def train_copy(end: int, model: Model, times: float):
     """For ``mapInArrow``: the weights after ``times`` passes over a task's documents, and how many windows taught them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, rng, taught = model.weights.copy(), np.random.default_rng(0), 0
         trainer = Trainer(weights, model.label)
-        for batch in slices(batches, "text"):
-            ids, bounds = encode(batch.column("text"), path)
+        for batch in slices(batches, "ids"):
+            ids, bounds = subwords(batch, end)
             slots, bounds = framed(model.slot[ids], bounds)
             starts, text = windows_of(bounds)
             padded = np.append(slots, np.zeros(WINDOW + 1, slots.dtype))
@@ -124,7 +149,8 @@ def learn(training: DataFrame, path: str) -> Model:
     """Fit the model to documents with ``doc_id`` and ``text``."""
     spark, end = training.sparkSession, word_tokens(path).tokenizer.get_vocab_size()
     blocks = column_blocks(spark) // 2
-    counted = training.mapInArrow(count_pairs(path, end, blocks), "block long, codes binary, counts binary")
+    cut = training.mapInArrow(cut_texts(path, end), "doc_id long, ids binary").persist(StorageLevel.DISK_ONLY)
+    counted = cut.mapInArrow(count_pairs(end, blocks), "block long, codes binary, counts binary")
     pairs = cut_lineage(counted.groupBy("block").applyInArrow(add_pairs, "before long, id long, n long"))
 
     # One row for each subword of the vocabulary at most, then one for each pair of slots.
@@ -147,8 +173,8 @@ def learn(training: DataFrame, path: str) -> Model:
 
     times = max(1.0, LEAST_READ / max(total.sum(), 1))
     for turn in range(ROUNDS):
-        own = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
-        copies = own.mapInArrow(train_copy(path, model, times), "weights array<float>, taught long")
+        own = cut.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
+        copies = own.mapInArrow(train_copy(end, model, times), "weights array<float>, taught long")
         average = copies.select("taught", F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(
             (F.sum(F.col("weight") * F.col("taught")) / F.sum("taught")).alias("weight")
         ).toArrow()
@@ -156,6 +182,7 @@ def learn(training: DataFrame, path: str) -> Model:
             weights = np.zeros_like(weights)
             weights[np.asarray(average["at"])] = np.asarray(average["weight"])
             model = model._replace(weights=weights)
+    cut.unpersist()
     return model
 
 
@@ -184,7 +211,7 @@ def score_texts(path: str, shared, blocks: int):
 def tile(held: list[tuple], blocks: int) -> pa.RecordBatch:
     """One row of documents, with their distinct words by block and each word's place among these."""
     docs, held_out, score, sizes, codes = map(np.concatenate, zip(*held))
-    every, place = np.unique(codes, return_inverse=True)
+    every, _, place = distinct(codes)
     taught = np.repeat(~held_out, sizes)
     trained = np.bincount(place[taught], minlength=len(every)).astype(np.uint32)
     order = np.argsort(code_blocks(every, blocks), kind="stable")
@@ -217,7 +244,7 @@ def deal_words(blocks: int):
 def count_words(block: pa.Table) -> pa.Table:
     """For ``applyInArrow`` over one block: each tile's words with corpus-wide counts; one row also has the number of known words."""
     codes = [np.frombuffer(c, np.uint64) for c in block["codes"].to_pylist()]
-    every, number = np.unique(np.concatenate(codes), return_inverse=True)
+    every, _, number = distinct(np.concatenate(codes))
     total = np.bincount(number, np.frombuffer(b"".join(block["trained"].to_pylist()), np.uint32), len(every)).astype(np.int64)
     edge = np.cumsum([0, *map(len, codes)])
     counts = pa.array([total[number[a:b]].tobytes() for a, b in zip(edge[:-1], edge[1:])], pa.binary())

@@ -20,19 +20,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import column_blocks, cut_lineage, in_small_batches
-from marquee.llm.words import IS_SPACE, LOWER, Words, slices, split_bytes, text_bytes
+from marquee.llm.words import IS_SPACE, LOWER, Words, by_byte, distinct, slices, split_bytes, text_bytes
 from marquee.sources.tables import read_table
 
 CAPACITY = 2048
 END_OF_TEXT = 0
 #: Distinct words whose token ids a worker remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 2_000_000
-#: Words that are encoded in one call, with a separator between them that is a token of its own.
-WORDS_AT_ONCE, SEPARATOR = 20_000, "\0"
+#: Words that are remembered at once, and those of them that are encoded in one call, with a separator between them that is
+#: a token of its own.  Longer calls take more time for each word.
+WORDS_AT_ONCE, WORDS_IN_CALL, SEPARATOR = 20_000, 200, "\0"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: ASCII letters are kind 1 and ASCII punctuation, but for the apostrophe, kind 2: the tokenizer always ends a
 #: token where the two meet, so that ``word`` and ``word,`` are looked up as the same word.
-KINDS = np.array([chr(b).isalpha() + 2 * (33 <= b < 127 and b != 39 and not chr(b).isalnum()) if b < 128 else 0 for b in range(256)])
+KINDS = np.array([chr(b).isalpha() + 2 * (33 <= b < 127 and b != 39 and not chr(b).isalnum()) if b < 128 else 0 for b in range(256)], np.uint8)
 
 class WordTokens:
     """Token ids of the words that a worker process has met, in flat arrays ordered by word hash."""
@@ -52,10 +53,13 @@ class WordTokens:
     def encode(self, spans: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all spans in turn and their number for each span."""
         if len(self.separator) == 1 and not any(SEPARATOR in s for s in spans):
-            ids = np.array(self.tokenizer.encode(f" {SEPARATOR} ".join(spans), add_special_tokens=False).ids, np.uint32)
+            ids = []
+            for at in range(0, len(spans), WORDS_IN_CALL):
+                ids += self.tokenizer.encode(f" {SEPARATOR} ".join(spans[at : at + WORDS_IN_CALL]), add_special_tokens=False).ids + self.separator
+            ids = np.array(ids, np.uint32)
             gaps = np.flatnonzero(ids == self.separator[0])
-            if len(gaps) == len(spans) - 1:
-                return np.delete(ids, gaps), np.diff(np.concatenate([[-1], gaps, [len(ids)]])) - 1
+            if len(gaps) == len(spans):
+                return np.delete(ids, gaps), np.diff(gaps, prepend=-1) - 1
         each = [x.ids for x in self.tokenizer.encode_batch(spans, add_special_tokens=False)]
         return np.array([i for x in each for i in x], np.uint32), np.array([len(x) for x in each], np.int64)
 
@@ -98,10 +102,10 @@ def words_of(texts: pa.Array, path: str, kinds: np.ndarray | None = KINDS) -> tu
     """
     known = word_tokens(path)
     data, offsets = text_bytes(texts)
-    data = LOWER[data]
+    data = by_byte(LOWER, data)
     raw = data.tobytes()
     words = split_bytes(data, offsets, IS_SPACE, None if any(s in raw for s in known.specials) else kinds)
-    codes, first, word = np.unique(words.codes, return_index=True, return_inverse=True)
+    codes, first, word = distinct(words.codes)
     starts, ends = words.starts[first], words.ends[first]
     start, size = known.look_up(codes, lambda i: raw[starts[i] : ends[i]].decode())
     return words, start[word], size[word]

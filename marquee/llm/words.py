@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Lower-cases A-Z and leaves every other byte alone.
@@ -46,6 +47,11 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def by_byte(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` for 256 one-byte values, several times faster."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def mix(codes: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit codes over all bits."""
     codes = (codes ^ (codes >> np.uint64(32))) * BYTE_STEP
@@ -78,11 +84,26 @@ def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(codes)
 
 
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes in order, where each occurs first, and each code's place among them.
+
+    The same as ``np.unique`` with both indexes, but repeats are found by hashing and only distinct codes are sorted.
+    """
+    found = pa.array(codes).dictionary_encode()
+    every, number = found.dictionary.to_numpy(), found.indices.to_numpy()
+    first = np.empty(len(every), np.int64)
+    first[number[::-1]] = np.arange(len(codes) - 1, -1, -1)
+    order = np.argsort(every)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return every[order], first[order], rank[number]
+
+
 def split(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     """All words of a string column."""
     data, offsets = text_bytes(texts)
     if lower:
-        data = LOWER[data]
+        data = by_byte(LOWER, data)
     return split_bytes(data, offsets, IS_SPACE)
 
 
@@ -91,7 +112,7 @@ def split_bytes(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray, kinds
 
     ``kinds``: where bytes of kind 1 and 2 meet, one run ends and the next begins.
     """
-    inside = ~is_gap[data]
+    inside = ~by_byte(is_gap, data)
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     before[offsets] = False
@@ -99,7 +120,7 @@ def split_bytes(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray, kinds
     after[:-1] = inside
     after[offsets] = False
     if kinds is not None:
-        kind = kinds[data]
+        kind = by_byte(kinds, data)
         meet = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1
         before[meet] = False
         after[meet] = False
@@ -133,9 +154,9 @@ def windows(codes: np.ndarray, bounds: np.ndarray, n: int, whole: bool) -> tuple
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each piece has about ``most`` bytes of text, or one longer text."""
+    """The batches cut so that each piece has about ``most`` bytes in a text or binary column, or one longer value."""
     for batch in batches:
-        _, offsets = text_bytes(batch.column(text))
+        offsets = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(text)).fill_null(0), dtype=np.int64)])
         at = 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from marquee.llm import attention, language_model
-from marquee.llm.packing import tokenizer_file
+from marquee.llm.packing import encode, tokenizer_file
 
 
 def test_scores_equal_plain_counts(spark, monkeypatch):
@@ -55,6 +55,19 @@ def test_every_training_document_teaches_the_attention_model(spark, monkeypatch,
     assert {int(p.name) for p in tmp_path.iterdir()} == set(range(200))
 
 
+def test_learning_cuts_each_document_into_subwords_once(spark, monkeypatch, tmp_path):
+    def noted(texts, path):
+        for text in texts.to_pylist():
+            with (tmp_path / text.split()[1]).open("a") as f:
+                f.write("cut ")
+        return encode(texts, path)
+
+    monkeypatch.setattr(language_model, "LEAST_READ", 1)
+    monkeypatch.setattr(language_model, "encode", noted)
+    language_model.learn(spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text"), tokenizer_file())
+    assert {int(p.name): p.read_text() for p in tmp_path.iterdir()} == dict.fromkeys(range(200), "cut ")
+
+
 def test_no_documents_have_no_scores(spark):
     assert language_model.text_scores(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file()).count() == 0
 
