items_bought_together: both sides of a pair share one shuffle

Symptom: finding items that sell together wrote 2.5 times and read 6 times as many shuffle bytes as its tables hold.
Evidence: cart sizes came from a second copy of the items, which was shuffled again, and each side of the pair join repeated those joins and shuffled its own rows; on 0.05 GB that was 114 MB written and 274 MB read, with 159 MB of memory in the largest task.
Fix: a window over each cart counts its items where they already are, both sides of a pair read the same dealt rows, and carts with a single item, which have no pairs, are not sent.
Effect: at 1 GB of input CPU 389 -> 329 s, shuffle 1.09 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 415 -> 206 MB; at 6 GB of input CPU 1038 -> 783 s, shuffle 6.53 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 428 -> 503 MB; with hot keys, at 1 GB of input CPU 333 -> 266 s, shuffle 1.06 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 415 -> 206 MB.

@@ -19,19 +19,32 @@ def bought_together(carts: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Every two items that share a checked-out cart: ``item_a, item_b, baskets, baskets_a, baskets_b, lift``.
 
     ``lift`` is how much more often they meet than if carts were filled by chance.  A cart's items are dealt to parts of
-    about ``BASKET_PART``, and each two parts are paired by themselves, so that one huge cart fills many tasks.
+    about ``BASKET_PART``, and each two parts are paired by themselves, so that one huge cart fills many tasks.  Both sides
+    of a pair come from the same dealt rows, which are shuffled once; carts with a single item have no pairs and stay behind.
     """
     sold = checkouts.select("cart_id").distinct()
     items = carts.where("item_id is not null").select("cart_id", "item_id").distinct().join(sold, "cart_id")
-    sizes = items.groupBy("cart_id").agg(F.ceil(F.count("*") / BASKET_PART).cast("int").alias("parts"))
-    dealt = items.join(sizes, "cart_id").withColumn("part", F.pmod(F.xxhash64("item_id"), "parts").cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = dealt.select("cart_id", F.col("item_id").alias("item_a"), F.col("part").alias("p"), every.alias("q"))
-    right = dealt.select("cart_id", F.col("item_id").alias("item_b"), every.alias("p"), F.col("part").alias("q"))
-    pairs = left.join(right, ["cart_id", "p", "q"]).where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    in_cart = Window.partitionBy("cart_id").orderBy("item_id")
+    whole_cart = in_cart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sized = items.select("cart_id", "item_id", F.count("*").over(whole_cart).alias("size"), F.row_number().over(in_cart).alias("position"))
+
+    parts = F.ceil(F.col("size") / BASKET_PART).cast("int")
+    part = F.pmod(F.xxhash64("item_id"), parts).cast("int")
+    dealt = (
+        sized.where("size > 1")
+        .select("cart_id", "item_id", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+        .select("cart_id", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "item_id", "part")
+    )
+    left, right = (dealt.withColumnsRenamed({"item_id": f"item_{x}", "part": f"part_{x}"}) for x in "ab")
+    pairs = (
+        left.join(right, ["cart_id", "p", "q"])
+        .where("item_a < item_b and least(part_a, part_b) = p and greatest(part_a, part_b) = q")
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("baskets"))
+    )
 
     single = items.groupBy("item_id").agg(F.count("*").alias("n"))
-    total = sizes.agg(F.count("*").alias("total"))
+    total = sized.where("position = 1").agg(F.count("*").alias("total"))
     return (
         pairs.join(single.toDF("item_a", "baskets_a"), "item_a").join(single.toDF("item_b", "baskets_b"), "item_b").join(F.broadcast(total))
         .select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", (F.col("baskets") * F.col("total") / (F.col("baskets_a") * F.col("baskets_b"))).alias("lift"))

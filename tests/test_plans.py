@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from marquee.plans import catalog, sales
+import pytest
+
+from marquee.plans import catalog, items, sales
 from marquee.sources.tables import read_table
 
 
@@ -10,6 +12,23 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are planned for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def _shuffles(df, key: str) -> list[str]:
+    """The shuffles by ``key`` (and maybe more columns) that ran, without those whose rows were taken from another one."""
+    df.collect()
+    ran = _plan(df).partition("== Initial Plan ==")[0].splitlines()
+    return [line for line in ran if f"Exchange hashpartitioning({key}#" in line and "ReusedExchange" not in line]
+
+
 def test_numbering_moves_only_block_counts_to_one_partition(spark, sf001):
     plan = _plan(catalog.catalog_line_items(read_table(spark, sf001, "catalog_dump"))).splitlines()
     singles = [i for i, line in enumerate(plan) if "Exchange SinglePartition" in line]
@@ -25,3 +44,8 @@ def test_sales_scan_prunes_and_pushes(spark, sf001):
     assert "ReadSchema: struct<item_id:string,cart_id:string>" in plan
     assert "PushedFilters: [IsNotNull(item_id), IsNotNull(cart_id)]" in plan
     assert plan.count("partial_") >= 3
+
+
+def test_item_pairs_shuffle_carts_once_per_step(spark, sf001, no_broadcast):
+    # Distinct items, sold carts, items beside their sold cart, and the items dealt for pairing.
+    assert len(_shuffles(items.bought_together_query(spark, sf001), "cart_id")) == 4

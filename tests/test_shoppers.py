@@ -53,6 +53,17 @@ def test_a_huge_cart_is_paired_in_parts(spark, monkeypatch):
     assert found == {(a, b): (n, single[a], single[b], pytest.approx(n * len(baskets) / (single[a] * single[b]))) for (a, b), n in pairs.items()}
 
 
+def test_item_pairs_of_odd_carts(spark):
+    # Rows made up for the test: missing carts and items, an empty item text, repeated rows and checkouts, carts of one item.
+    carts = spark.createDataFrame(
+        [("a", "1"), ("a", "1"), ("a", ""), ("a", None), ("b", "1"), ("c", None), (None, "1"), (None, "2"), ("d", "1"), ("d", "2")], "cart_id string, item_id string"
+    )
+    checkouts = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "cart_id string")
+    found = items.bought_together(carts, checkouts).collect()
+    assert [tuple(r) for r in found] == [("", "1", 1, 1, 2, 1.0)]
+    assert items.bought_together(carts, checkouts.where("cart_id = 'b'")).collect() == []
+
+
 def test_numbers_keep_their_text_whatever_is_nested(spark):
     # Messages made up for the test.
     texts = {
