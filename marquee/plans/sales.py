@@ -162,21 +162,20 @@ def price_intervals(messages: DataFrame) -> DataFrame:
 def item_sales_point_in_time(carts: DataFrame, checkouts: DataFrame, messages: DataFrame) -> DataFrame:
     """Hourly item revenue at the list price in force at each checkout.
 
-    Sale pairs are counted per (item, exact checkout time) and matched to the
-    one price interval of their item containing that time, so no pair is
-    multiplied by the item's publish count; pairs before the item's first
-    publish drop out.
+    Sale pairs keep their exact checkout time and are matched to the one price
+    interval of their item containing it, so no pair is multiplied by the
+    item's publish count; pairs before the item's first publish drop out.
+    They are summed once, by item and hour, when they are priced, and price
+    texts are read before that, once per interval.
     """
-    pairs = sold_pairs(carts, checkouts, [F.col("checkout_time")])
-    intervals = price_intervals(messages)
+    pairs = sold_pairs(carts, checkouts, [F.col("checkout_time")], counted=False)
+    intervals = price_intervals(messages).withColumn("amount", price_amount("list_price"))
     inside = (
         (pairs.item_id == intervals.item_id)
         & (intervals.valid_from <= pairs.checkout_time)
         & (intervals.valid_to.isNull() | (pairs.checkout_time < intervals.valid_to))
     )
-    priced = pairs.join(intervals, inside).select(
-        pairs.item_id, "checkout_time", "pairs", price_amount("list_price").alias("amount")
-    )
+    priced = pairs.join(intervals, inside).select(pairs.item_id, "checkout_time", "pairs", "amount")
     return (
         priced.groupBy("item_id", F.window("checkout_time", "1 hour").alias("window"))
         .agg(sum_money(F.col("amount") * F.col("pairs")).alias("total_sales"))

@@ -49,3 +49,9 @@ def test_sales_scan_prunes_and_pushes(spark, sf001):
 def test_item_pairs_shuffle_carts_once_per_step(spark, sf001, no_broadcast):
     # Distinct items, sold carts, items beside their sold cart, and the items dealt for pairing.
     assert len(_shuffles(items.bought_together_query(spark, sf001), "cart_id")) == 4
+
+
+def test_exact_checkout_times_are_not_counted(spark, sf001, no_broadcast):
+    plan = _plan(sales.item_sales_point_in_time_query(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(cart_id") == 3
+    assert plan.count("Exchange hashpartitioning(item_id") == 2

@@ -106,6 +106,16 @@ def test_point_in_time_uses_price_then(spark):
     assert got == {10: Decimal("10.00"), 12: Decimal("12.00")}
 
 
+def test_point_in_time_adds_up_repeated_rows(spark):
+    # Rows made up for the test: a repeated item, checkouts at one and the same time, one without a time, and missing ids.
+    carts = spark.createDataFrame([("c1", "1"), ("c1", "1"), ("c1", "2"), ("c1", None), (None, "1")], "cart_id string, item_id string")
+    at = "2024-01-01T10:30:00"
+    checkouts = spark.createDataFrame([("c1", at), ("c1", at), ("c1", "2024-01-01T08:30:00"), ("c1", "soon"), (None, at)], "cart_id string, timestamp string")
+    messages = _msg(spark, [(0, dt.datetime(2024, 1, 1, 9), '{"item_id":"1","ListPrice":"$10.00"}'), (1, dt.datetime(2024, 1, 1, 9), '{"item_id":"2"}')])
+    got = {(r.item_id, r.window_start.hour): r.total_sales for r in sales.item_sales_point_in_time(carts, checkouts, messages).collect()}
+    assert got == {("1", 10): Decimal("40.00"), ("2", 10): None}
+
+
 def test_purchase_amounts_are_hourly_sums_without_window(spark, sf001):
     hourly = sales.item_sales_hourly_query(spark, sf001).select("item_id", F.col("total_sales").alias("purchase_amount"))
     amounts = sales.item_purchase_amounts_query(spark, sf001)
