@@ -88,7 +88,12 @@ def item_sales_deduplicated_query(spark: SparkSession, data_dir: str) -> DataFra
     """
     carts, checkouts, messages = _inputs(spark, data_dir)
     order = [F.col("arrived"), F.col("msg_partition"), F.col("msg_offset")]
-    return item_sales(first_per_key(carts, ["msg_key"], order), first_per_key(checkouts, ["msg_key"], order), messages)
+    timed = checkouts.withColumn("checkout_time", event_time("timestamp"))
+    return item_sales(
+        first_per_key(carts, ["msg_key"], order, keep=["cart_id", "item_id"]),
+        first_per_key(timed, ["msg_key"], order, keep=["cart_id", "checkout_time"]),
+        messages,
+    )
 
 
 def item_sales_bounded_gap(

@@ -51,6 +51,11 @@ def test_item_pairs_shuffle_carts_once_per_step(spark, sf001, no_broadcast):
     assert len(_shuffles(items.bought_together_query(spark, sf001), "cart_id")) == 4
 
 
+def test_retry_removal_reads_only_columns_of_the_result(spark, sf001):
+    scans = [line for line in _plan(sales.item_sales_deduplicated_query(spark, sf001)).splitlines() if "FileScan" in line and "msg_key" in line]
+    assert len(scans) == 2 and not any(name in line for line in scans for name in ("user_id", "event_name", "payment_method"))
+
+
 def test_exact_checkout_times_are_not_counted(spark, sf001, no_broadcast):
     plan = _plan(sales.item_sales_point_in_time_query(spark, sf001))
     assert plan.count("Exchange hashpartitioning(cart_id") == 3

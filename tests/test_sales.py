@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.dedup import first_per_key
 from marquee.plans import sales
 from marquee.plans.duckdb_sql import event_time_sql
 from tests.compare import assert_same
@@ -106,6 +107,21 @@ def test_point_in_time_uses_price_then(spark):
     assert got == {10: Decimal("10.00"), 12: Decimal("12.00")}
 
 
+def test_retries_that_differ_count_once(spark):
+    # Messages made up for the test: the first of a key's rows to arrive counts, whatever its cart or item is.
+    t = lambda minute: dt.datetime(2024, 1, 1, 10, minute)
+    sent = "msg_key string, arrived timestamp, msg_partition int, msg_offset long"
+    carts = spark.createDataFrame(
+        [("k1", t(2), 0, 5, "c2", "1"), ("k1", t(1), 0, 4, "c1", "1"), ("k2", t(1), 1, 0, "c1", "1"), ("k3", t(1), 0, 1, "c1", None), ("k3", t(3), 0, 2, "c1", "1")],
+        f"{sent}, cart_id string, item_id string",
+    )
+    order = [F.col("arrived"), F.col("msg_partition"), F.col("msg_offset")]
+    kept = first_per_key(carts, ["msg_key"], order, keep=["cart_id", "item_id"])
+    assert kept.columns == ["cart_id", "item_id"]
+    assert sorted(map(tuple, kept.collect()), key=str) == [("c1", "1"), ("c1", "1"), ("c1", None)]
+    assert first_per_key(carts, ["msg_key"], order).columns == carts.columns
+
+
 def test_point_in_time_adds_up_repeated_rows(spark):
     # Rows made up for the test: a repeated item, checkouts at one and the same time, one without a time, and missing ids.
     carts = spark.createDataFrame([("c1", "1"), ("c1", "1"), ("c1", "2"), ("c1", None), (None, "1")], "cart_id string, item_id string")
